@@ -1,0 +1,85 @@
+"""Skew-safe equi-joins.
+
+CRM data has hot keys: one key account holds a large share of forecasts and
+deals, one lead a large share of history rows. A plain shuffle join sends all
+rows of such a key to one task. ``salted_join`` finds the hot keys of the
+larger side with a distributed count, spreads each hot key's rows over several
+salt buckets and replicates the matching rows of the other side once per
+bucket. Cold keys keep a single bucket, so they cost nothing extra. The hot-key
+table is a top-k of bounded length, which is what makes broadcasting it safe.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key per salt bucket before the key counts as hot.
+DEFAULT_BUCKET_ROWS = 50_000
+# Most buckets one key is split into.
+DEFAULT_MAX_SALT = 512
+# Most keys treated as hot; others join unsalted, which stays exact.
+DEFAULT_MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(
+    df: DataFrame,
+    key: str,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    max_salt: int = DEFAULT_MAX_SALT,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """``(key, n_salt)`` for the keys of ``df`` holding more than ``bucket_rows`` rows.
+
+    At most ``max_keys`` rows, the heaviest first.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).count()
+    return (
+        counts.where(F.col("count") > F.lit(bucket_rows))
+        .orderBy(F.col("count").desc())
+        .limit(max_keys)
+        .select(
+            "_hot_key",
+            F.least(F.lit(max_salt), F.ceil(F.col("count") / F.lit(bucket_rows))).cast("int").alias("_n_salt"),
+        )
+    )
+
+
+def salted_join(
+    split: DataFrame,
+    split_key: str,
+    split_row_id: Column,
+    replicate: DataFrame,
+    replicate_key: str,
+    condition: Column | None = None,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    max_salt: int = DEFAULT_MAX_SALT,
+    max_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Join ``replicate`` to ``split`` on ``replicate_key == split_key`` (plus ``condition``).
+
+    ``split`` is the side whose hot keys are spread over buckets by a hash of
+    ``split_row_id``; ``replicate`` rows of a hot key are copied to every
+    bucket. The join is inner: an outer join would emit one unmatched copy per
+    bucket. The helper columns are dropped from the result.
+    """
+    hot = F.broadcast(hot_keys(split, split_key, bucket_rows, max_salt, max_keys))
+    split_salted = (
+        split.join(hot, F.col(split_key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt_s",
+            F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(split_row_id), F.col("_n_salt")).cast("int")
+            ),
+        )
+        .drop("_hot_key", "_n_salt")
+    )
+    replicated = (
+        replicate.join(hot, F.col(replicate_key) == F.col("_hot_key"), "left")
+        .withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_n_salt"), F.lit(1)) - 1)))
+        .drop("_hot_key", "_n_salt")
+    )
+    cond = (F.col(replicate_key) == F.col(split_key)) & (F.col("_salt_r") == F.col("_salt_s"))
+    if condition is not None:
+        cond = cond & condition
+    return replicated.join(split_salted, cond, "inner").drop("_salt_r", "_salt_s")
