@@ -195,3 +195,41 @@ def attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
 def not_attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every (won deal, forecast) pair on one account with the forecast created before the close."""
     return _pairs(won, forecasts, False)
+
+
+def side_currency_counts(sides: DataFrame) -> DataFrame:
+    """Per close point: distinct named currencies on the attributable and other side."""
+    named = sides.where(F.col("CurrencyIsoCode").isNotNull())
+    return named.groupBy(*POINT_KEY).agg(
+        F.count(F.when(F.col("n_after") > 0, F.lit(1))).alias("attributable_currencies"),
+        F.count(F.when(F.col("n_before") > 0, F.lit(1))).alias("not_attributable_currencies"),
+    )
+
+
+def first_attributable(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per close point with an attributable forecast: the first one's time and ties at it.
+
+    Forecasts are reduced to one row per account and creation day (first time
+    of the day and how many forecasts share it); the first day on or after each
+    close is then found by a suffix ``first`` over the account's days.
+    """
+    fc = forecasts.where(F.col("Account__c").isNotNull() & F.col("CreatedDate").isNotNull())
+    per_time = fc.groupBy(F.col("Account__c").alias("AccountId"), "CreatedDate").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_time.groupBy("AccountId", F.to_date("CreatedDate").alias("day")).agg(
+        F.min("CreatedDate").alias("first_at"), F.min_by("n", "CreatedDate").alias("n_first")
+    )
+    points = close_points(won).select("AccountId", F.col("CloseDate").alias("day"), F.lit(0).alias("kind"))
+    events = per_day.select(
+        "AccountId", "day", F.lit(1).alias("kind"), F.struct("first_at", "n_first").alias("hit")
+    ).unionByName(points.withColumn("hit", F.lit(None).cast("struct<first_at:timestamp_ntz,n_first:bigint>")))
+    ahead = (
+        Window.partitionBy("AccountId")
+        .orderBy("day", "kind")
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    found = events.select(
+        "AccountId", F.col("day").alias("CloseDate"), "kind", F.first("hit", ignorenulls=True).over(ahead).alias("hit")
+    )
+    return found.where((F.col("kind") == 0) & F.col("hit").isNotNull()).select(
+        *POINT_KEY, F.col("hit.first_at").alias("first_forecast_at"), F.col("hit.n_first").alias("n_same_time")
+    )

@@ -1,0 +1,32 @@
+"""Top-k rows per group without sorting a whole group in one task.
+
+A group (a currency, say) may hold millions of candidate rows. Each group is
+first split into hash buckets; the top ``k`` of every bucket are kept with a
+window over that bucket only; the final window then ranks at most
+``k * buckets`` survivors per group. The result is exact: a row in a group's
+top ``k`` is in its bucket's top ``k``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    bucket_by: Column,
+    buckets: int = 64,
+    rank_name: str = "rank",
+) -> DataFrame:
+    """Rows ranked 1..k within each ``group`` by ``order`` (ties broken by ``order`` too)."""
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(bucket_by), F.lit(buckets)))
+    local = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    survivors = bucketed.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_name, F.row_number().over(final).cast("int")).where(F.col(rank_name) <= k)

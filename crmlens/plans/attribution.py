@@ -114,3 +114,102 @@ def not_attributable_forecast_pairs(
     """Every earlier forecast on each won deal's account, tagged with the deal's id."""
     won, fc = _inputs(spark, root, as_of, fiscal_start_month)
     return attribution.not_attributable_pairs(won, fc).select(*PAIR_COLUMNS)
+
+
+def attribution_fanout_audit(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """Per won deal: currency totals on each side and the report rows they make."""
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    counts = attribution.side_currency_counts(attribution.close_point_sides(won, fc))
+    out = won.join(counts, attribution.POINT_KEY, "left")
+    a = F.coalesce(F.col("attributable_currencies"), F.lit(0)).cast("long")
+    b = F.coalesce(F.col("not_attributable_currencies"), F.lit(0)).cast("long")
+    return out.select(
+        "Id",
+        a.alias("attributable_currencies"),
+        b.alias("not_attributable_currencies"),
+        (F.greatest(a, F.lit(1)) * F.greatest(b, F.lit(1))).alias("report_rows"),
+    )
+
+
+def first_forecast_after_close(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """For won deals with an attributable forecast: when the first came, days after close."""
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    first = attribution.first_attributable(won, fc)
+    return won.join(first, attribution.POINT_KEY).select(
+        "Id",
+        "CloseDate",
+        "first_forecast_at",
+        F.datediff(F.to_date("first_forecast_at"), F.col("CloseDate")).cast("int").alias("days_after_close"),
+        "n_same_time",
+    )
+
+
+def forecast_attribution_by_region(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """Won deals and revenue by owner region, forecast label and deal currency."""
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    labelled = attribution.deal_labels(won, fc)
+    return labelled.groupBy(
+        F.col("Owner_UserRegion__c").alias("UserRegion__c"), "Forecast_Type", "CurrencyIsoCode"
+    ).agg(F.count(F.lit(1)).alias("n_deals"), F.sum("Amount").cast(attribution.TOTAL_TYPE).alias("revenue"))
+
+
+def attribution_currency_mismatch(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """Attributable forecasts in another currency than their won deal's, per currency."""
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    after = attribution.close_point_sides(won, fc).where(
+        F.col("CurrencyIsoCode").isNotNull() & (F.col("n_after") > 0)
+    ).select(
+        *attribution.POINT_KEY,
+        F.col("CurrencyIsoCode").alias("forecast_currency"),
+        F.col("n_after").alias("n_forecasts"),
+        F.col("amount_after").alias("amount"),
+    )
+    deals = won.where(F.col("CurrencyIsoCode").isNotNull()).select(
+        "Id", *attribution.POINT_KEY, F.col("CurrencyIsoCode").alias("deal_currency")
+    )
+    return (
+        deals.join(after, attribution.POINT_KEY)
+        .where(F.col("deal_currency") != F.col("forecast_currency"))
+        .select("Id", "deal_currency", "forecast_currency", "n_forecasts", "amount")
+    )
+
+
+def account_forecast_coverage(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """Accounts with won deals: their forecasts, and those after the first won close."""
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    accounts = won.where(F.col("AccountId").isNotNull()).groupBy("AccountId").agg(
+        F.count(F.lit(1)).alias("n_won_deals"), F.min("CloseDate").alias("_first_close")
+    )
+    per_day = fc.groupBy(F.col("Account__c").alias("AccountId"), F.to_date("CreatedDate").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    joined = accounts.join(per_day, "AccountId", "left")
+    return joined.groupBy("AccountId", "n_won_deals").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_forecasts"),
+        F.coalesce(F.sum(F.when(F.col("_day") >= F.col("_first_close"), F.col("_n"))), F.lit(0)).alias("n_after_close"),
+    ).select("AccountId", "n_won_deals", "n_forecasts", "n_after_close")
