@@ -5,6 +5,12 @@ from decimal import Decimal
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, Decimal):
         return value.normalize() if value == value else value
     if isinstance(value, float):
