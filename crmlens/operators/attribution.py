@@ -55,16 +55,18 @@ def close_points(won: DataFrame) -> DataFrame:
     return won.where(F.col("AccountId").isNotNull()).select(*POINT_KEY).distinct()
 
 
-def close_point_sides(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+def close_point_sides(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
     """Both sides of every close point, per forecast currency.
 
     One row per ``(AccountId, CloseDate, CurrencyIsoCode)`` where the account
     has forecasts in that currency (null currency included), with
     ``n_before``/``n_after`` forecast rows created before / at-or-after the
     close midnight and ``amount_before``/``amount_after`` their summed non-null
-    amounts (0 when none is set).
+    amounts (0 when none is set). ``days`` may be given instead of
+    ``forecasts``: the output of ``forecast_day_totals``, for example kept
+    current by a streaming aggregation.
     """
-    days = forecast_day_totals(forecasts)
+    days = forecast_day_totals(forecasts) if days is None else days
     points = close_points(won)
     currencies = days.select("AccountId", "CurrencyIsoCode").distinct()
     point_rows = points.join(currencies, "AccountId").select(
@@ -121,7 +123,7 @@ def point_labels(sides: DataFrame) -> DataFrame:
     )
 
 
-def deal_labels(won: DataFrame, forecasts: DataFrame, sides: DataFrame | None = None) -> DataFrame:
+def deal_labels(won: DataFrame, forecasts: DataFrame | None, sides: DataFrame | None = None) -> DataFrame:
     """Won deals with ``n_attributable``, ``n_not_attributable`` and ``Forecast_Type``.
 
     Deals without account get zero counts and the no-forecast label.
@@ -137,7 +139,7 @@ def deal_labels(won: DataFrame, forecasts: DataFrame, sides: DataFrame | None =
     )
 
 
-def attribution_rows(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+def attribution_rows(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
     """Won deals with their label and the cross product of both sides' currency totals.
 
     A deal gets ``max(a,1) * max(b,1)`` rows for ``a`` attributable and ``b``
@@ -146,7 +148,7 @@ def attribution_rows(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     A side without totals contributes one null. Adds ``Forecast_Type``,
     ``Attributable_Forecasts`` and ``Not_Attributable_Forecasts`` to ``won``.
     """
-    sides = close_point_sides(won, forecasts)
+    sides = close_point_sides(won, forecasts, days)
     named = sides.where(F.col("CurrencyIsoCode").isNotNull())
     after = named.where(F.col("n_after") > 0).select(
         *POINT_KEY, F.col("amount_after").alias("Attributable_Forecasts")

@@ -34,9 +34,12 @@ REPORT_COLUMNS = tuple(name for name, _ in REPORT_DEAL_COLUMNS) + (
 )
 
 
-def attribution_report(won: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The 16-column attribution report from the won-deal and forecast extracts."""
-    rows = attribution.attribution_rows(won, forecasts)
+def attribution_report(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
+    """The 16-column attribution report from the won-deal and forecast extracts.
+
+    ``days`` (forecast day totals) may stand in for ``forecasts``.
+    """
+    rows = attribution.attribution_rows(won, forecasts, days)
     return rows.select(
         *[F.col(src).alias(name) for name, src in REPORT_DEAL_COLUMNS],
         "Forecast_Type",
