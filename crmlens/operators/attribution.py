@@ -114,29 +114,70 @@ def label_column(n_attributable: str = "n_attributable", n_not_attributable: str
     )
 
 
-def point_labels(sides: DataFrame) -> DataFrame:
-    """Per close point: attributable and not-attributable forecast rows, and the label."""
-    return (
-        sides.groupBy(*POINT_KEY)
-        .agg(F.sum("n_after").alias("n_attributable"), F.sum("n_before").alias("n_not_attributable"))
-        .withColumn("Forecast_Type", label_column())
+def point_summary(sides: DataFrame) -> DataFrame:
+    """One row per close point with its label counts and per-currency totals.
+
+    ``attributable`` and ``not_attributable`` are arrays of
+    ``struct(currency, n, amount)`` for the named currencies present on each
+    side, and ``per_currency`` pairs both sides per currency. The arrays have
+    at most one entry per currency, so the row stays small however many
+    forecasts the account has; everything the reports need comes from this
+    single aggregate.
+    """
+    named = F.col("CurrencyIsoCode").isNotNull()
+    after, before = F.col("n_after") > 0, F.col("n_before") > 0
+    return sides.groupBy(*POINT_KEY).agg(
+        F.sum("n_after").alias("n_attributable"),
+        F.sum("n_before").alias("n_not_attributable"),
+        F.array_sort(
+            F.collect_list(
+                F.when(named & after, F.struct(F.col("CurrencyIsoCode").alias("currency"), F.col("n_after").alias("n"),
+                                               F.col("amount_after").alias("amount")))
+            )
+        ).alias("attributable"),
+        F.array_sort(
+            F.collect_list(
+                F.when(named & before, F.struct(F.col("CurrencyIsoCode").alias("currency"), F.col("n_before").alias("n"),
+                                                F.col("amount_before").alias("amount")))
+            )
+        ).alias("not_attributable"),
+        F.array_sort(
+            F.collect_list(
+                F.when(
+                    named & (after | before),
+                    F.struct(
+                        F.col("CurrencyIsoCode").alias("currency"),
+                        F.when(after, F.col("amount_after")).alias("attributable"),
+                        F.when(before, F.col("amount_before")).alias("not_attributable"),
+                    ),
+                )
+            )
+        ).alias("per_currency"),
     )
 
 
-def deal_labels(won: DataFrame, forecasts: DataFrame | None, sides: DataFrame | None = None) -> DataFrame:
-    """Won deals with ``n_attributable``, ``n_not_attributable`` and ``Forecast_Type``.
+def summarised_deals(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
+    """Won deals with their close point's summary, counts and ``Forecast_Type``.
 
-    Deals without account get zero counts and the no-forecast label.
+    Deals without account (or without forecasts) get zero counts, empty
+    arrays and the no-forecast label.
     """
-    sides = close_point_sides(won, forecasts) if sides is None else sides
-    labelled = won.join(point_labels(sides), POINT_KEY, "left")
-    return labelled.withColumns(
+    summary = point_summary(close_point_sides(won, forecasts, days))
+    joined = won.join(summary, POINT_KEY, "left")
+    return joined.withColumns(
         {
             "n_attributable": F.coalesce(F.col("n_attributable"), F.lit(0).cast("long")),
             "n_not_attributable": F.coalesce(F.col("n_not_attributable"), F.lit(0).cast("long")),
-            "Forecast_Type": label_column(),
+            "attributable": F.coalesce(F.col("attributable"), F.array()),
+            "not_attributable": F.coalesce(F.col("not_attributable"), F.array()),
+            "per_currency": F.coalesce(F.col("per_currency"), F.array()),
         }
-    )
+    ).withColumn("Forecast_Type", label_column())
+
+
+def deal_labels(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
+    """Won deals with ``n_attributable``, ``n_not_attributable`` and ``Forecast_Type``."""
+    return summarised_deals(won, forecasts, days).drop("attributable", "not_attributable", "per_currency")
 
 
 def attribution_rows(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
@@ -148,36 +189,28 @@ def attribution_rows(won: DataFrame, forecasts: DataFrame | None, days: DataFram
     A side without totals contributes one null. Adds ``Forecast_Type``,
     ``Attributable_Forecasts`` and ``Not_Attributable_Forecasts`` to ``won``.
     """
-    sides = close_point_sides(won, forecasts, days)
-    named = sides.where(F.col("CurrencyIsoCode").isNotNull())
-    after = named.where(F.col("n_after") > 0).select(
-        *POINT_KEY, F.col("amount_after").alias("Attributable_Forecasts")
-    )
-    before = named.where(F.col("n_before") > 0).select(
-        *POINT_KEY, F.col("amount_before").alias("Not_Attributable_Forecasts")
-    )
-    labelled = deal_labels(won, forecasts, sides)
-    return labelled.join(after, POINT_KEY, "left").join(before, POINT_KEY, "left")
+    deals = summarised_deals(won, forecasts, days)
+    rows = deals.withColumn("_a", F.explode_outer("attributable")).withColumn("_b", F.explode_outer("not_attributable"))
+    return rows.withColumns(
+        {"Attributable_Forecasts": F.col("_a.amount"), "Not_Attributable_Forecasts": F.col("_b.amount")}
+    ).drop("_a", "_b", "attributable", "not_attributable", "per_currency")
 
 
-def attribution_by_currency(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+def attribution_by_currency(won: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
     """One labelled row per won deal and forecast currency met on either side.
 
     ``Attributable_Forecasts`` / ``Not_Attributable_Forecasts`` are null when
     that side lacks the currency; a deal with no named currency gets one row
     with null currency and totals.
     """
-    sides = close_point_sides(won, forecasts)
-    per_currency = sides.where(
-        F.col("CurrencyIsoCode").isNotNull() & ((F.col("n_after") > 0) | (F.col("n_before") > 0))
-    ).select(
-        *POINT_KEY,
-        F.col("CurrencyIsoCode").alias("Forecast_Currency"),
-        F.when(F.col("n_after") > 0, F.col("amount_after")).alias("Attributable_Forecasts"),
-        F.when(F.col("n_before") > 0, F.col("amount_before")).alias("Not_Attributable_Forecasts"),
-    )
-    labelled = deal_labels(won, forecasts, sides)
-    return labelled.join(per_currency, POINT_KEY, "left")
+    deals = summarised_deals(won, forecasts, days).withColumn("_c", F.explode_outer("per_currency"))
+    return deals.withColumns(
+        {
+            "Forecast_Currency": F.col("_c.currency"),
+            "Attributable_Forecasts": F.col("_c.attributable"),
+            "Not_Attributable_Forecasts": F.col("_c.not_attributable"),
+        }
+    ).drop("_c", "attributable", "not_attributable", "per_currency")
 
 
 def _pairs(won: DataFrame, forecasts: DataFrame, attributable: bool) -> DataFrame:
@@ -199,15 +232,32 @@ def not_attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     return _pairs(won, forecasts, False)
 
 
-def side_currency_counts(sides: DataFrame) -> DataFrame:
-    """Per close point: distinct named currencies on the attributable and other side."""
-    named = sides.where(F.col("CurrencyIsoCode").isNotNull())
-    return named.groupBy(*POINT_KEY).agg(
-        F.count(F.when(F.col("n_after") > 0, F.lit(1))).alias("attributable_currencies"),
-        F.count(F.when(F.col("n_before") > 0, F.lit(1))).alias("not_attributable_currencies"),
+def side_currency_counts(won: DataFrame, forecasts: DataFrame | None) -> DataFrame:
+    """Won deals with the number of named currencies on each side."""
+    deals = summarised_deals(won, forecasts)
+    return deals.withColumns(
+        {
+            "attributable_currencies": F.size("attributable").cast("long"),
+            "not_attributable_currencies": F.size("not_attributable").cast("long"),
+        }
     )
 
 
+def attributable_currencies(won: DataFrame, forecasts: DataFrame | None) -> DataFrame:
+    """Won deals with one row per named attributable currency.
+
+    Adds ``forecast_currency``, ``n_forecasts`` and ``forecast_amount``.
+    """
+    deals = summarised_deals(won, forecasts).withColumn("_a", F.explode("attributable"))
+    return deals.withColumns(
+        {
+            "forecast_currency": F.col("_a.currency"),
+            "n_forecasts": F.col("_a.n"),
+            "forecast_amount": F.col("_a.amount"),
+        }
+    ).drop("_a", "attributable", "not_attributable", "per_currency")
+
+
 def first_attributable(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per close point with an attributable forecast: the first one's time and ties at it.
 

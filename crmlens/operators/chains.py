@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.session import shared_dir
+
 BROKEN = "\u0000broken"
-# Rounds between lineage cuts; 2**64 pages is more than any run holds.
-_CHECKPOINT_EVERY = 4
+# 2**64 pages is more than any run holds.
 _MAX_ROUNDS = 64
 
 
@@ -25,7 +26,11 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
 
     ``next_url`` null marks a last page. Returns ``(run_id, url, end)`` where
     ``end`` is the last page's url reached from ``url``, or ``BROKEN``.
+    The node table (three short strings per page) is checkpointed first, so
+    the rounds do not re-read the pages it came from.
     """
+    shared_dir(nodes.sparkSession)
+    nodes = nodes.select("run_id", "url", "next_url").checkpoint(eager=True)
     known = nodes.select(F.col("run_id").alias("_r"), F.col("url").alias("_u"))
     ptr = (
         nodes.join(known, (F.col("run_id") == F.col("_r")) & (F.col("next_url") == F.col("_u")), "left")
@@ -39,10 +44,11 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             F.col("next_url").isNull().alias("done"),
         )
     )
-    ptr = ptr.withColumn("done", F.col("done") | (F.col("ptr") == F.lit(BROKEN)))
-    for round_no in range(1, _MAX_ROUNDS + 1):
-        if ptr.where(~F.col("done")).isEmpty():
-            break
+    ptr = ptr.withColumn("done", F.col("done") | (F.col("ptr") == F.lit(BROKEN))).checkpoint()
+    # A chain of n pages resolves in ceil(log2 n) rounds; one small aggregate finds the longest run.
+    longest = nodes.groupBy("run_id").count().agg(F.max("count")).collect()[0][0] or 1
+    rounds = min(_MAX_ROUNDS, max(1, (int(longest) - 1).bit_length()) + 1)
+    for _ in range(rounds):
         step = ptr.select(
             F.col("run_id").alias("_r"), F.col("url").alias("_u"), F.col("ptr").alias("_p"), F.col("done").alias("_d")
         )
@@ -52,8 +58,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             F.when(F.col("done"), F.col("ptr")).otherwise(F.coalesce(F.col("_p"), F.lit(BROKEN))).alias("ptr"),
             (F.col("done") | F.coalesce(F.col("_d"), F.lit(True))).alias("done"),
         )
-        if round_no % _CHECKPOINT_EVERY == 0:
-            ptr = ptr.checkpoint()
-    else:
-        ptr = ptr.withColumn("ptr", F.when(F.col("done"), F.col("ptr")).otherwise(F.lit(BROKEN)))
+        # Each round joins the table to itself; cutting lineage keeps the plan from doubling.
+        ptr = ptr.checkpoint()
+    ptr = ptr.withColumn("ptr", F.when(F.col("done"), F.col("ptr")).otherwise(F.lit(BROKEN)))
     return ptr.select("run_id", "url", F.col("ptr").alias("end"))

@@ -126,16 +126,10 @@ def attribution_fanout_audit(
     fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
 ) -> DataFrame:
     """Per won deal: currency totals on each side and the report rows they make."""
-    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
-    counts = attribution.side_currency_counts(attribution.close_point_sides(won, fc))
-    out = won.join(counts, attribution.POINT_KEY, "left")
-    a = F.coalesce(F.col("attributable_currencies"), F.lit(0)).cast("long")
-    b = F.coalesce(F.col("not_attributable_currencies"), F.lit(0)).cast("long")
-    return out.select(
-        "Id",
-        a.alias("attributable_currencies"),
-        b.alias("not_attributable_currencies"),
-        (F.greatest(a, F.lit(1)) * F.greatest(b, F.lit(1))).alias("report_rows"),
+    counted = attribution.side_currency_counts(*_inputs(spark, root, as_of, fiscal_start_month))
+    a, b = F.col("attributable_currencies"), F.col("not_attributable_currencies")
+    return counted.select(
+        "Id", a, b, (F.greatest(a, F.lit(1)) * F.greatest(b, F.lit(1))).alias("report_rows")
     )
 
 
@@ -178,22 +172,15 @@ def attribution_currency_mismatch(
     fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
 ) -> DataFrame:
     """Attributable forecasts in another currency than their won deal's, per currency."""
-    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
-    after = attribution.close_point_sides(won, fc).where(
-        F.col("CurrencyIsoCode").isNotNull() & (F.col("n_after") > 0)
+    rows = attribution.attributable_currencies(*_inputs(spark, root, as_of, fiscal_start_month))
+    return rows.where(
+        F.col("CurrencyIsoCode").isNotNull() & (F.col("CurrencyIsoCode") != F.col("forecast_currency"))
     ).select(
-        *attribution.POINT_KEY,
-        F.col("CurrencyIsoCode").alias("forecast_currency"),
-        F.col("n_after").alias("n_forecasts"),
-        F.col("amount_after").alias("amount"),
-    )
-    deals = won.where(F.col("CurrencyIsoCode").isNotNull()).select(
-        "Id", *attribution.POINT_KEY, F.col("CurrencyIsoCode").alias("deal_currency")
-    )
-    return (
-        deals.join(after, attribution.POINT_KEY)
-        .where(F.col("deal_currency") != F.col("forecast_currency"))
-        .select("Id", "deal_currency", "forecast_currency", "n_forecasts", "amount")
+        "Id",
+        F.col("CurrencyIsoCode").alias("deal_currency"),
+        "forecast_currency",
+        "n_forecasts",
+        F.col("forecast_amount").alias("amount"),
     )
 
 

@@ -58,7 +58,9 @@ def owner_history_from_pages(spark: SparkSession, root: str) -> DataFrame:
 def report_forecast_attribution_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """The attribution report from landed pages: the won-deal and forecast queries' tables."""
     pages = _pages(spark, root)
-    return attribution_report(rp.landed_table(pages, rp.WON_OPPORTUNITIES), rp.landed_table(pages, rp.FORECASTS))
+    completeness = rp.run_completeness(pages)
+    won = rp.landed_table(pages, rp.WON_OPPORTUNITIES, completeness)
+    return attribution_report(won, rp.landed_table(pages, rp.FORECASTS, completeness))
 
 
 def report_lead_owners_from_pages(spark: SparkSession, root: str) -> DataFrame:
