@@ -1,0 +1,13 @@
+"""Fetch function serving saved reply bodies from a folder (one file per url)."""
+
+import hashlib
+import os
+
+
+def file_name(url: str) -> str:
+    return hashlib.sha1(url.encode()).hexdigest() + ".json"
+
+
+def fetch(url: str, folder: str) -> str:
+    with open(os.path.join(folder, file_name(url)), encoding="utf-8") as fh:
+        return fh.read()
