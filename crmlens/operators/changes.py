@@ -115,3 +115,24 @@ def stage_transitions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     return moves.groupBy("from_stage", "to_stage").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("Id").alias("n_deals")
     )
+
+
+def ranked_versions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """Versions with their rank fields kept as columns (``_src``, ``ReplayId``, ``IsDeleted``)."""
+    return versions(snapshot, feed)
+
+
+def winners_with_tombstones(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """Newest version per deal, deleted winners kept as tombstones.
+
+    ``current`` holds the deal columns plus ``_src``, ``ReplayId`` and
+    ``IsDeleted`` (as returned by this function, or ``versions`` of a
+    snapshot); ``feed`` holds feed rows. Keeping tombstones means a late row
+    older than a delete cannot bring the deal back in a later increment.
+    """
+    cols = [c for c in current.columns if c not in ("_src", "ReplayId", "IsDeleted")]
+    fresh = feed.select(*cols, "ReplayId", F.coalesce("IsDeleted", F.lit(False)).alias("IsDeleted"), F.lit(1).alias("_src"))
+    both = current.select(*cols, "ReplayId", "IsDeleted", "_src").unionByName(fresh)
+    payload = F.struct(*[F.col(f"`{c}`") for c in cols], "ReplayId", "IsDeleted", "_src")
+    winners = both.groupBy("Id").agg(F.max_by(payload, version_rank()).alias("_w"))
+    return winners.select("_w.*")

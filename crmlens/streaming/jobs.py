@@ -196,7 +196,8 @@ def start_reply_ingest(
     Pages are staged per micro-batch under ``<output>/_pages/batch=<id>``.
     After each batch the runs it touched are checked against all staged
     pages; complete runs not released before have their records appended to
-    ``<output>/released/batch=<id>`` (one row per query, record and run).
+    ``<output>/released/batch=<id>/query_name=<query>``, one table per query
+    (one row per record and run).
     Records of incomplete runs wait in the staging area.
     """
     spark = pages_stream.sparkSession
@@ -224,7 +225,7 @@ def start_reply_ingest(
         )
         recs = rp.unnested_records(pages.join(complete, "run_id", "left_semi"))
         out = recs.join(start_fetch, "run_id").select("query_name", "record_id", "run_id", "url", "run_started")
-        out.write.mode("overwrite").parquet(f"{released_root}/batch={batch_id}")
+        out.write.mode("overwrite").partitionBy("query_name").parquet(f"{released_root}/batch={batch_id}")
 
     writer = pages_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     return _trigger(writer, available_now).start()
