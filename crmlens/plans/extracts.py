@@ -57,3 +57,32 @@ def extract_owner_history(spark: SparkSession, root: str) -> DataFrame:
 def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
     """All lead history rows with every nested leaf as a column, metadata removed."""
     return flatten(tables.read_table(spark, root, tables.LEAD_HISTORY))
+
+
+def forecasts_with_account_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts with their account and the account owner's name, from the parent tables.
+
+    Two chained parent lookups (forecast -> account -> user), as the CRM
+    resolves ``Account__r.Owner.Name``; null or unknown parents give nulls.
+    """
+    from pyspark.sql import functions as F
+
+    from crmlens.operators import filters
+    from crmlens.operators.relations import attach_parent_chain
+
+    fc = filters.forecasts_with_account(tables.read_table(spark, root, tables.FORECAST))
+    joined = attach_parent_chain(
+        fc.select("Id", "Account__c", "CreatedDate", "Amount__c", "CurrencyIsoCode"),
+        [
+            ("Account__c", tables.read_table(spark, root, tables.ACCOUNT), "Account", ("Name", "Region__c", "OwnerId")),
+            ("Account.OwnerId", tables.read_table(spark, root, tables.CRM_USER), "Owner", ("Name", "UserRegion__c")),
+        ],
+    )
+    return joined.select(
+        "Id", "Account__c", "CreatedDate", "Amount__c", "CurrencyIsoCode",
+        F.col("Account.Name").alias("Account_Name"),
+        F.col("Account.Region__c").alias("Account_Region__c"),
+        F.col("Account.OwnerId").alias("Account_OwnerId"),
+        F.col("Account.Owner.Name").alias("Account_Owner_Name"),
+        F.col("Account.Owner.UserRegion__c").alias("Account_Owner_UserRegion__c"),
+    )
