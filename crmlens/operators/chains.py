@@ -31,6 +31,9 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     """
     shared_dir(nodes.sparkSession)
     nodes = nodes.select("run_id", "url", "next_url").checkpoint(eager=True)
+    longest = nodes.groupBy("run_id").count().agg(F.max("count")).collect()[0][0]
+    if longest is None:
+        return nodes.select("run_id", "url", F.col("next_url").alias("end")).limit(0)
     known = nodes.select(F.col("run_id").alias("_r"), F.col("url").alias("_u"))
     ptr = (
         nodes.join(known, (F.col("run_id") == F.col("_r")) & (F.col("next_url") == F.col("_u")), "left")
@@ -45,8 +48,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
         )
     )
     ptr = ptr.withColumn("done", F.col("done") | (F.col("ptr") == F.lit(BROKEN))).checkpoint()
-    # A chain of n pages resolves in ceil(log2 n) rounds; one small aggregate finds the longest run.
-    longest = nodes.groupBy("run_id").count().agg(F.max("count")).collect()[0][0] or 1
+    # A chain of n pages resolves in ceil(log2 n) rounds.
     rounds = min(_MAX_ROUNDS, max(1, (int(longest) - 1).bit_length()) + 1)
     for _ in range(rounds):
         step = ptr.select(

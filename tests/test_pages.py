@@ -156,3 +156,23 @@ def test_inferred_schema(spark, sf001, raw):
     assert got[("forecasts", "Amount__c")][0] == "number"
     assert ("forecasts", "Account__r") not in got
     assert not any(p.endswith("attributes") or ".attributes." in p for _, p in got)
+
+
+def test_completeness_shapes(spark):
+    from crmlens.sources.pages import completeness_from_index
+
+    q = "/query/?q=SELECT"
+    # made-up page indexes: a clean chain, a stopped run, a chain with a stray loop,
+    # a run without first page, and a run whose first page points back into a loop
+    rows = [
+        ("clean", q, "/2"), ("clean", "/2", "/3"), ("clean", "/3", None),
+        ("stopped", q, "/2"), ("stopped", "/2", "/3"),
+        ("stray", q, "/2"), ("stray", "/2", None), ("stray", "/x", "/y"), ("stray", "/y", "/x"),
+        ("headless", "/2", None),
+        ("loop", q, "/2"), ("loop", "/2", "/3"), ("loop", "/3", "/2"),
+        ("fork", q, "/2"), ("fork", "/2", None), ("fork", "/9", "/2"), ("fork", "/8", "/missing"),
+    ]
+    index = spark.createDataFrame(rows, "run_id string, url string, next_url string")
+    runs = index.select("run_id").distinct()
+    got = {r.run_id: r.complete for r in completeness_from_index(index, runs).collect()}
+    assert got == {"clean": True, "stopped": False, "stray": True, "headless": False, "loop": False, "fork": True}
