@@ -188,6 +188,10 @@ def won_deals(
 # --- reply pages: hold until the run is complete -----------------------------------------
 
 
+# Released records as stored, partition columns last.
+RELEASED_SCHEMA = "record_id string, run_id string, url string, run_started timestamp_ntz, batch int, query_name string"
+
+
 def start_reply_ingest(
     pages_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -204,9 +208,9 @@ def start_reply_ingest(
     staged_root = f"{output}/_pages"
     released_root = f"{output}/released"
 
-    def _read(path: str, batch_id: int) -> DataFrame | None:
+    def _released_before(batch_id: int) -> DataFrame | None:
         try:
-            df = spark.read.parquet(path)
+            df = spark.read.schema(RELEASED_SCHEMA).parquet(released_root)
         except Exception:
             return None
         return df.where(F.col("batch") < batch_id)
@@ -217,7 +221,7 @@ def start_reply_ingest(
         touched = batch.select("run_id").distinct()
         pages = staged.join(touched, "run_id", "left_semi")
         complete = rp.run_completeness(pages).where("complete").select("run_id")
-        released_before = _read(released_root, batch_id)
+        released_before = _released_before(batch_id)
         if released_before is not None:
             complete = complete.join(released_before.select("run_id").distinct(), "run_id", "left_anti")
         start_fetch = (
@@ -233,7 +237,7 @@ def start_reply_ingest(
 
 def released_records(spark: SparkSession, output: str) -> DataFrame:
     """One row per query and record: the copy from the run started last."""
-    rel = spark.read.parquet(f"{output}/released")
+    rel = spark.read.schema(RELEASED_SCHEMA).parquet(f"{output}/released")
     best = rel.groupBy("query_name", "record_id").agg(
         F.max_by(F.struct("run_id", "url"), F.struct("run_started", "run_id", "url")).alias("_b")
     )
