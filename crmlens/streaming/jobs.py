@@ -14,14 +14,13 @@ running query for a caller that keeps it up.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH
-from crmlens.operators import attribution, extracts, filters, ownership
+from crmlens.operators import attribution, extracts, ownership
 from crmlens.plans.attribution import REPORT_COLUMNS, attribution_report
 from crmlens.sinks.versioned import VersionedTable, upsert
 from crmlens.sources import pages as rp
@@ -225,7 +224,9 @@ def start_reply_ingest(
         if released_before is not None:
             complete = complete.join(released_before.select("run_id").distinct(), "run_id", "left_anti")
         start_fetch = (
-            pages.where(F.col("url").contains(rp.FIRST_PAGE_MARK)).groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
+            pages.where(F.col("url").contains(rp.FIRST_PAGE_MARK))
+            .groupBy("run_id")
+            .agg(F.min("fetched_at").alias("run_started"))
         )
         recs = rp.unnested_records(pages.join(complete, "run_id", "left_semi"))
         out = recs.join(start_fetch, "run_id").select("query_name", "record_id", "run_id", "url", "run_started")
@@ -248,5 +249,3 @@ def run_reply_ingest(pages_stream: DataFrame, output: str, checkpoint: str) -> D
     _finish(start_reply_ingest(pages_stream, output, checkpoint))
     return released_records(pages_stream.sparkSession, output)
 
-
-Runner = Callable[..., DataFrame]

@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import Row
 
 from crmlens.operators import attribution
