@@ -58,3 +58,48 @@ def upsert(old: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFr
         part = old[k].eqNullSafe(keyed[f"_k_{k}"])
         cond = part if cond is None else cond & part
     return old.join(keyed, cond, "left_anti").unionByName(updates)
+
+
+class UpsertLog:
+    """A keyed table kept as a log of per-batch changes, merged on read.
+
+    Each micro-batch writes only the rows of the keys it changed to
+    ``<root>/batch=<id>``; a replayed batch overwrites its own folder with the
+    same rows. Reading takes, for every key, the rows of the latest batch
+    that holds the key, so one key may own several rows (a deal's report
+    rows) and they are replaced together. Writes cost the size of the change,
+    not of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.root)
+        except Exception:
+            return None
+
+    def has_batches_before(self, batch_id: int) -> bool:
+        log = self._all()
+        return log is not None and not log.where(log.batch < batch_id).select("batch").isEmpty()
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The merged table over batches ``<= upto`` (all when None)."""
+        log = self._all()
+        if log is None:
+            return None
+        if upto is not None:
+            log = log.where(log.batch <= upto)
+        latest = log.groupBy(*self.keys).agg({"batch": "max"}).withColumnRenamed("max(batch)", "_latest")
+        cond = None
+        for k in self.keys:
+            part = log[k].eqNullSafe(latest[k])
+            cond = part if cond is None else cond & part
+        cond = cond & (log.batch == latest["_latest"])
+        return log.join(latest, cond, "left_semi").drop("batch")

@@ -3,8 +3,8 @@
 Every stream keeps its progress in a checkpoint folder, so it can be stopped
 and restarted without losing or repeating input. Sinks are exactly-once: the
 file sink commits each micro-batch through its own log, and the
-``foreachBatch`` upserts write numbered table versions that a replayed batch
-rewrites identically (``crmlens.sinks.versioned``).
+``foreachBatch`` upserts write each batch's changed keys to an upsert log
+that a replayed batch rewrites identically (``crmlens.sinks.versioned``).
 
 ``run_*`` functions start a stream over the given source, process what is
 available and stop (``availableNow``); ``start_*`` functions return the
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH
 from crmlens.operators import attribution, extracts, ownership
 from crmlens.plans.attribution import REPORT_COLUMNS, attribution_report
-from crmlens.sinks.versioned import VersionedTable, upsert
+from crmlens.sinks.versioned import UpsertLog
 from crmlens.sources import pages as rp
 
 # Disk-backed state for streams whose state grows with the data.
@@ -85,7 +85,8 @@ def start_lead_owners(
     Per lead, each team's holder is a running ``max_by`` over the replay key,
     kept in the state store: a late row older than what was seen takes its
     place in the order, and a repeated row changes nothing. Each micro-batch
-    upserts the changed leads, with roster names, into a new table version.
+    appends the changed leads, with roster names, to an upsert log
+    (``crmlens.sinks.versioned.UpsertLog``) keyed by lead.
     """
     teams = ownership.REPORT_TEAMS
     rows = ownership.owner_rows(history)
@@ -97,8 +98,7 @@ def start_lead_owners(
         ]
     )
     names = ownership.roster_names(roster)
-    spark = history.sparkSession
-    table = VersionedTable(spark, output)
+    log = UpsertLog(history.sparkSession, output, ["LeadId"])
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         named = batch
@@ -108,10 +108,7 @@ def start_lead_owners(
                 F.col(col) == F.col(f"_id_{col}"),
                 "left",
             ).drop(f"_id_{col}")
-        named = named.select("LeadId", *[t[1] for t in teams], *[t[2] for t in teams])
-        previous = table.latest_version(below=batch_id)
-        old = table.read(previous) if previous is not None else None
-        table.write(upsert(old, named, ["LeadId"]), batch_id)
+        log.write_batch(named.select("LeadId", *[t[1] for t in teams], *[t[2] for t in teams]), batch_id)
 
     writer = (
         state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
@@ -121,7 +118,7 @@ def start_lead_owners(
 
 def run_lead_owners(history: DataFrame, roster: DataFrame, output: str, checkpoint: str, **kwargs) -> DataFrame:
     _finish(start_lead_owners(history, roster, output, checkpoint, **kwargs))
-    return VersionedTable(history.sparkSession, output).read()
+    return UpsertLog(history.sparkSession, output, ["LeadId"]).read()
 
 
 # --- forecast attribution: streamed forecasts against static deals ----------------------
@@ -138,32 +135,25 @@ def start_forecast_attribution(
 
     ``won`` is the static won-deal extract. Forecasts are summed per account,
     currency and creation day by a streaming aggregation; each micro-batch
-    merges the changed day totals into a stored copy and recomputes the report
-    rows of the deals on the accounts it touched. The first batch writes every
-    deal, those without forecasts included.
+    logs the changed day totals and the recomputed report rows of the deals
+    on the accounts it touched, both as upsert logs. The first batch writes
+    every deal, those without forecasts included.
     """
     spark = forecasts.sparkSession
     days_stream = attribution.forecast_day_totals(forecasts)
-    days_table = VersionedTable(spark, f"{output}/_day_totals")
-    report_table = VersionedTable(spark, f"{output}/report")
-    day_keys = ["AccountId", "CurrencyIsoCode", "day"]
+    days_log = UpsertLog(spark, f"{output}/_day_totals", ["AccountId", "CurrencyIsoCode", "day"])
+    report_log = UpsertLog(spark, f"{output}/report", ["Oppo_Id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev_days = days_table.latest_version(below=batch_id)
-        old_days = days_table.read(prev_days) if prev_days is not None else None
-        days = upsert(old_days, batch, day_keys)
-        days_table.write(days, batch_id)
-        days = days_table.read(batch_id)
-        prev_report = report_table.latest_version(below=batch_id)
-        if prev_report is None:
-            report_table.write(attribution_report(won, None, days), batch_id)
+        days_log.write_batch(batch, batch_id)
+        days = days_log.read(upto=batch_id)
+        if not report_log.has_batches_before(batch_id):
+            report_log.write_batch(attribution_report(won, None, days).select(*REPORT_COLUMNS), batch_id)
             return
         touched = batch.select("AccountId").distinct()
         deals = won.join(touched, "AccountId", "left_semi")
         fresh = attribution_report(deals, None, days.join(touched, "AccountId", "left_semi"))
-        old = report_table.read(prev_report)
-        kept = old.join(deals.select(F.col("Id").alias("Oppo_Id")), "Oppo_Id", "left_anti")
-        report_table.write(kept.unionByName(fresh).select(*REPORT_COLUMNS), batch_id)
+        report_log.write_batch(fresh.select(*REPORT_COLUMNS), batch_id)
 
     writer = (
         days_stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
@@ -173,7 +163,7 @@ def start_forecast_attribution(
 
 def run_forecast_attribution(forecasts: DataFrame, won: DataFrame, output: str, checkpoint: str) -> DataFrame:
     _finish(start_forecast_attribution(forecasts, won, output, checkpoint))
-    return VersionedTable(forecasts.sparkSession, f"{output}/report").read()
+    return UpsertLog(forecasts.sparkSession, f"{output}/report", ["Oppo_Id"]).read()
 
 
 def won_deals(
