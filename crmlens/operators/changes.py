@@ -49,7 +49,9 @@ def merge_changes(snapshot: DataFrame, feed: DataFrame, as_of: dt.datetime | str
     cols = deal_columns(snapshot)
     v = versions(snapshot, feed)
     if as_of is not None:
-        v = v.where(F.col("SystemModstamp") <= F.lit(as_of).cast("timestamp_ntz"))
+        # Text cast to a zone-less timestamp: the cutoff is a wall-clock time in UTC.
+        text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
+        v = v.where(F.col("SystemModstamp") <= F.lit(text).cast("timestamp_ntz"))
     payload = F.struct(*[F.col(f"`{c}`") for c in cols], F.col("IsDeleted").alias("_deleted"))
     winners = v.groupBy("Id").agg(F.max_by(payload, version_rank()).alias("_w"))
     return winners.where(~F.col("_w._deleted")).select(*[F.col("_w").getField(c).alias(c) for c in cols])

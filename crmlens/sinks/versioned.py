@@ -48,18 +48,6 @@ class VersionedTable:
         )
 
 
-def upsert(old: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """``old`` with the rows of ``updates`` replacing those of equal ``keys`` (nulls equal)."""
-    if old is None:
-        return updates
-    keyed = updates.select(*[updates[k].alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        part = old[k].eqNullSafe(keyed[f"_k_{k}"])
-        cond = part if cond is None else cond & part
-    return old.join(keyed, cond, "left_anti").unionByName(updates)
-
-
 class UpsertLog:
     """A keyed table kept as a log of per-batch changes, merged on read.
 
