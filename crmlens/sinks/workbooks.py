@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,15 +48,21 @@ def encode_workbooks(df: DataFrame, group_col: str, sheet: str, prefix: str = "r
 def write_files(workbooks: DataFrame, folder: str) -> None:
     """Write each encoded workbook as a file under ``folder`` (a mounted, shared path).
 
-    Files are written by the executors holding them, never gathered on the driver.
+    Files are written by the executors holding them, never gathered on the
+    driver. Each file is written under a temporary name and then atomically
+    renamed into place, so a task lost mid-write leaves no partial workbook
+    and its retry simply writes the file again.
     """
     target = folder[len("file:"):] if folder.startswith("file:") else folder
 
     def write(rows) -> None:
         os.makedirs(target, exist_ok=True)
         for row in rows:
-            with open(os.path.join(target, row.file_name), "wb") as fh:
+            final = os.path.join(target, row.file_name)
+            partial = f"{final}.{uuid.uuid4().hex}.partial"
+            with open(partial, "wb") as fh:
                 fh.write(bytes(row.content))
+            os.replace(partial, final)
 
     workbooks.select("file_name", "content").foreachPartition(write)
 
