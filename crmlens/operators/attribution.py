@@ -77,9 +77,14 @@ def close_point_sides(won: DataFrame, forecasts: DataFrame | None, days: DataFra
         F.lit(0).cast("long").alias("n"),
         F.lit(None).cast(TOTAL_TYPE).alias("amount"),
     )
-    events = days.select(
-        "AccountId", "CurrencyIsoCode", "day", F.lit(1).alias("kind"), "n", "amount"
-    ).unionByName(point_rows)
+    # Partitioning by account alone serves both the per-currency window below
+    # and the per-close-point aggregate after it, so they share one shuffle;
+    # an account holds a bounded number of these rows (days x currencies + 366).
+    events = (
+        days.select("AccountId", "CurrencyIsoCode", "day", F.lit(1).alias("kind"), "n", "amount")
+        .unionByName(point_rows)
+        .repartition("AccountId")
+    )
     # A close point sorts before forecasts of its own day: those are attributable.
     ordered = Window.partitionBy("AccountId", "CurrencyIsoCode").orderBy("day", "kind")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
