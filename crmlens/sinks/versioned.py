@@ -10,6 +10,7 @@ does not depend on how often a batch ran.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 _COMMIT = StructType([StructField("version", LongType())])
@@ -57,37 +58,59 @@ class UpsertLog:
     that holds the key, so one key may own several rows (a deal's report
     rows) and they are replaced together. Writes cost the size of the change,
     not of the table.
+
+    ``compact`` writes the merged table up to a batch as a base version
+    (``<root>.base/v=<id>`` plus a commit marker); later reads start from the
+    newest base and scan only the batch folders after it, which partition
+    pruning skips straight to.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.bases = VersionedTable(spark, f"{self.root}.base")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
-    def _all(self) -> DataFrame | None:
+    def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.root)
         except Exception:
             return None
 
     def has_batches_before(self, batch_id: int) -> bool:
-        log = self._all()
+        log = self._log()
         return log is not None and not log.where(log.batch < batch_id).select("batch").isEmpty()
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The merged table over batches ``<= upto`` (all when None)."""
-        log = self._all()
+    def _rows(self, upto: int | None) -> DataFrame | None:
+        log = self._log()
         if log is None:
             return None
         if upto is not None:
             log = log.where(log.batch <= upto)
-        latest = log.groupBy(*self.keys).agg({"batch": "max"}).withColumnRenamed("max(batch)", "_latest")
+        base_id = self.bases.latest_version() if upto is None else self.bases.latest_version(below=upto + 1)
+        if base_id is None:
+            return log
+        base = self.bases.read(base_id).withColumn("batch", F.lit(base_id).cast(log.schema["batch"].dataType))
+        return base.unionByName(log.where(log.batch > base_id))
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The merged table over batches ``<= upto`` (all when None)."""
+        rows = self._rows(upto)
+        if rows is None:
+            return None
+        latest = rows.groupBy(*self.keys).agg(F.max("batch").alias("_latest"))
         cond = None
         for k in self.keys:
-            part = log[k].eqNullSafe(latest[k])
+            part = rows[k].eqNullSafe(latest[k])
             cond = part if cond is None else cond & part
-        cond = cond & (log.batch == latest["_latest"])
-        return log.join(latest, cond, "left_semi").drop("batch")
+        cond = cond & (rows.batch == latest["_latest"])
+        return rows.join(latest, cond, "left_semi").drop("batch")
+
+    def compact(self, upto: int) -> None:
+        """Write the merged table up to batch ``upto`` as the new base."""
+        merged = self.read(upto)
+        if merged is not None:
+            self.bases.write(merged, upto)

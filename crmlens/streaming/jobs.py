@@ -39,6 +39,15 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# Micro-batches between compactions of an upsert log.
+COMPACT_EVERY = 50
+
+
+def _maybe_compact(log: UpsertLog, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    if batch_id > 0 and batch_id % every == 0:
+        log.compact(batch_id)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -79,6 +88,7 @@ def start_lead_owners(
     checkpoint: str,
     prefer: str = ownership.PREFER_OLD,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the lead owner report at ``output`` current as history rows stream in.
 
@@ -109,6 +119,7 @@ def start_lead_owners(
                 "left",
             ).drop(f"_id_{col}")
         log.write_batch(named.select("LeadId", *[t[1] for t in teams], *[t[2] for t in teams]), batch_id)
+        _maybe_compact(log, batch_id, compact_every)
 
     writer = (
         state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_batch)
@@ -130,6 +141,7 @@ def start_forecast_attribution(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the attribution report at ``output`` current as forecasts stream in.
 
@@ -154,6 +166,8 @@ def start_forecast_attribution(
         deals = won.join(touched, "AccountId", "left_semi")
         fresh = attribution_report(deals, None, days.join(touched, "AccountId", "left_semi"))
         report_log.write_batch(fresh.select(*REPORT_COLUMNS), batch_id)
+        _maybe_compact(days_log, batch_id, compact_every)
+        _maybe_compact(report_log, batch_id, compact_every)
 
     writer = (
         days_stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
@@ -161,8 +175,8 @@ def start_forecast_attribution(
     return _trigger(writer, available_now).start()
 
 
-def run_forecast_attribution(forecasts: DataFrame, won: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    _finish(start_forecast_attribution(forecasts, won, output, checkpoint))
+def run_forecast_attribution(forecasts: DataFrame, won: DataFrame, output: str, checkpoint: str, **kwargs) -> DataFrame:
+    _finish(start_forecast_attribution(forecasts, won, output, checkpoint, **kwargs))
     return UpsertLog(forecasts.sparkSession, f"{output}/report", ["Oppo_Id"]).read()
 
 

@@ -44,7 +44,7 @@ def test_lead_owners_restart(spark, sf001, scratch):
     roster = spark.read.parquet(tables.table_path(sf001, tables.SALES_MEMBER))
     got = _two_stage(
         spark, sf001, scratch, tables.LEAD_HISTORY, F.pmod(F.xxhash64("Id", F.rand(7)), F.lit(PARTS)),
-        lambda s, o, c: jobs.run_lead_owners(s, roster, o, c),
+        lambda s, o, c: jobs.run_lead_owners(s, roster, o, c, compact_every=2),
     )
     want = owner_jobs.report_lead_owners(spark, sf001)
     assert_same(spark_rows(got, want.columns), spark_rows(want))
@@ -54,7 +54,7 @@ def test_forecast_attribution_restart(spark, sf001, scratch):
     won = jobs.won_deals(spark.read.parquet(tables.table_path(sf001, tables.OPPORTUNITY)))
     got = _two_stage(
         spark, sf001, scratch, tables.FORECAST, F.pmod(F.xxhash64("Id"), F.lit(PARTS)),
-        lambda s, o, c: jobs.run_forecast_attribution(s, won, o, c),
+        lambda s, o, c: jobs.run_forecast_attribution(s, won, o, c, compact_every=2),
     )
     want = attribution.report_forecast_attribution(spark, sf001)
     assert_same(spark_rows(got, want.columns), spark_rows(want))
