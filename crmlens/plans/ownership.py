@@ -152,3 +152,31 @@ def distinct_leads_per_owner_approx(spark: SparkSession, root: str, rsd: float =
 def dedupe_lead_history(spark: SparkSession, root: str) -> DataFrame:
     """The lead history with the copies left by overlapping page fetches removed."""
     return filters.distinct_by_id(_history(spark, root))
+
+
+def truncated_owner_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Owner values cut to 15 characters, matched to the users and roster ids they stand for.
+
+    A CRM id's first 15 characters are already unique (the last three only
+    encode letter case), so a value cut to 15 characters names the user whose
+    id starts with it. Such values match no roster id exactly, so the lead
+    reports skip them; this shows which users they are and how often they occur.
+    """
+    asg = ownership.assignments(ownership.owner_rows(_history(spark, root)))
+    short = asg.where(F.length("user_id") == 15)
+    users = tables.read_table(spark, root, tables.CRM_USER).select(
+        F.substring("Id", 1, 15).alias("_u15"), F.col("Id").alias("full_id"), F.col("Name").alias("user_name")
+    )
+    roster_ids = (
+        _roster(spark, root).where(F.length("Id") == 18).select(F.substring("Id", 1, 15).alias("_r15")).distinct()
+    )
+    per_value = short.groupBy("user_id").agg(
+        F.count_distinct("Id", "slot").alias("n_assignments"), F.count_distinct("LeadId").alias("n_leads")
+    )
+    return (
+        per_value.join(users, F.col("user_id") == F.col("_u15"), "left")
+        .join(roster_ids, F.col("user_id") == F.col("_r15"), "left")
+        .select(
+            "user_id", "full_id", "user_name", F.col("_r15").isNotNull().alias("on_roster"), "n_assignments", "n_leads"
+        )
+    )
