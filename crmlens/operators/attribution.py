@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from crmlens.operators.skew import salted_join
+from crmlens.operators.skew import DEFAULT_BUCKET_ROWS, salted_join
 
 LABEL_NO_FORECAST = "No Forecast Created"
 LABEL_NEW_FORECAST = "New Forecast Created After Won Oppo"
@@ -218,23 +218,28 @@ def attribution_by_currency(won: DataFrame, forecasts: DataFrame | None, days: D
     ).drop("_c", "attributable", "not_attributable", "per_currency")
 
 
-def _pairs(won: DataFrame, forecasts: DataFrame, attributable: bool) -> DataFrame:
+def _pairs(won: DataFrame, forecasts: DataFrame, attributable: bool, bucket_rows: int) -> DataFrame:
     deals = won.where(F.col("AccountId").isNotNull()).select(
         F.col("Id").alias("OpportunityId"), "AccountId", F.col("CloseDate").cast("timestamp_ntz").alias("_close_ts")
     )
     fc = forecasts.where(F.col("Account__c").isNotNull() & F.col("CreatedDate").isNotNull())
     side = F.col("CreatedDate") >= F.col("_close_ts") if attributable else F.col("CreatedDate") < F.col("_close_ts")
-    return salted_join(fc, "Account__c", F.col("Id"), deals, "AccountId", side).drop("AccountId", "_close_ts")
+    return salted_join(fc, "Account__c", F.col("Id"), deals, "AccountId", side, bucket_rows=bucket_rows).drop(
+        "AccountId", "_close_ts"
+    )
+
 
+def attributable_pairs(won: DataFrame, forecasts: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Every (won deal, forecast) pair with the forecast created at or after the close midnight.
 
-def attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Every (won deal, forecast) pair with the forecast created at or after the close midnight."""
-    return _pairs(won, forecasts, True)
+    Accounts with more than ``bucket_rows`` forecasts are split across salt buckets.
+    """
+    return _pairs(won, forecasts, True, bucket_rows)
 
 
-def not_attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+def not_attributable_pairs(won: DataFrame, forecasts: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Every (won deal, forecast) pair on one account with the forecast created before the close."""
-    return _pairs(won, forecasts, False)
+    return _pairs(won, forecasts, False, bucket_rows)
 
 
 def side_currency_counts(won: DataFrame, forecasts: DataFrame | None) -> DataFrame:
