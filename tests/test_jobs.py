@@ -54,3 +54,27 @@ def test_adhoc_query_with_parameters(spark, sf001):
     ).collect()[0].n
     assert got == spark.read.parquet(f"{sf001}/opportunity.parquet").where("StageName = 'Closed Won'").count()
     assert adhoc.adhoc_query(spark, sf001).count() > 0
+
+
+def test_jobs_from_pages(spark, sf001, scratch):
+    from crmlens.plans import pages
+
+    paths = jobs.run_forecast_attribution_from_pages(spark, sf001, f"{scratch}/landing", f"{scratch}/report")
+    got = reports.read_output(spark, f"{scratch}/report", jobs.FINAL_RAW)
+    assert got.count() == pages.report_forecast_attribution_from_pages(spark, sf001).count()
+    assert set(paths) == {jobs.OPPORTUNITY_DATA, jobs.FORECAST_DATA, jobs.FINAL_RAW}
+    path = jobs.run_lead_owners_from_pages(spark, sf001, f"{scratch}/landing", f"{scratch}/owners")
+    assert spark.read.parquet(path).count() == pages.report_lead_owners_from_pages(spark, sf001).count()
+
+
+def test_lead_job_reads_roster_workbooks(spark, sf0001, scratch):
+    from crmlens.sinks.workbooks import encode_workbooks, write_files
+    from pyspark.sql import functions as F
+
+    roster = spark.read.parquet(f"{sf0001}/sales_member.parquet")
+    write_files(encode_workbooks(roster.withColumn("_book", F.lit("all")), "_book", jobs.ROSTER_SHEET), f"{scratch}/wb")
+    path = jobs.run_lead_owners(spark, sf0001, f"{scratch}/out", roster_workbooks=f"{scratch}/wb")
+    direct = jobs.run_lead_owners(spark, sf0001, f"{scratch}/direct")
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == sorted(
+        map(tuple, spark.read.parquet(direct).collect()), key=str
+    )
