@@ -200,7 +200,8 @@ def start_reply_ingest(
 ) -> StreamingQuery:
     """Land reply pages and release each run's records once its chain is complete.
 
-    Pages are staged per micro-batch under ``<output>/_pages/batch=<id>``.
+    Pages are staged per micro-batch under ``<output>/_pages/batch=<id>``,
+    partitioned by run.
     After each batch the runs it touched are checked against all staged
     pages; complete runs not released before have their records appended to
     ``<output>/released/batch=<id>/query_name=<query>``, one table per query
@@ -219,10 +220,11 @@ def start_reply_ingest(
         return df.where(F.col("batch") < batch_id)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id}")
-        staged = spark.read.parquet(staged_root).where(F.col("batch") <= batch_id).drop("batch").dropDuplicates()
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{staged_root}/batch={batch_id}")
         touched = batch.select("run_id").distinct()
-        pages = staged.join(touched, "run_id", "left_semi")
+        # Staged pages are partitioned by run, so only the touched runs' folders need reading.
+        staged = spark.read.parquet(staged_root).where(F.col("batch") <= batch_id).drop("batch")
+        pages = staged.join(touched, "run_id", "left_semi").dropDuplicates()
         complete = rp.run_completeness(pages).where("complete").select("run_id")
         released_before = _released_before(batch_id)
         if released_before is not None:
