@@ -85,3 +85,43 @@ def test_sorted_history_positions(spark, sf001, duck):
               WHERE Field IN ('Owner', 'ownerAssignment') AND DataType = 'EntityId')
     """
     assert_same(spark_rows(got), duck_rows(duck, sql, got.columns))
+
+
+def _replay_timeline(history_rows, roster_rows):
+    """Plain-Python replay of each lead's owner changes, one state per change."""
+    teams_of = {}
+    for r in roster_rows:
+        if r["Team"] is not None:
+            teams_of.setdefault(r["Id"], set()).add(r["Team"])
+    rows = {}
+    for r in history_rows:
+        if r["Field"] in ("Owner", "ownerAssignment") and r["DataType"] == "EntityId" and r["LeadId"] is not None:
+            rows[r["Id"]] = r
+    by_lead = {}
+    for r in rows.values():
+        by_lead.setdefault(r["LeadId"], []).append(r)
+    out = {}
+    team_order = [t[0] for t in ownership.REPORT_TEAMS]
+    for lead, changes in by_lead.items():
+        changes.sort(key=lambda r: (r["CreatedDate"] is None, r["CreatedDate"] or dt.datetime.min, r["Id"]))
+        slots = dict.fromkeys(team_order)
+        for step, r in enumerate(changes, start=1):
+            for value in (r["NewValue"], r["OldValue"]):
+                for team in teams_of.get(value, ()):
+                    if team in slots:
+                        slots[team] = value
+            out[r["Id"]] = (lead, step, *[slots[t] for t in team_order])
+    return out
+
+
+def test_timeline_equals_plain_replay(spark, sf001):
+    import pyarrow.parquet as pq
+
+    history = pq.read_table(f"{sf001}/lead_history.parquet").to_pylist()
+    roster = pq.read_table(f"{sf001}/sales_member.parquet").to_pylist()
+    want = _replay_timeline(history, roster)
+    got = {
+        r.Id: (r.LeadId, r.step, r.SDROwner__c, r.SalesOwner__c, r.Admin)
+        for r in jobs.lead_ownership_timeline(spark, sf001).collect()
+    }
+    assert got == want
