@@ -67,24 +67,37 @@ def close_point_sides(won: DataFrame, forecasts: DataFrame | None, days: DataFra
     current by a streaming aggregation.
     """
     days = forecast_day_totals(forecasts) if days is None else days
-    points = close_points(won)
-    currencies = days.select("AccountId", "CurrencyIsoCode").distinct()
-    point_rows = points.join(currencies, "AccountId").select(
+    points = close_points(won).select(
         "AccountId",
-        "CurrencyIsoCode",
+        F.lit(None).cast("string").alias("CurrencyIsoCode"),
         F.col("CloseDate").alias("day"),
         F.lit(0).alias("kind"),
         F.lit(0).cast("long").alias("n"),
         F.lit(None).cast(TOTAL_TYPE).alias("amount"),
     )
-    # Partitioning by account alone serves both the per-currency window below
-    # and the per-close-point aggregate after it, so they share one shuffle;
-    # an account holds a bounded number of these rows (days x currencies + 366).
+    # Partitioning by account alone serves every window below and the
+    # per-close-point aggregate after them, so they share one shuffle; an
+    # account holds a bounded number of these rows (days x currencies + 366).
     events = (
         days.select("AccountId", "CurrencyIsoCode", "day", F.lit(1).alias("kind"), "n", "amount")
-        .unionByName(point_rows)
+        .unionByName(points)
         .repartition("AccountId")
     )
+    # Each close point is needed once per currency its account has forecasts in
+    # (null currency included): the account's currency set comes from a window
+    # over the same partition, at most one entry per currency.
+    account = Window.partitionBy("AccountId")
+    currencies = F.collect_set(F.when(F.col("kind") == 1, F.struct("CurrencyIsoCode"))).over(account)
+    own = F.array(F.struct("CurrencyIsoCode"))
+    events = (
+        events.withColumn("_curs", currencies)
+        .select(
+            "AccountId", "day", "kind", "n", "amount",
+            F.explode(F.when(F.col("kind") == 0, F.col("_curs")).otherwise(own)).alias("_c"),
+        )
+        .withColumn("CurrencyIsoCode", F.col("_c.CurrencyIsoCode"))
+        .drop("_c")
+    )
     # A close point sorts before forecasts of its own day: those are attributable.
     ordered = Window.partitionBy("AccountId", "CurrencyIsoCode").orderBy("day", "kind")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
