@@ -37,8 +37,8 @@ def test_workbook_round_trip(rows):
 def _schema(draw_depth, draw):
     fields, used = [], set()
     for _ in range(draw(st.integers(1, 3))):
-        name = draw(names.filter(lambda n: n not in used and n != "attributes"))
-        used.add(name)
+        name = draw(names.filter(lambda n: n.lower() not in used and n.lower() != "attributes"))
+        used.add(name.lower())
         if draw_depth > 0 and draw(st.booleans()):
             fields.append(StructField(name, _schema(draw_depth - 1, draw)))
         else:
@@ -64,6 +64,14 @@ def test_flatten_names_every_leaf_once(spark, schema):
     assert "attributes" not in strip_metadata(df).columns
 
 
+def test_flatten_rejects_clashing_names(spark):
+    import pytest
+
+    schema = StructType([StructField("a_b", StringType()), StructField("a", StructType([StructField("b", StringType())]))])
+    with pytest.raises(ValueError):
+        flatten(spark.createDataFrame([], schema))
+
+
 def test_wire_times_are_strict(spark):
     rows = [("2026-03-01T09:30:00.000+0000",), ("2026-03-01T09:30:00.123+0000",), ("2026-03-01T09:30:00Z",),
             ("2026-03-01T09:30:00.000+0100",), (None,)]
