@@ -83,7 +83,7 @@ def forecast_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10
     return agg.select(
         "CurrencyIsoCode",
         "n",
-        *[F.col("_p")[i].cast("decimal(18,2)").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+        *[F.get(F.col("_p"), i).cast("decimal(18,2)").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
 
 

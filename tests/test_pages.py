@@ -176,3 +176,25 @@ def test_completeness_shapes(spark):
     runs = index.select("run_id").distinct()
     got = {r.run_id: r.complete for r in completeness_from_index(index, runs).collect()}
     assert got == {"clean": True, "stopped": False, "stray": True, "headless": False, "loop": False, "fork": True}
+
+
+def test_odd_reply_bodies(spark):
+    from crmlens.sources import pages as rp
+
+    # made-up replies: an empty error list, a list of non-objects, text that is not JSON,
+    # an object without records, and a proper error list
+    rows = [
+        ("r1", "q", "/query/?q=x", 401, dt.datetime(2026, 1, 1), "[]"),
+        ("r1", "q", "/query/?q=x", 500, dt.datetime(2026, 1, 2), "[1, 2]"),
+        ("r1", "q", "/query/?q=x", 200, dt.datetime(2026, 1, 3), "not json"),
+        ("r1", "q", "/query/?q=x", 200, dt.datetime(2026, 1, 4), '{"done": true}'),
+        ("r1", "q", "/query/?q=x", 401, dt.datetime(2026, 1, 5), '[{"message": "m", "errorCode": "E1"}]'),
+    ]
+    df = spark.createDataFrame(
+        rows, "run_id string, query_name string, url string, status int, fetched_at timestamp_ntz, body string"
+    )
+    codes = [r.error_code for r in rp.error_replies(df).orderBy("fetched_at").collect()]
+    assert codes == [None, None, None, None, "E1"]
+    status = rp.run_status(df).collect()[0]
+    assert (status.complete, status.good_pages, status.failed_replies) == (False, 0, 5)
+    assert rp.inferred_schema(df).count() == 0
