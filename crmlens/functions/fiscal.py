@@ -45,3 +45,15 @@ def in_fiscal_year(
 ) -> Column:
     start, end = fiscal_year_bounds(as_of, start_month)
     return (col >= F.lit(start)) & (col < F.lit(end))
+
+
+def month_ends(
+    as_of: dt.date | str = DEFAULT_AS_OF, start_month: int = DEFAULT_FISCAL_START_MONTH
+) -> list[dt.date]:
+    """The last day of each month of the fiscal year holding ``as_of``."""
+    start, _ = fiscal_year_bounds(as_of, start_month)
+    out, year, month = [], start.year, start.month
+    for _ in range(12):
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+        out.append(dt.date(year, month, 1) - dt.timedelta(days=1))
+    return out

@@ -308,3 +308,36 @@ def first_attributable(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     return found.where((F.col("kind") == 0) & F.col("hit").isNotNull()).select(
         *POINT_KEY, F.col("hit.first_at").alias("first_forecast_at"), F.col("hit.n_first").alias("n_same_time")
     )
+
+
+def forecasts_before(points: DataFrame, forecasts: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
+    """Per ``(AccountId, CloseDate)`` point: forecast rows created before its midnight, all currencies."""
+    sides = close_point_sides(points, forecasts, days)
+    return sides.groupBy(*POINT_KEY).agg(F.sum("n_before").alias("n_before"))
+
+
+def labels_at_cutoffs(won: DataFrame, forecasts: DataFrame, cutoffs: list) -> DataFrame:
+    """Each won deal's label as it stood at each cutoff, for deals closed before it.
+
+    ``cutoffs`` are dates; at a cutoff only forecasts created before its
+    midnight are known. Returns ``(cutoff, Id, n_attributable,
+    n_not_attributable, Forecast_Type)``. Cutoff points are generated per
+    account with an explode of the (short) cutoff list, and both kinds of
+    points go through the same bounded prefix sums as the report.
+    """
+    dates = F.array(*[F.lit(c) for c in cutoffs])
+    accounts = won.where(F.col("AccountId").isNotNull()).select("AccountId").distinct()
+    cut_points = accounts.select("AccountId", F.explode(dates).alias("CloseDate"))
+    at_close = forecasts_before(won, forecasts).withColumnRenamed("n_before", "_n_close")
+    at_cut = forecasts_before(cut_points, forecasts).select(
+        "AccountId", F.col("CloseDate").alias("cutoff"), F.col("n_before").alias("_n_cut")
+    )
+    deals = won.select("Id", "AccountId", "CloseDate", F.explode(dates).alias("cutoff")).where(
+        F.col("CloseDate") < F.col("cutoff")
+    )
+    joined = deals.join(at_close, POINT_KEY, "left").join(at_cut, ["AccountId", "cutoff"], "left")
+    n_close = F.coalesce(F.col("_n_close"), F.lit(0)).cast("long")
+    n_cut = F.coalesce(F.col("_n_cut"), F.lit(0)).cast("long")
+    return joined.select(
+        "cutoff", "Id", (n_cut - n_close).alias("n_attributable"), n_close.alias("n_not_attributable")
+    ).withColumn("Forecast_Type", label_column())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens import tables
-from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH
+from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH, month_ends
 from crmlens.operators import attribution, extracts
 
 # Report labels of the deal columns, in report order: (report column, extract column).
@@ -203,3 +203,23 @@ def account_forecast_coverage(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("n_forecasts"),
         F.coalesce(F.sum(F.when(F.col("_day") >= F.col("_first_close"), F.col("_n"))), F.lit(0)).alias("n_after_close"),
     ).select("AccountId", "n_won_deals", "n_forecasts", "n_after_close")
+
+
+def forecast_labels_by_month_end(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    fiscal_start_month: int = DEFAULT_FISCAL_START_MONTH,
+) -> DataFrame:
+    """Won deals per forecast label at each month end of the fiscal year.
+
+    At each month end, the deals closed by then are labelled using only the
+    forecasts created by then, showing how labels move as forecasts arrive.
+    """
+    won, fc = _inputs(spark, root, as_of, fiscal_start_month)
+    ends = month_ends(as_of, fiscal_start_month)
+    cutoffs = [end + dt.timedelta(days=1) for end in ends]
+    labels = attribution.labels_at_cutoffs(won, fc, cutoffs)
+    return labels.groupBy(F.date_sub("cutoff", 1).alias("month_end"), "Forecast_Type").agg(
+        F.count(F.lit(1)).alias("n_deals")
+    )
