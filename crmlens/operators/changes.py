@@ -119,11 +119,6 @@ def stage_transitions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def ranked_versions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
-    """Versions with their rank fields kept as columns (``_src``, ``ReplayId``, ``IsDeleted``)."""
-    return versions(snapshot, feed)
-
-
 def winners_with_tombstones(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Newest version per deal, deleted winners kept as tombstones.
 
