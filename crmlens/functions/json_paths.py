@@ -70,4 +70,7 @@ def _paths_udf(texts: pd.Series) -> pd.Series:
 
 def json_paths(record: Column) -> Column:
     """Array of ``struct(path, kind)`` for a column of JSON record texts."""
+    from crmlens.session import ship_code
+
+    ship_code()
     return _paths_udf(record)

@@ -48,3 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Let executors run the package's task code without having it installed.
+
+    The few steps that run Python inside tasks (workbook codec, JSON path
+    walker, paged source) are pickled with their module's code by value, so
+    the workers need not import ``crmlens``. Installing the package on the
+    executors, or ``addPyFile`` of a zip, works as well.
+    """
+    import crmlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(crmlens)

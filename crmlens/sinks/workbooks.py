@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.functions import xlsx
+from crmlens.session import ship_code
 
 WORKBOOK_SCHEMA = "group string, file_name string, n_rows bigint, content binary"
 
@@ -29,6 +30,7 @@ def _safe(name: str | None) -> str:
 
 def encode_workbooks(df: DataFrame, group_col: str, sheet: str, prefix: str = "report") -> DataFrame:
     """One workbook per value of ``group_col`` with ``df``'s other columns as sheet ``sheet``."""
+    ship_code()
     columns = [c for c in df.columns if c != group_col]
 
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -53,6 +55,7 @@ def write_files(workbooks: DataFrame, folder: str) -> None:
     renamed into place, so a task lost mid-write leaves no partial workbook
     and its retry simply writes the file again.
     """
+    ship_code()
     target = folder[len("file:"):] if folder.startswith("file:") else folder
 
     def write(rows) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from crmlens.functions import xlsx
+from crmlens.session import ship_code
 
 ROSTER_SHEET = "Sales Members"
 ROSTER_SCHEMA = "_ bigint, Id string, Name string, Team string"
@@ -28,6 +29,7 @@ def read_sheet(spark: SparkSession, path: str, sheet: str = ROSTER_SHEET, schema
     name. Adds ``workbook`` (the file) and ``position`` (0-based data row).
     Workbooks without the sheet contribute nothing.
     """
+    ship_code()
     target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = [f.name for f in target.fields]
     raw_schema = StructType(
