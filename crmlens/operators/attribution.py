@@ -24,6 +24,7 @@ from pyspark.sql.types import DecimalType
 
 from crmlens.operators.skew import DEFAULT_BUCKET_ROWS, salted_join
 
+# The three labels of a won deal, as the report prints them.
 LABEL_NO_FORECAST = "No Forecast Created"
 LABEL_NEW_FORECAST = "New Forecast Created After Won Oppo"
 LABEL_RECURRING = "Could be from Recurring Forecast"
