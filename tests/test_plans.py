@@ -22,6 +22,9 @@ JOBS = [
     changes.upsert_opportunity_changes,
     changes.late_change_events,
     metrics.top_accounts_by_forecast,
+    attribution.forecast_labels_by_month_end,
+    extracts.forecasts_with_account_owner,
+    ownership.truncated_owner_ids,
 ]
 
 
