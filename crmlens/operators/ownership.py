@@ -194,3 +194,27 @@ def ownership_timeline(
             for i, (_, col, _) in enumerate(teams)
         ],
     )
+
+
+def owner_report_changes(
+    previous: DataFrame, current: DataFrame, teams: Sequence[tuple[str, str, str]] = REPORT_TEAMS
+) -> DataFrame:
+    """Leads whose owner in some team differs between two runs of the lead owner report.
+
+    One row per lead and changed team: ``LeadId``, ``team`` (the owner
+    column), ``before`` and ``after`` (null when the lead or the owner is
+    absent from that run). Leads new to or gone from the report count as changes
+    for each team they have an owner in.
+    """
+    cols = [t[1] for t in teams]
+    old = previous.select("LeadId", *[F.col(c).alias(f"_old_{c}") for c in cols])
+    new = current.select("LeadId", *[F.col(c).alias(f"_new_{c}") for c in cols])
+    both = old.join(new, "LeadId", "full")
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("team"), F.col(f"_old_{c}").alias("before"), F.col(f"_new_{c}").alias("after")) for c in cols]
+    )
+    return (
+        both.select("LeadId", F.inline(pairs))
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+        .select("LeadId", "team", "before", "after")
+    )

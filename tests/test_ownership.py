@@ -125,3 +125,15 @@ def test_timeline_equals_plain_replay(spark, sf001):
         for r in jobs.lead_ownership_timeline(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_owner_report_changes(spark):
+    cols = "LeadId string, SDROwner__c string, SalesOwner__c string, Admin string"
+    before = spark.createDataFrame([("L1", "U1", "U3", None), ("L2", "U1", None, None), ("L3", None, None, "U4")], cols)
+    after = spark.createDataFrame([("L1", "U2", "U3", None), ("L2", "U1", None, None), ("L4", "U5", None, None)], cols)
+    got = {tuple(r) for r in ownership.owner_report_changes(before, after).collect()}
+    assert got == {
+        ("L1", "SDROwner__c", "U1", "U2"),
+        ("L3", "Admin", "U4", None),
+        ("L4", "SDROwner__c", None, "U5"),
+    }
