@@ -79,10 +79,9 @@ def _pack(pieces: list[tuple], capacity: int, first_sequence: int) -> pa.RecordB
     sequence, offset = best_fit_decreasing(sizes, capacity)
     filled = np.bincount(sequence, sizes).astype(np.int64)
     gaps = capacity - filled
-    loose = gaps > capacity * SLACK
-    if filled.size == sequences_needed(np.bincount(sizes, minlength=capacity + 1)):
-        # No better packing of these pieces exists; only the emptiest sequence may gain from other pieces.
-        loose &= gaps == gaps.max()
+    # With as few sequences as these pieces need and less than one gap's worth of room, nothing can be gained.
+    certain = filled.size == sequences_needed(np.bincount(sizes, minlength=capacity + 1))
+    loose = (gaps > capacity * SLACK) & ~(certain & (gaps.sum() <= capacity * SLACK))
     ids, piece, start, length, data = zip(*pieces, strict=True)
     columns = [
         pa.array(ids, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
@@ -155,12 +154,17 @@ def pack_documents(
     texts.mapInArrow(first_round, _SCHEMA).write.parquet(f"{folder}/0")
     placed = spark.read.schema(_SCHEMA).parquet(f"{folder}/0")
     closed, tasks = placed.where(~F.col("open")), None
+    # At most one row per length up to the capacity.
+    lengths = placed.groupBy("length").count().collect()
+    needed = sequences_needed(np.bincount([r[0] for r in lengths], [r[1] for r in lengths], capacity + 1).astype(np.int64))
     for round_number in range(1, MAX_ROUNDS):
         loose = placed.where("open")
-        tokens, sequences = loose.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
-        fewer = max(1, -(-(tokens or 0) // POOL_TOKENS))
-        if not tokens or sequences * capacity - tokens < capacity or tasks == 1:
+        tokens = loose.agg(F.sum("length")).first()[0]
+        # Every sequence has one piece at offset 0.
+        used = closed.unionByName(loose).where("offset = 0").count()
+        if not tokens or used <= needed or tasks == 1:
             break
+        fewer = -(-tokens // POOL_TOKENS)
         tasks = fewer if tasks is None else min(fewer, -(-tasks // 2))
         columns = loose.select("doc_id", "piece", "start", "length", "ids")
         again = columns.repartition(tasks, "doc_id", "piece", "start", F.crc32("ids"))
