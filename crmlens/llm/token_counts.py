@@ -10,6 +10,7 @@ With the counts stored, questions such as "how much of this document fits into
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -19,20 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.llm.words import WordRecords, space_units
+from crmlens.llm.words import WordRecords, byte_characters, space_units
 
 # How byte-level byte-pair tokenizers cut text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
-def _byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
-
-
 class PrefixCounter:
     """Prefix token counts under the byte-level byte-pair tokenizer stored at ``path``."""
 
@@ -44,15 +38,14 @@ class PrefixCounter:
         self._rank = {pair: k for k, pair in enumerate(merges)}
         self._parts = {a + b: (a, b, k) for k, (a, b) in enumerate(merges)}
         self._longest = max(map(len, self._vocab))
-        self._bytes = _byte_characters()
+        self._bytes = byte_characters()
         special = [regex.escape(t["content"]) for t in spec.get("added_tokens", ())]
         self._special = regex.compile("|".join(special)) if special else None
         self._words = regex.compile(WORD_PATTERN)
         self._edges: tuple[dict, dict] = ({}, {})
         self._fits: dict[tuple[str, str], bool] = {}
-        self._pieces: dict[str, list[int]] = {}
         self._first = WordRecords(self._unit)
-        self._led = WordRecords(lambda word: self._unit(" " + word))
+        self._led = WordRecords(self._unit_led)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """What stood at one edge of ``token`` while it was merged, and the merge that took it up."""
@@ -74,42 +67,36 @@ class PrefixCounter:
         They can't if a merge across their border would have come before one of
         the merges that built them. Equal merges run from left to right.
         """
-        fits = self._fits.get((left, right))
-        if fits is None:
-            fits = not any(
-                (rank := self._rank.get((a, b))) is not None and rank < a_taken and rank <= b_taken
-                for a, a_taken in self._edge(left, 1)
-                for b, b_taken in self._edge(right, 0)
-            )
-            if len(self._fits) > 1_000_000:
-                self._fits.clear()
-            self._fits[left, right] = fits
+        fits = not any(
+            (rank := self._rank.get((a, b))) is not None and rank < a_taken and rank <= b_taken
+            for a, a_taken in self._edge(left, 1)
+            for b, b_taken in self._edge(right, 0)
+        )
+        if len(self._fits) > 500_000:
+            self._fits.clear()
+        self._fits[left, right] = fits
         return fits
 
     def _word_counts(self, word: str) -> list[int]:
         """Token count after each character of one word, by the dynamic programme."""
-        known = self._pieces.get(word)
-        if known is not None:
-            return known
         data = word.encode("utf-8", "surrogatepass")
         text = "".join(map(self._bytes.__getitem__, data))
-        last, count = [""] * (len(text) + 1), [0] * (len(text) + 1)
+        last, count, vocab, fits = [""], [0], self._vocab, self._fits
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self._longest), end):
+            for start in range(end - self._longest if end > self._longest else 0, end):
                 token = text[start:end]
-                if token in self._vocab and (not start or self._adjacent(last[start], token)):
-                    last[end], count[end] = token, count[start] + 1
+                if token in vocab:
+                    if start:
+                        pair = last[start], token
+                        known = fits.get(pair)
+                        if not (self._adjacent(*pair) if known is None else known):
+                            continue
+                    last.append(token)
+                    count.append(count[start] + 1)
                     break
         if len(data) == len(word):
-            counts = count[1:]
-        else:
-            ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in word])
-            counts = [count[e] for e in ends]
-        if len(word) <= 64:
-            if len(self._pieces) > 500_000:
-                self._pieces.clear()
-            self._pieces[word] = counts
-        return counts
+            return count[1:]
+        return [count[e] for e in itertools.accumulate(len(c.encode("utf-8", "surrogatepass")) for c in word)]
 
     def _plain(self, text: str) -> list[int]:
         """Counts after each character of a text without special strings."""
@@ -129,6 +116,14 @@ class PrefixCounter:
             blank = word if word.isspace() else ""
         return out
 
+    def _unit_led(self, word: str) -> bytes:
+        if word.isalpha():
+            return np.array(self._word_counts(" " + word), "<u4").tobytes()
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            known = self._led[word[:-1]]
+            return known + (int.from_bytes(known[-4:], "little") + 1).to_bytes(4, "little")
+        return self._unit(" " + word)
+
     def _unit(self, text: str) -> bytes:
         out: list[int] = []
         before = at = 0

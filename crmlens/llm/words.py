@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words kept per cache; past it the cache starts afresh, which bounds a worker's memory.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 1_200_000
 # Longer words are rare and large, so they are worked out each time.
 CACHE_WORD_CHARS = 64
 
@@ -23,6 +23,13 @@ _SPACE_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
+
+
 class WordRecords(dict):
     """``word -> bytes``, filled on demand by ``make``."""
 
@@ -63,18 +70,29 @@ class CachedEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._folds_case = self._encode("Ab") == self._encode("ab")
+        self._bytes = byte_characters()
+        # Plain words can go straight to the byte-pair model, if that gives what the library gives.
+        self._lead = next((x for x in (self._bytes[32], "") if all(map(self._agrees, ("tion", "été", "Straße"), (x,) * 3))), None)
         self._first = WordRecords(self._encode)
         self._led = WordRecords(self._encode_led)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _merge(self, word: str, lead: str) -> bytes:
+        data = (word.lower() if self._folds_case else word).encode()
+        tokens = self._tokenizer.model.tokenize(lead + "".join(map(self._bytes.__getitem__, data)))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
+
+    def _agrees(self, word: str, lead: str) -> bool:
+        return self._merge(word, lead) == self._encode(" " + word)
+
     def _encode_led(self, word: str) -> bytes:
         # "word." is the word's ids and the mark's: letters and marks never share a token.
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             return self._led[word[:-1]] + self._first[word[-1]]
-        if self._folds_case and word.isascii() and word.isalpha() and not word.islower():
-            return self._led[word.lower()]
+        if self._lead is not None and word.isalpha() and max(word) < "\u0100":
+            return self._merge(word, self._lead)
         return self._encode(" " + word)
 
     def encode(self, text: str | None) -> bytes:
