@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlens.llm import packing, token_counts, token_shards
+from crmlens.llm import language, packing, token_counts, token_shards, toxicity
+from crmlens.llm.samples import fold
 from crmlens.session import fresh_dir
 from crmlens.tables import read_table
 
@@ -42,3 +43,20 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
     docs = read_table(spark, sf_dir, "documents")
     placed = packing.pack_documents(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"))
     return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of two thirds of the ids; the rest are held out."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    taught = docs.select("doc_id", "text").join(labels.where(fold("doc_id", 3) != 1).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(taught))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of all documents, learned from four fifths of the ids; the rest are held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = language.learn_languages(docs.where(fold("doc_id", 5) != 0))
+    found = language.predict_languages(docs, model)
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
