@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlens.llm import language, packing, token_counts, token_shards, toxicity
+from crmlens.llm import (
+    contamination,
+    language,
+    licences,
+    neighbours,
+    packing,
+    pseudonyms,
+    similar_documents,
+    token_counts,
+    token_shards,
+    toxicity,
+)
 from crmlens.llm.samples import fold
 from crmlens.session import fresh_dir
 from crmlens.tables import read_table
@@ -60,3 +71,30 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(fold("doc_id", 5) != 0))
     found = language.predict_languages(docs, model)
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str, relaxation: float = 1.0) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10, relaxation)
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> DataFrame:
+    """All documents with private values replaced by pseudonyms, and what was replaced; the key is new unless given."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key or pseudonyms.new_key(), found_col="found")
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, word for word or with other values."""
+    return contamination.contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def licence_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every licence statement in the documents."""
+    return licences.scan_licences(read_table(spark, sf_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with the component that 85 % equal runs of four words put them in."""
+    return similar_documents.similar_documents(read_table(spark, sf_dir, "documents"), similar_documents.Similarity(4, 85))
