@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -80,15 +80,14 @@ def chain_odds(emission: np.ndarray, links: np.ndarray) -> np.ndarray:
     return _marginals(padded.reshape(-1, CHAIN), links)[0].ravel()[: emission.size]
 
 
-def _offences(documents: list[set[int]], toxic: np.ndarray) -> np.ndarray:
-    """Features that mark toxic documents beyond chance, allowing for how many features are tried."""
-    seen = [Counter(), Counter()]
-    for features, label in zip(documents, toxic, strict=True):
-        seen[int(label)].update(features)
-    share = max(toxic.mean(), 1e-9)
-    needed = np.log(max(2, len(seen[1]))) + 4
-    marked = [f for f, n in seen[1].items() if n * np.log(1 / share) - 4 * seen[0][f] > needed and n > 20 * seen[0][f]]
-    return np.array(marked, np.int64)
+def _offences(seen: np.ndarray, share: float) -> np.ndarray:
+    """Which features mark toxic documents beyond chance, allowing for how many features are tried.
+
+    ``seen[label]`` counts the documents of a label that have a feature; ``share`` of all are toxic.
+    """
+    clean, toxic = seen
+    needed = np.log(max(2, np.count_nonzero(toxic))) + 4
+    return (toxic * np.log(1 / share) - 4 * clean > needed) & (toxic > 20 * clean)
 
 
 def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
@@ -98,23 +97,29 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> Tox
         model.slope, model.shift = 0.0, 0.0 if not label.size else 4.0 * (2 * label[0] - 1)
         return model
     known: dict[str, int] = {}
-    table: list[list[int]] = []
+    table = array("i")
     documents = []
     for text in texts:
         words = text.split()
         for word in words:
             if word not in known:
-                known[word] = len(table)
-                table.append(word_features(word))
-        documents.append(np.array([known[w] for w in words], np.int64))
-    features = np.array([*table, [0] * FEATURES], np.int64)  # the last row fills up chains
-    marked = np.zeros(BUCKETS, bool)
-    marked[_offences([set(np.unique(features[d][:, 1:]).tolist()) - {0} for d in documents], label)] = True
+                known[word] = len(known)
+                table.extend(word_features(word))
+        documents.append(np.array([known[w] for w in words], np.int32))
+    blank = len(known)  # fills up chains
+    known.clear()
+    table.extend([0] * FEATURES)
+    features = np.frombuffer(table, np.int32).reshape(-1, FEATURES)
+    seen = np.zeros((2, BUCKETS))
+    for words, is_toxic in zip(documents, label, strict=True):
+        seen[int(is_toxic), np.unique(features[words])] += 1
+    seen[:, 0] = 0
+    marked = _offences(seen, label.mean())
     offending = marked[features].any(1)
 
     chains, tags = [], []
     for words, is_toxic in zip(documents, label, strict=True):
-        whole = np.append(words, np.full(-words.size % CHAIN, len(table))).reshape(-1, CHAIN)
+        whole = np.append(words, np.full(-words.size % CHAIN, blank, np.int32)).reshape(-1, CHAIN)
         tag = offending[whole] * is_toxic
         taken = tag.any(1) | (rng.random(len(whole)) < 0.1)
         chains.append(whole[taken])
@@ -149,7 +154,7 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> Tox
     return model
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", rows: int = 9000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", rows: int = 6000) -> ToxicityModel:
     """Fit a model on about ``rows`` of the labelled rows; null texts and labels teach nothing."""
     known = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull())
     sample = about(known, rows, F.col(text_col)).select(text_col, F.col(toxic_col).cast("int").alias("toxic")).toPandas()
