@@ -8,7 +8,7 @@ numbers bound how much two sets can still share, which lets a probe skip the
 blocks of a list where the bound is too low.
 
 Most answers follow from others. First each set is compared with one likely
-partner, the head of most of its lists. Sets linked that way are one component,
+partner: the head of most of its lists, which is the set that is in the most lists. Sets linked that way are one component,
 and what they are linked with need not be found again: only pairs from
 different components are compared after that, and no list is paired in full.
 """
@@ -61,13 +61,15 @@ def part_keys(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> tuple
         most = rule.difference(top, top)
         if not most:
             continue  # only equal sets are similar here
-        spare = 1 + most // 32  # parts that may be empty in both sets
+        spare = 2 + most // 16  # parts that may be empty in both sets
         parts = most + 1 + spare
         part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         content = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts)
         place = part[starts]
-        if parts - starts.size > spare:  # then an empty part may be all that two sets agree in
+        # A partner agrees in all parts but as many as the two can differ in.
+        agreed = parts - rule.difference(hashes.size, min(top, hashes.size * rule.of // rule.share))
+        if parts - starts.size >= agreed:  # then an empty part may be all that the two agree in
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), place)
             place, content = np.append(place, empty), np.append(content, np.zeros(empty.size, np.uint64))
             starts = np.append(starts, np.searchsorted(part, empty))
@@ -146,8 +148,8 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     parts = single.mapInArrow(index, "key long, doc long, n long, before long")
     ordered = Window.partitionBy("key").orderBy("n", "before", "doc")
     entries = parts.select("*", F.lag("doc").over(ordered).alias("previous"), F.lead("doc").over(ordered).alias("following"))
-    entries = entries.withColumn("head", F.first("doc").over(ordered)).where("previous is not null or following is not null")
-    lists = keep(entries.select("key", "doc", "n", "before", "head"), "lists")
+    entries = entries.where("previous is not null or following is not null")
+    lists = keep(entries.select("key", "doc", "n", "before"), "lists")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,11 +182,14 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
         whole = likely.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b").select("a", "b", "a_hashes", "b_hashes")
         return keep(whole.mapInArrow(similar, "a long, b long"), name)
 
-    heads = lists.where("doc <> head").groupBy("doc", "head").count().groupBy("doc")
+    # What others were copied from shares more parts than any copy does, so it is in the most lists.
+    lists_of = lists.groupBy("doc").agg(F.count(F.lit(1)).alias("lists"))
+    head = lists.join(lists_of, "doc").groupBy("key").agg(F.max(F.struct("lists", "doc"))["doc"].alias("head"))
+    heads = lists.join(head, "key").where("doc <> head").groupBy("doc", "head").count().groupBy("doc")
     first = compared(heads.agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b")).withColumnRenamed("doc", "a"), "first")
     found = components(first)
 
-    placed = lists.drop("head").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+    placed = lists.join(found.withColumnRenamed("node", "doc"), "doc", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     counts = placed.groupBy("key", "component").count().groupBy("key")
     mixed = counts.agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("several")).where("several > 1")
