@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.session import fresh_dir
+
 WINDOW = 8
 # More windows than this are joined by a shuffle instead of a broadcast.
 BROADCAST_WINDOWS = 1_000_000
@@ -74,7 +76,11 @@ def contaminated(
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     met = _windows(texts.select("doc", _words(F.col("text")).alias("words")), "doc").join(asked, "window")
+    # Written once, as both joins below need the places; they are few beside the texts.
+    path = fresh_dir(docs.sparkSession, "benchmark-places")
     places = met.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    places.write.parquet(path)
+    places = docs.sparkSession.read.schema(places.schema).parquet(path)
 
     # Lay each item over the document where they met, and compare word by word.
     hit = texts.join(places.select("doc").distinct(), "doc", "left_semi").select("doc", _words(F.col("text")).alias("words"))

@@ -86,6 +86,10 @@ def _sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _parities_apart(a: Column, b: Column) -> Column:
+    return sum(F.bit_count(F.get(a, k).bitwiseXOR(F.get(b, k))) for k in range(_SKETCH_WORDS))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of ``links`` (``a``, ``b``): the smallest node each one reaches."""
     shared_dir(links.sparkSession)
@@ -177,7 +181,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
             return sets.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
 
         narrow = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b")
-        apart = sum(F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("b_sketch")[k])) for k in range(_SKETCH_WORDS))
+        apart = _parities_apart(F.col("a_sketch"), F.col("b_sketch"))
         likely = narrow.where(apart <= rule.difference(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct()
         whole = likely.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b").select("a", "b", "a_hashes", "b_hashes")
         return keep(whole.mapInArrow(similar, "a long, b long"), name)
@@ -193,12 +197,13 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     counts = placed.groupBy("key", "component").count().groupBy("key")
     mixed = counts.agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("several")).where("several > 1")
-    open_lists = keep(placed.join(mixed.drop("several"), "key"), "open")
+    open_lists = keep(placed.join(mixed.drop("several"), "key").join(sets.select("doc", "sketch"), "doc"), "open")
     # In each list, everything outside its main component against everything of other components.
     left, right = open_lists.where("component <> main").alias("x"), open_lists.alias("y")
     apart = F.abs(F.col("x.before") - F.col("y.before")) + F.abs((F.col("x.n") - F.col("x.before")) - (F.col("y.n") - F.col("y.before")))
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    near &= apart <= rule.difference(F.col("x.n"), F.col("y.n"))
+    allowed = rule.difference(F.col("x.n"), F.col("y.n"))
+    near &= (apart <= allowed) & (_parities_apart(F.col("x.sketch"), F.col("y.sketch")) <= allowed)
     pairs = left.join(right, near).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     second = compared(pairs, "second")
 
