@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from crmlens.operators.skew import DEFAULT_BUCKET_ROWS, salted_join
 
 # The three labels of a won deal, as the report prints them.
 LABEL_NO_FORECAST = "No Forecast Created"
@@ -232,28 +231,24 @@ def attribution_by_currency(won: DataFrame, forecasts: DataFrame | None, days: D
     ).drop("_c", "attributable", "not_attributable", "per_currency")
 
 
-def _pairs(won: DataFrame, forecasts: DataFrame, attributable: bool, bucket_rows: int) -> DataFrame:
+def _pairs(won: DataFrame, forecasts: DataFrame, attributable: bool) -> DataFrame:
     deals = won.where(F.col("AccountId").isNotNull()).select(
         F.col("Id").alias("OpportunityId"), "AccountId", F.col("CloseDate").cast("timestamp_ntz").alias("_close_ts")
     )
     fc = forecasts.where(F.col("Account__c").isNotNull() & F.col("CreatedDate").isNotNull())
     side = F.col("CreatedDate") >= F.col("_close_ts") if attributable else F.col("CreatedDate") < F.col("_close_ts")
-    return salted_join(fc, "Account__c", F.col("Id"), deals, "AccountId", side, bucket_rows=bucket_rows).drop(
-        "AccountId", "_close_ts"
-    )
-
+    # A plain equi-join: adaptive execution splits the partitions of accounts with very many forecasts.
+    return fc.join(deals, (F.col("Account__c") == F.col("AccountId")) & side).drop("AccountId", "_close_ts")
 
-def attributable_pairs(won: DataFrame, forecasts: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Every (won deal, forecast) pair with the forecast created at or after the close midnight.
 
-    Accounts with more than ``bucket_rows`` forecasts are split across salt buckets.
-    """
-    return _pairs(won, forecasts, True, bucket_rows)
+def attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every (won deal, forecast) pair with the forecast created at or after the close midnight."""
+    return _pairs(won, forecasts, True)
 
 
-def not_attributable_pairs(won: DataFrame, forecasts: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def not_attributable_pairs(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Every (won deal, forecast) pair on one account with the forecast created before the close."""
-    return _pairs(won, forecasts, False, bucket_rows)
+    return _pairs(won, forecasts, False)
 
 
 def side_currency_counts(won: DataFrame, forecasts: DataFrame | None) -> DataFrame:
@@ -287,7 +282,7 @@ def first_attributable(won: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     Forecasts are reduced to one row per account and creation day (first time
     of the day and how many forecasts share it); the first day on or after each
-    close is then found by a suffix ``first`` over the account's days.
+    close is then found by running through the account's days from the last one back.
     """
     fc = forecasts.where(F.col("Account__c").isNotNull() & F.col("CreatedDate").isNotNull())
     per_time = fc.groupBy(F.col("Account__c").alias("AccountId"), "CreatedDate").agg(F.count(F.lit(1)).alias("n"))
@@ -300,11 +295,11 @@ def first_attributable(won: DataFrame, forecasts: DataFrame) -> DataFrame:
     ).unionByName(points.withColumn("hit", F.lit(None).cast("struct<first_at:timestamp_ntz,n_first:bigint>")))
     ahead = (
         Window.partitionBy("AccountId")
-        .orderBy("day", "kind")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("day"), F.desc("kind"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     found = events.select(
-        "AccountId", F.col("day").alias("CloseDate"), "kind", F.first("hit", ignorenulls=True).over(ahead).alias("hit")
+        "AccountId", F.col("day").alias("CloseDate"), "kind", F.last("hit", ignorenulls=True).over(ahead).alias("hit")
     )
     return found.where((F.col("kind") == 0) & F.col("hit").isNotNull()).select(
         *POINT_KEY, F.col("hit.first_at").alias("first_forecast_at"), F.col("hit.n_first").alias("n_same_time")

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlens import tables
 from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH
 from crmlens.operators import extracts, filters
 from crmlens.operators.attribution import TOTAL_TYPE
-from crmlens.operators.topk import top_k_per_group
 
 
 def won_revenue_by_owner_currency(
@@ -61,9 +60,8 @@ def top_accounts_by_forecast(spark: SparkSession, root: str, k: int = 10) -> Dat
     """The k accounts with the largest forecast totals in each currency."""
     fc = _forecasts(spark, root).where(F.col("CurrencyIsoCode").isNotNull() & F.col("Amount__c").isNotNull())
     totals = fc.groupBy("CurrencyIsoCode", "Account__c").agg(F.sum("Amount__c").cast(TOTAL_TYPE).alias("total"))
-    ranked = top_k_per_group(
-        totals, ["CurrencyIsoCode"], [F.col("total").desc(), F.col("Account__c").asc()], k, F.col("Account__c")
-    )
+    order = Window.partitionBy("CurrencyIsoCode").orderBy(F.col("total").desc(), F.col("Account__c").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("CurrencyIsoCode", "rank", "Account__c", "total")
 
 

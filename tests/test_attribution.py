@@ -87,21 +87,10 @@ def test_pairs_are_disjoint_and_cover(spark):
     assert ("O1", "F01") in att and ("O2", "F03") in nat
 
 
-def test_salted_pairs_equal_plain_join(spark):
-    # a hot account with far more forecasts than one salt bucket holds
-    from pyspark.sql import functions as F
-
-    from crmlens.operators.skew import salted_join
-
-    deals = _deals(spark, [(f"O{i}", "HOT" if i % 2 else f"A{i}", "2024-03-01") for i in range(40)])
-    deals = deals.withColumnRenamed("Id", "OpportunityId")
-    fc = _forecasts(
-        spark,
-        [(f"F{i}", "HOT" if i % 3 else f"A{i % 40}", f"2024-0{1 + i % 6}-01 00:00:00", "USD", "1") for i in range(600)],
-    )
-    cond = F.col("CreatedDate") >= F.col("CloseDate").cast("timestamp_ntz")
-    salted = salted_join(fc, "Account__c", F.col("Id"), deals, "AccountId", cond, bucket_rows=25)
-    plain = deals.join(fc, (F.col("AccountId") == F.col("Account__c")) & cond)
-    got = sorted(tuple(r) for r in salted.select("OpportunityId", "Id").collect())
-    want = sorted(tuple(r) for r in plain.select("OpportunityId", "Id").collect())
+def test_pairs_of_an_account_with_very_many_forecasts(spark):
+    deals = [(f"O{i}", "HOT" if i % 2 else f"A{i}", "2024-03-01") for i in range(40)]
+    forecasts = [(f"F{i}", "HOT" if i % 3 else f"A{i % 40}", f"2024-0{1 + i % 6}-01 00:00:00", "USD", "1") for i in range(600)]
+    pairs = attribution.attributable_pairs(_deals(spark, deals), _forecasts(spark, forecasts))
+    got = sorted(tuple(r) for r in pairs.select("OpportunityId", "Id").collect())
+    want = sorted((d[0], f[0]) for d in deals for f in forecasts if d[1] == f[1] and f[2][:10] >= d[2])
     assert got == want and len(got) > 1000

@@ -81,3 +81,18 @@ def test_wire_times_are_strict(spark):
     assert [r.ok for r in df.select(wire.is_wire_timestamp(F.col("t")).alias("ok")).collect()] == [
         True, False, False, False, None,
     ]
+
+
+def test_wire_times_that_cannot_be(spark):
+    texts = ["2026-02-30T09:30:00.000+0000", "2026-03-01T09:30:00.000+0000\n", "2026-03-08T02:30:00.000+0000", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.ok for r in df.select(wire.is_wire_timestamp(F.col("t")).alias("ok")).collect()] == [False, False, True, None]
+    dates = spark.createDataFrame([("2026-02-30",), ("2026-02-28\n",), ("2026-02-28",)], "d string")
+    assert [r.d is None for r in dates.select(wire.parse_wire_date(F.col("d")).alias("d")).collect()] == [True, True, False]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # this hour doesn't exist there
+        back = df.select(wire.format_wire_timestamp(wire.parse_wire_timestamp(F.col("t"))).alias("t")).collect()
+        assert [r.t for r in back] == [None, None, texts[2], None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

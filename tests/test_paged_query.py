@@ -47,3 +47,10 @@ def test_slices_cover_every_value():
     assert slices[-1].endswith("(CreatedDate = null)")
     assert all(" AND (" in s for s in slices)
     assert paged_query.query_url("/q?q=", "SELECT Id FROM X").startswith("/q?q=SELECT+Id+FROM+X")
+
+
+def test_slices_keep_the_own_condition_together():
+    query = "SELECT Id, (SELECT Id FROM Notes WHERE Private = false)\nFROM Opportunity\nWHERE\n  StageName = 'where (' OR Amount > 5"
+    for piece in paged_query.slice_queries(query, "CreatedDate", [dt.datetime(2024, 1, 1)]):
+        assert "FROM Opportunity WHERE (StageName = 'where (' OR Amount > 5) AND (CreatedDate" in piece
+    assert paged_query.slice_queries("SELECT Id FROM X", "D", [])[1] == "SELECT Id FROM X WHERE (D = null)"

@@ -72,7 +72,7 @@ def test_hot_account_pairs_equal_brute_force(spark):
     fc = spark.createDataFrame(
         forecasts, "Id string, Account__c string, CreatedDate timestamp_ntz, CurrencyIsoCode string, Amount__c decimal(18,2)"
     )
-    pairs = attribution.attributable_pairs(won, fc, bucket_rows=100)
+    pairs = attribution.attributable_pairs(won, fc)
     got = {(r.OpportunityId, r.Id) for r in pairs.collect()}
     assert pairs.count() == len(got)
     want = {
