@@ -21,7 +21,7 @@ MAX_LANES = 4096
 _LANE_IDS = 96  # ids per lane at least, so that a lane's two closing words weigh little
 _TOTAL_BITS = 26
 _TOTAL = 1 << _TOTAL_BITS
-_FREQUENCY_TOTAL = 1 << 20
+_FREQUENCY_BITS = 20
 _SLOTS = 1 << 18  # of the table of id pairs
 _HEADER = struct.Struct("<4sIIIII")  # mark, ids, lanes, vocabulary, crc32 of the ids, words
 _MARK = b"TIX1"
@@ -43,16 +43,17 @@ class _Mixture:
         self._count()
 
     def _count(self) -> None:
-        room = _FREQUENCY_TOTAL - self._seen.size
+        room = (1 << _FREQUENCY_BITS) - self._seen.size
         frequency = 1 + self._seen * room // max(1, int(self._seen.sum()))
         self.cumulative = np.concatenate([[0], np.cumsum(frequency)])
-        self.frequency_total = int(self.cumulative[-1])
+        self.cumulative[-1] = 1 << _FREQUENCY_BITS  # what rounding left over goes to the last id
 
     def predict(self) -> None:
         """Sets each lane's two guesses and the width that each has in the coder's interval."""
         self._places = self._previous, (self._older * 0x9E3779B1 + self._previous * 0x85EBCA6B >> 7) & (_SLOTS - 1)
         self.single, self.pair = self._after[0][self._places[0]], self._after[1][self._places[1]]
-        self._case = self._trust[1][self._places[1]] * 4 + self._trust[0][self._places[0]]
+        self._trusted = self._trust[0][self._places[0]], self._trust[1][self._places[1]]
+        self._case = self._trusted[1] * 4 + self._trusted[0]
         shares = (self._right[:2] / self._right[2] * (_TOTAL * 31 // 32)).astype(np.int64)
         self.pair_width = np.where(self.pair >= 0, shares[0][self._case], 0)
         self.single_width = np.where((self.single >= 0) & (self.single != self.pair), shares[1][self._case], 0)
@@ -60,12 +61,13 @@ class _Mixture:
     def learn(self, ids: np.ndarray) -> None:
         by_pair, by_single = ids == self.pair, ids == self.single
         for k, right in ((0, by_single), (1, by_pair)):
-            self._trust[k][self._places[k]] = np.where(right, np.minimum(self._trust[k][self._places[k]] + 1, 3), 0)
+            self._trust[k][self._places[k]] = np.minimum(self._trusted[k] + 1, 3) * right
             self._after[k][self._places[k]] = ids
-        self._right[0] += np.bincount(self._case[by_pair], minlength=16)
-        self._right[1] += np.bincount(self._case[by_single & ~by_pair], minlength=16)
-        self._right[2] += np.bincount(self._case, minlength=16)
-        self._seen += np.bincount(ids, minlength=self._seen.size)
+        outcome = np.where(by_pair, 0, np.where(by_single, 16, 32))
+        counts = np.bincount(self._case + outcome, minlength=48).reshape(3, 16)
+        self._right[:2] += counts[:2]
+        self._right[2] += counts.sum(0)
+        np.add.at(self._seen, ids, 1)
         self._older, self._previous = self._previous, ids
         self._step += 1
         if self._step % 16 == 0 or self._step & (self._step - 1) == 0:
@@ -96,8 +98,8 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
         model.predict()
         guessed = model.pair_width + model.single_width
         rest = _TOTAL - guessed
-        start = guessed + model.cumulative[column] * rest // model.frequency_total
-        end = guessed + model.cumulative[column + 1] * rest // model.frequency_total
+        start = guessed + (model.cumulative[column] * rest >> _FREQUENCY_BITS)
+        end = guessed + (model.cumulative[column + 1] * rest >> _FREQUENCY_BITS)
         by_pair = (column == model.pair) & (model.pair_width > 0)
         by_single = (column == model.single) & (model.single_width > 0)
         start = np.where(by_pair, 0, np.where(by_single, model.pair_width, start))
@@ -152,15 +154,15 @@ def decode_ids(block: bytes) -> np.ndarray:
         rest = _TOTAL - guessed
         unit = width >> np.uint64(_TOTAL_BITS)
         place = np.minimum((code - low) // unit, np.uint64(_TOTAL - 1)).astype(np.int64)
-        frequency = ((np.maximum(place - guessed, 0) + 1) * model.frequency_total - 1) // rest
-        ids = np.minimum(np.searchsorted(model.cumulative, frequency, "right") - 1, vocabulary - 1)
-        start = guessed + model.cumulative[ids] * rest // model.frequency_total
-        end = guessed + model.cumulative[ids + 1] * rest // model.frequency_total
         by_pair = place < model.pair_width
-        by_single = ~by_pair & (place < guessed)
-        ids = np.where(by_pair, model.pair, np.where(by_single, model.single, ids))
-        start = np.where(by_pair, 0, np.where(by_single, model.pair_width, start))
-        end = np.where(by_pair, model.pair_width, np.where(by_single, guessed, end))
+        ids, start, end = np.where(by_pair, model.pair, model.single), np.where(by_pair, 0, model.pair_width), np.where(by_pair, model.pair_width, guessed)
+        other = np.flatnonzero(place >= guessed)
+        guess, left = guessed[other], rest[other]
+        frequency = (((place[other] - guess + 1) << _FREQUENCY_BITS) - 1) // left
+        found = np.minimum(np.searchsorted(model.cumulative, frequency, "right") - 1, vocabulary - 1)
+        ids[other] = found
+        start[other] = guess + (model.cumulative[found] * left >> _FREQUENCY_BITS)
+        end[other] = guess + (model.cumulative[found + 1] * left >> _FREQUENCY_BITS)
         low += start.astype(np.uint64) * unit
         width = (end - start).astype(np.uint64) * unit
         while (moving := np.flatnonzero(_shifting(low, width))).size:

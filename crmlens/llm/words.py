@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -69,28 +70,41 @@ class CachedEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._folds_case = self._encode("Ab") == self._encode("ab")
         self._bytes = byte_characters()
         # Plain words can go straight to the byte-pair model, if that gives what the library gives.
         self._lead = next((x for x in (self._bytes[32], "") if all(map(self._agrees, ("tion", "été", "Straße"), (x,) * 3))), None)
-        self._first = WordRecords(self._encode)
+        self._bare = all(self._merge(w, "") == self._encode(w) for w in ("tion", "été", "Straße"))
+        self._first = WordRecords(self._encode_first)
         self._led = WordRecords(self._encode_led)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _merge(self, word: str, lead: str) -> bytes:
-        data = (word.lower() if self._folds_case else word).encode()
-        tokens = self._tokenizer.model.tokenize(lead + "".join(map(self._bytes.__getitem__, data)))
-        return np.array([t.id for t in tokens], "<u4").tobytes()
+        word = word.lower() if self._folds_case else word
+        shown = word if word.isascii() else "".join(map(self._bytes.__getitem__, word.encode()))
+        return array("I", [t.id for t in self._model.tokenize(lead + shown)]).tobytes()
 
     def _agrees(self, word: str, lead: str) -> bool:
         return self._merge(word, lead) == self._encode(" " + word)
 
+    def _encode_first(self, word: str) -> bytes:
+        if self._bare and word.isalpha() and max(word) < "\u0100":
+            return self._merge(word, "")
+        if self._bare and word[-1:] in (".", ",") and word[:-1].lower().isalpha():
+            return self._first[word[:-1]] + self._first[word[-1]]
+        return self._encode(word)
+
     def _encode_led(self, word: str) -> bytes:
         # "word." is the word's ids and the mark's: letters and marks never share a token.
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             return self._led[word[:-1]] + self._first[word[-1]]
+        # Nor does a single line break before a letter share one with what is around it.
+        line, _, following = word.partition("\n")
+        if self._bare and following[:1].isalpha() and line.rstrip(".,").isalpha():
+            return self._led[line] + self._first["\n"] + self._first[following]
         if self._lead is not None and word.isalpha() and max(word) < "\u0100":
             return self._merge(word, self._lead)
         return self._encode(" " + word)
