@@ -11,6 +11,7 @@ import functools
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -91,22 +92,27 @@ class CachedEncoder:
         return self._merge(word, lead) == self._encode(" " + word)
 
     def _encode_first(self, word: str) -> bytes:
-        if self._bare and word.isalpha() and max(word) < "\u0100":
-            return self._merge(word, "")
-        if self._bare and word[-1:] in (".", ",") and word[:-1].lower().isalpha():
-            return self._first[word[:-1]] + self._first[word[-1]]
+        if not self._bare:
+            return self._encode(word)
+        if word.isalpha():
+            return self._merge(word, "") if word.isascii() or max(word) < "\u0100" else self._encode(word)
+        letters = word.rstrip(punctuation)
+        if letters.lower().isalpha():
+            return self._first[letters] + self._first[word[len(letters) :]]
         return self._encode(word)
 
     def _encode_led(self, word: str) -> bytes:
+        if word.isalpha():
+            plain = self._lead is not None and (word.isascii() or max(word) < "\u0100")
+            return self._merge(word, self._lead) if plain else self._encode(" " + word)
         # "word." is the word's ids and the mark's: letters and marks never share a token.
-        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
-            return self._led[word[:-1]] + self._first[word[-1]]
+        letters = word.rstrip(punctuation)
+        if letters.lower().isalpha():
+            return self._led[letters] + self._first[word[len(letters) :]]
         # Nor does a single line break before a letter share one with what is around it.
         line, _, following = word.partition("\n")
-        if self._bare and following[:1].isalpha() and line.rstrip(".,").isalpha():
+        if self._bare and following[:1].isalpha() and line.rstrip(punctuation).isalpha():
             return self._led[line] + self._first["\n"] + self._first[following]
-        if self._lead is not None and word.isalpha() and max(word) < "\u0100":
-            return self._merge(word, self._lead)
         return self._encode(" " + word)
 
     def encode(self, text: str | None) -> bytes:
