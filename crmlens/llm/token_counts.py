@@ -12,7 +12,9 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,12 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
+def _followed(known: bytes, more: bytes) -> bytes:
+    """The counts of two stretches that share no token, as counts of both in a row."""
+    before = int.from_bytes(known[-4:], "little")
+    return known + array("I", [before + n for n in array("I", more)]).tobytes()
+
+
 class PrefixCounter:
     """Prefix token counts under the byte-level byte-pair tokenizer stored at ``path``."""
 
@@ -119,12 +127,19 @@ class PrefixCounter:
     def _unit_led(self, word: str) -> bytes:
         if word.isalpha():
             return np.array(self._word_counts(" " + word), "<u4").tobytes()
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            known = self._led[word[:-1]]
-            return known + (int.from_bytes(known[-4:], "little") + 1).to_bytes(4, "little")
+        # Marks after a word, and a single line break before a letter, are words of their own.
+        letters = word.rstrip(punctuation)
+        if letters.isalpha():
+            return _followed(self._led[letters], self._first[word[len(letters) :]])
+        line, _, following = word.partition("\n")
+        if following[:1].isalpha() and line.rstrip(punctuation).isalpha():
+            return _followed(_followed(self._led[line], self._first["\n"]), self._first[following])
         return self._unit(" " + word)
 
     def _unit(self, text: str) -> bytes:
+        letters = text.rstrip(punctuation)
+        if letters != text and letters.isalpha():
+            return _followed(self._first[letters], self._first[text[len(letters) :]])
         out: list[int] = []
         before = at = 0
         for found in self._special.finditer(text) if self._special else ():
