@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ _BUCKET = _GramBuckets()
 
 
 def _letters(word: str) -> str:
-    return word.lower() if word.isalpha() else "".join(_LETTER.findall(word.lower()))
+    inner = word.strip(punctuation).lower()
+    return inner if inner.isalpha() else "".join(_LETTER.findall(inner))
 
 
 def ngram_buckets(word: str) -> list[int]:
@@ -69,9 +71,16 @@ class LanguageModel:
         """A word's summed scores per language and its number of n-grams."""
         grams = ngram_buckets(word)
         record = np.empty(len(self.languages) + 1, "<f4")
-        record[:-1], record[-1] = self.scores[grams].sum(0), len(grams)
+        record[:-1], record[-1] = self.scores.take(grams, 0).sum(0) if grams else 0, len(grams)
         return record.tobytes()
 
+    @functools.cached_property
+    def records(self) -> WordRecords:
+        """Each word's record. Kept with the model, so that a Python worker's tasks share them."""
+        plain = WordRecords(self.word_record, 500_000)
+        # Capitals and marks don't matter, so such words share the plain word's record.
+        return WordRecords(lambda word: plain[_letters(word)], 500_000)
+
     @functools.cached_property
     def scores(self) -> np.ndarray:
         """What each n-gram adds to each language's score."""
@@ -164,9 +173,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        plain, width = WordRecords(model.word_record, 500_000), len(model.languages) + 1
-        # Capitals and marks don't matter, so such words share the plain word's record.
-        words = WordRecords(lambda word: plain[_letters(word)], 500_000)
+        words, width = model.records, len(model.languages) + 1
         for batch in batches:
             summed = np.zeros((batch.num_rows, width))
             for row, text in enumerate(batch.column(1)):
