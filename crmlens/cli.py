@@ -4,7 +4,9 @@
     python -m crmlens lead-owners --data /lake/crm --target /reports/lead_members [--roster-workbooks DIR]
     python -m crmlens land-pages --data /lake/crm --target /lake/crm_landed
     python -m crmlens merge-changes --data /lake/crm --target /lake/deals
-    python -m crmlens region-workbooks --data /lake/crm --target /reports/by_region
+    python -m crmlens region-workbooks --data /lake/crm --target /reports/by_region --as-of 2026-06-30
+    python -m crmlens query --data /lake/crm --sql "SELECT Id, Owner.Name FROM opportunity WHERE StageName = :stage" \\
+        --set stage="Closed Won" [--target /exports/won]
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from crmlens.functions.fiscal import DEFAULT_FISCAL_START_MONTH
-from crmlens.plans import deal_table, jobs
+from crmlens.plans import adhoc, deal_table, jobs
 from crmlens.session import apply_recommended_conf
+from crmlens.sinks import reports
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
             p.add_argument("--roster-workbooks", help="folder of workbooks with a 'Sales Members' sheet")
             p.add_argument("--prefer", choices=["old", "new"], default="old",
                            help="which value of a within-team handover keeps the slot")
+    p = sub.add_parser("query", help="run Spark SQL over the CRM tables; prints one JSON record per line")
+    p.add_argument("--data", required=True, help="folder holding one Parquet table per CRM entity")
+    p.add_argument("--sql", default=adhoc.DEFAULT_QUERY, help="the query, with :name for values")
+    p.add_argument("--set", action="append", type=lambda s: s.split("=", 1), metavar="NAME=VALUE", help="value of :NAME, as text")
+    p.add_argument("--target", help="write the records as a folder of JSON files instead")
     return parser
 
 
@@ -58,6 +67,14 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_region_workbooks(
             spark, args.data, args.target, as_of=args.as_of, fiscal_start_month=args.fiscal_start_month
         ).show(truncate=False)
+    elif args.job == "query":
+        records = adhoc.adhoc_query(spark, args.data, args.sql, dict(args.set) if args.set else None)
+        docs = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("doc"))
+        if args.target:
+            reports.write_json_documents(docs, args.target)
+        else:
+            for row in docs.toLocalIterator():
+                print(row.doc)
     return 0
 
 

@@ -89,8 +89,10 @@ def close_point_sides(won: DataFrame, forecasts: DataFrame | None, days: DataFra
     account = Window.partitionBy("AccountId")
     currencies = F.collect_set(F.when(F.col("kind") == 1, F.struct("CurrencyIsoCode"))).over(account)
     own = F.array(F.struct("CurrencyIsoCode"))
+    has_point = F.min("kind").over(account) == 0
     events = (
-        events.withColumn("_curs", currencies)
+        events.withColumns({"_curs": currencies, "_has_point": has_point})
+        .where("_has_point")
         .select(
             "AccountId", "day", "kind", "n", "amount",
             F.explode(F.when(F.col("kind") == 0, F.col("_curs")).otherwise(own)).alias("_c"),

@@ -9,6 +9,9 @@ does not depend on how often a batch ran.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,6 +19,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 _COMMIT = StructType([StructField("version", LongType())])
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path does not exist. Other failures are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -26,9 +39,8 @@ class VersionedTable:
 
     def latest_version(self, below: int | None = None) -> int | None:
         """Highest committed version (strictly below ``below`` when given)."""
-        try:
-            commits = self.spark.read.schema(_COMMIT).json(f"{self._commits()}/*")
-        except Exception:
+        commits = if_present(lambda: self.spark.read.schema(_COMMIT).json(f"{self._commits()}/*"))
+        if commits is None:
             return None
         if below is not None:
             commits = commits.where(commits.version < below)
@@ -75,10 +87,7 @@ class UpsertLog:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception:
-            return None
+        return if_present(lambda: self.spark.read.parquet(self.root))
 
     def has_batches_before(self, batch_id: int) -> bool:
         log = self._log()

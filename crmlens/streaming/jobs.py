@@ -18,11 +18,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crmlens.functions.fiscal import DEFAULT_AS_OF, DEFAULT_FISCAL_START_MONTH
 from crmlens.operators import attribution, extracts, ownership
 from crmlens.plans.attribution import REPORT_COLUMNS, attribution_report
-from crmlens.sinks.versioned import UpsertLog
+from crmlens.sinks.versioned import UpsertLog, if_present
 from crmlens.sources import pages as rp
 
 # Disk-backed state for streams whose state grows with the data.
@@ -211,19 +212,17 @@ def start_reply_ingest(
     spark = pages_stream.sparkSession
     staged_root = f"{output}/_pages"
     released_root = f"{output}/released"
+    staged_schema = StructType([*pages_stream.schema.fields, StructField("batch", LongType())])
 
     def _released_before(batch_id: int) -> DataFrame | None:
-        try:
-            df = spark.read.schema(RELEASED_SCHEMA).parquet(released_root)
-        except Exception:
-            return None
-        return df.where(F.col("batch") < batch_id)
+        df = if_present(lambda: spark.read.schema(RELEASED_SCHEMA).parquet(released_root))
+        return None if df is None else df.where(F.col("batch") < batch_id)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{staged_root}/batch={batch_id}")
         touched = batch.select("run_id").distinct()
-        # Staged pages are partitioned by run, so only the touched runs' folders need reading.
-        staged = spark.read.parquet(staged_root).where(F.col("batch") <= batch_id).drop("batch")
+        # With a schema given, run ids made of digits stay text.
+        staged = spark.read.schema(staged_schema).parquet(staged_root).where(F.col("batch") <= batch_id).drop("batch")
         pages = staged.join(touched, "run_id", "left_semi").dropDuplicates()
         complete = rp.run_completeness(pages).where("complete").select("run_id")
         released_before = _released_before(batch_id)

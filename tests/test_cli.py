@@ -1,3 +1,5 @@
+import json
+
 from crmlens import cli
 from crmlens.sinks import reports
 
@@ -7,3 +9,14 @@ def test_cli_runs_attribution_and_lead_jobs(spark, sf0001, scratch):
     assert reports.read_output(spark, f"{scratch}/a", "Final_raw").count() > 0
     assert cli.main(["lead-owners", "--data", sf0001, "--target", f"{scratch}/b", "--prefer", "new"]) == 0
     assert reports.read_output(spark, f"{scratch}/b", "Final Output").count() > 0
+
+
+def test_cli_query_prints_and_writes_records(spark, sf0001, scratch, capsys):
+    ask = ["query", "--data", sf0001, "--sql", "SELECT Id, Amount FROM opportunity WHERE StageName = :stage", "--set", "stage=Closed Won"]
+    want = spark.read.parquet(f"{sf0001}/opportunity.parquet").where("StageName = 'Closed Won'").select("Id").collect()
+    assert cli.main(ask) == 0
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert sorted(r["Id"] for r in printed) == sorted(r.Id for r in want)
+    assert all(set(r) == {"Id", "Amount"} for r in printed)
+    assert cli.main([*ask, "--target", f"{scratch}/won"]) == 0
+    assert spark.read.text(f"{scratch}/won").count() == len(want)

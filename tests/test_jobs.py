@@ -72,7 +72,7 @@ def test_lead_job_reads_roster_workbooks(spark, sf0001, scratch):
     from pyspark.sql import functions as F
 
     roster = spark.read.parquet(f"{sf0001}/sales_member.parquet")
-    write_files(encode_workbooks(roster.withColumn("_book", F.lit("all")), "_book", jobs.ROSTER_SHEET), f"{scratch}/wb")
+    write_files(encode_workbooks(roster.withColumn("_book", F.lit("all")), "_book", jobs.ROSTER_SHEET, ["_"]), f"{scratch}/wb")
     path = jobs.run_lead_owners(spark, sf0001, f"{scratch}/out", roster_workbooks=f"{scratch}/wb")
     direct = jobs.run_lead_owners(spark, sf0001, f"{scratch}/direct")
     assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == sorted(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlens.functions import xlsx
 from crmlens.plans import attribution, jobs
+from crmlens.sinks.workbooks import encode_workbooks, write_files
 from crmlens.sources.workbooks import read_sheet
 
 from rows import assert_same, spark_rows
@@ -64,3 +65,19 @@ def test_region_workbooks_round_trip(spark, sf001, scratch):
     got = spark_rows(back.select(*[F.regexp_replace(c, " ", "T").alias(c) if "Created" in c else F.col(c) for c in back.columns]))
     want = spark_rows(as_text.select(*[F.regexp_replace(c, " ", "T").alias(c) if "Created" in c else F.col(c) for c in as_text.columns]))
     assert_same(got, want)
+
+
+def test_large_and_alike_groups_keep_all_rows(spark, scratch):
+    # Made-up groups: one larger than a workbook, names that look alike as file names, and none.
+    groups = ["North America"] * 7 + ["North_America", "north/america", "none", None]
+    rows = spark.createDataFrame([(g, n) for n, g in enumerate(groups)], "region string, _ long").repartition(4)
+    books = encode_workbooks(rows, "region", "Sheet", ["_"], max_rows=3)
+    index = books.collect()
+    assert sorted(b.n_rows for b in index if b.group == "North America") == [1, 3, 3]
+    assert len({b.file_name for b in index}) == len(index) == 7
+    write_files(books, f"{scratch}/books")
+    back = read_sheet(spark, f"{scratch}/books", "Sheet", "_ long").collect()
+    assert sorted(r._ for r in back) == list(range(len(groups)))
+    for book in {r.workbook for r in back}:
+        held = [r._ for r in sorted(back, key=lambda r: r.position) if r.workbook == book]
+        assert held == sorted(held)
