@@ -9,12 +9,17 @@ old value by one new value throughout, while a chance likeness mixes them up.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.session import fresh_dir
 
 WINDOW = 8
+# Equal words count from several places of a document together only in stretches of this many, as single ones meet by chance.
+STRETCH = 4
 # More windows than this are joined by a shuffle instead of a broadcast.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -47,6 +52,26 @@ def _template(word: Column) -> Column:
     return kind.otherwise(F.lower(word))
 
 
+def _plain(word: Column) -> Column:
+    return F.lower(F.translate(word, _MARK + _UNIT_MARK, ""))
+
+
+def _is_value(word: Column) -> Column:
+    """Whether a word is a number, a name or a unit."""
+    return _template(word).isin(NUMBER, NAME, UNIT)
+
+
+def _in_stretch(equal: Column, at: Column) -> Column:
+    """Whether ``at`` lies in a run of ``STRETCH`` true values of ``equal``."""
+    runs = (range(first, first + STRETCH) for first in range(1 - STRETCH, 1))
+    return reduce(or_, (reduce(and_, (F.coalesce(F.get(equal, at + k), F.lit(False)) for k in run)) for run in runs))
+
+
+def _held(literal: Column, kept: Column, replaced: Column) -> Column:
+    """How many words count as held: a replaced value only beside a literal word, as values alone are met by chance."""
+    return literal + kept + F.least(replaced, literal)
+
+
 def _windows(templates: DataFrame, *keys: str) -> DataFrame:
     """``keys``, ``at`` and ``window``, the hash of the template words from ``at`` on."""
     hashed = templates.select(*keys, F.transform("words", lambda w: F.xxhash64(_template(w))).alias("h")).where(F.size("h") >= WINDOW)
@@ -71,8 +96,11 @@ def contaminated(
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("words"))
-    literal = F.size(F.filter("words", lambda w: ~_template(w).isin(NUMBER, NAME, UNIT)))
-    asked = _windows(items.where(literal * 2 >= F.size("words")), "item").withColumnRenamed("at", "item_at")
+    literal = F.size(F.filter("words", lambda w: ~_is_value(w)))
+    asked = _windows(items.where(literal * 2 >= F.size("words")), "item", "words")
+    # Values alone would meet every table of numbers.
+    asked = asked.where(F.exists(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~_is_value(w)))
+    asked = asked.select("item", F.col("at").alias("item_at"), "window")
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     met = _windows(texts.select("doc", _words(F.col("text")).alias("words")), "doc").join(asked, "window")
@@ -90,16 +118,39 @@ def contaminated(
     beside = F.arrays_zip(
         F.slice("words", first, length).alias("here"), F.slice("question", first - F.col("shift"), length).alias("there")
     )
-    laid = laid.select("doc", "item", length.alias("length"), beside.alias("pairs"))
-    same = F.filter("pairs", lambda p: _template(p["here"]) == _template(p["there"]))
-    laid = laid.select("doc", "item", "length", same.alias("same"))
-    slots = F.filter("same", lambda p: _template(p["there"]).isin(NUMBER, NAME, UNIT))
-    laid = laid.select("doc", "item", "length", F.size("same").alias("equal"), F.array_distinct(slots).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.there")))
-    changed = F.exists("slots", lambda p: p["here"] != p["there"])
-    # An inserted word moves the rest of a passage, so its stretches are added up.
-    held = F.least(F.lit(1.0), F.sum("equal") / F.first("length"))
-    leaks = laid.where(consistent).groupBy("doc", "item").agg(held.alias("share"), F.max(changed).alias("changed"))
+    pairs = F.transform(
+        beside,
+        lambda p, k: F.struct(
+            (k + first - F.col("shift")).alias("place"),
+            _plain(p["here"]).alias("here"),
+            _plain(p["there"]).alias("there"),
+            _is_value(p["there"]).alias("value"),
+            F.coalesce(_template(p["here"]) == _template(p["there"]), F.lit(False)).alias("alike"),
+        ),
+    )
+    laid = laid.select("doc", "item", length.alias("length"), pairs.alias("pairs"))
+    laid = laid.withColumn("equal", F.transform("pairs", lambda p: p["alike"] | F.coalesce(p["here"] == p["there"], F.lit(False))))
+    same = F.filter("pairs", lambda p, k: F.get("equal", k))
+    laid = laid.withColumn("same", same).withColumn("slots", F.array_distinct(F.transform(
+        F.filter("same", lambda p: p["value"]), lambda p: F.struct(p["here"].alias("here"), p["there"].alias("there"))
+    )))
+    laid = laid.where(F.size("slots") == F.size(F.array_distinct(F.col("slots.there"))))
+    kinds = [lambda p: ~p["value"], lambda p: p["value"] & (p["here"] == p["there"]), lambda p: p["value"] & (p["here"] != p["there"])]
+    laid = laid.select(
+        "doc", "item", "length",
+        _held(*(F.size(F.filter("same", kind)) for kind in kinds)).alias("alone"),
+        F.exists("slots", lambda p: p["here"] != p["there"]).alias("changed"),
+        F.explode_outer(F.filter("pairs", lambda p, k: _in_stretch(F.col("equal"), k))).alias("p"),
+    )
+    # An inserted word moves the rest of a passage, so stretches from several places count together, each word of the item once.
+    words = laid.groupBy("doc", "item", "p.place").agg(
+        F.first("length").alias("length"), F.max("alone").alias("alone"), F.max("changed").alias("changed"),
+        F.max("p.value").alias("value"), F.max(F.col("p.here") == F.col("p.there")).alias("kept"),
+    )
+    together = _held(F.count_if(~F.col("value")), F.count_if(F.col("value") & F.col("kept")), F.count_if(F.col("value") & ~F.col("kept")))
+    leaks = words.groupBy("doc", "item").agg(
+        (F.greatest(F.max("alone"), together) / F.first("length")).alias("share"), F.max("changed").alias("changed")
+    )
     return leaks.where(F.col("share") >= share).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "share", "changed")
 
 

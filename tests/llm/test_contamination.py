@@ -22,3 +22,18 @@ def test_copies_and_new_values_are_found_and_chance_is_not(spark):
     kept = without_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 5
     assert contaminated(docs.limit(0), benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_runs_of_numbers_and_repeated_lines_are_no_copies(spark):
+    numbers = "Which of these values comes next in the long row that our teacher wrote down today 3 1 4 1 5 9 2 6"
+    row = "The next eight numbers in this row are 1 2 3 4 5 6 7 8"
+    line = "please read the terms of use before you"
+    repeated = f"{line} answer how many red apples four hungry children can share fairly among each other at noon"
+    benchmark = spark.createDataFrame([(1, numbers), (2, repeated), (3, row)], "item_id long, text string")
+    rows = [
+        (1, " ".join(map(str, range(1000)))), (2, "scores 7 7 1 2 3 4 5 6 8"), (3, f"{line} go. " * 50), (4, numbers), (5, repeated),
+        (6, "the scores are 30 40 50 60 70 80 90 10"), (7, row.replace("8", "9")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in contaminated(docs, benchmark).collect()}
+    assert got == {(4, 1): 1.0, (5, 2): 1.0, (7, 3): 1.0}
