@@ -9,6 +9,7 @@ old value by one new value throughout, while a chance likeness mixes them up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
@@ -61,10 +62,15 @@ def _is_value(word: Column) -> Column:
     return _template(word).isin(NUMBER, NAME, UNIT)
 
 
-def _in_stretch(equal: Column, at: Column) -> Column:
-    """Whether ``at`` lies in a run of ``STRETCH`` true values of ``equal``."""
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _in_stretch(pairs: Column, at: Column) -> Column:
+    """Whether ``at`` lies in a run of ``STRETCH`` equal pairs."""
     runs = (range(first, first + STRETCH) for first in range(1 - STRETCH, 1))
-    return reduce(or_, (reduce(and_, (F.coalesce(F.get(equal, at + k), F.lit(False)) for k in run)) for run in runs))
+    return reduce(or_, (reduce(and_, (F.coalesce(F.get(pairs, at + k)["equal"], F.lit(False)) for k in run)) for run in runs))
 
 
 def _held(literal: Column, kept: Column, replaced: Column) -> Column:
@@ -79,6 +85,15 @@ def _windows(templates: DataFrame, *keys: str) -> DataFrame:
     return hashed.select(*keys, F.posexplode(window).alias("at", "window"))
 
 
+def _literal_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc``, ``at`` and ``window``, the hash of as many plain words from ``at`` on as each of ``lengths`` says."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(1))
+    hashed = texts.select("doc", F.transform(words, lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") > 0)
+    starts = F.sequence(F.lit(1), F.size("h"))
+    windows = F.transform(starts, lambda i: F.array(*(F.xxhash64(F.slice("h", i, n)) for n in lengths)))
+    return hashed.select("doc", F.posexplode(windows).alias("at", "windows")).select("doc", "at", F.explode("windows").alias("window"))
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -90,20 +105,33 @@ def contaminated(
     """``(id, item, share, changed)``: the documents that hold at least ``share`` of a benchmark item's words.
 
     ``changed`` tells that numbers, names or units were replaced. One row per document and item, and
-    none for clean documents. Items shorter than a window can't be told from chance and are not
-    searched for; nor are null texts, and rows without an id. Repeated rows count once, and other
-    columns play no part.
+    none for clean documents. Items mostly made of numbers, names and units are found word for word
+    only, as with new values they can't be told from chance; those shorter than a window also only
+    as a whole. Null texts and rows without an id are passed over. Repeated rows count once, and
+    other columns play no part.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("words"))
-    literal = F.size(F.filter("words", lambda w: ~_is_value(w)))
-    asked = _windows(items.where(literal * 2 >= F.size("words")), "item", "words")
+    size, literal = F.size("words"), F.size(F.filter("words", lambda w: ~_is_value(w)))
+    items = items.where(size > 0).withColumn("fixed", (size < WINDOW) | (literal * 2 < size))
+    asked = _windows(items.where(~F.col("fixed")), "item", "words")
     # Values alone would meet every table of numbers.
     asked = asked.where(F.exists(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~_is_value(w)))
     asked = asked.select("item", F.col("at").alias("item_at"), "window")
+    met = _windows(texts.select("doc", _words(F.col("text")).alias("words")), "doc")
+
+    # A question's first word can look like a name amid a text, so one of a single window is also sought by its plain words.
+    plain = items.where(F.col("fixed") | (size == WINDOW))
+    plain = plain.select("item", F.transform("words", lambda w: F.xxhash64(_plain(w))).alias("h"), F.least(size, F.lit(WINDOW)).alias("n"))
+    lengths = sorted(r.n for r in plain.select("n").distinct().collect())
+    if lengths:
+        starts = F.sequence(F.lit(1), F.size("h") - F.col("n") + 1)
+        windows = F.transform(starts, lambda i: F.xxhash64(F.slice("h", i, F.col("n"))))
+        asked = asked.union(plain.select("item", F.posexplode(windows).alias("item_at", "window")))
+        met = met.union(_literal_windows(texts, lengths))
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    met = _windows(texts.select("doc", _words(F.col("text")).alias("words")), "doc").join(asked, "window")
+    met = met.join(asked, "window")
     # Written once, as both joins below need the places; they are few beside the texts.
     path = fresh_dir(docs.sparkSession, "benchmark-places")
     places = met.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
@@ -118,34 +146,31 @@ def contaminated(
     beside = F.arrays_zip(
         F.slice("words", first, length).alias("here"), F.slice("question", first - F.col("shift"), length).alias("there")
     )
-    pairs = F.transform(
-        beside,
-        lambda p, k: F.struct(
-            (k + first - F.col("shift")).alias("place"),
-            _plain(p["here"]).alias("here"),
-            _plain(p["there"]).alias("there"),
-            _is_value(p["there"]).alias("value"),
-            F.coalesce(_template(p["here"]) == _template(p["there"]), F.lit(False)).alias("alike"),
-        ),
-    )
-    laid = laid.select("doc", "item", length.alias("length"), pairs.alias("pairs"))
-    laid = laid.withColumn("equal", F.transform("pairs", lambda p: p["alike"] | F.coalesce(p["here"] == p["there"], F.lit(False))))
-    same = F.filter("pairs", lambda p, k: F.get("equal", k))
-    laid = laid.withColumn("same", same).withColumn("slots", F.array_distinct(F.transform(
-        F.filter("same", lambda p: p["value"]), lambda p: F.struct(p["here"].alias("here"), p["there"].alias("there"))
-    )))
-    laid = laid.where(F.size("slots") == F.size(F.array_distinct(F.col("slots.there"))))
-    kinds = [lambda p: ~p["value"], lambda p: p["value"] & (p["here"] == p["there"]), lambda p: p["value"] & (p["here"] != p["there"])]
-    laid = laid.select(
-        "doc", "item", "length",
-        _held(*(F.size(F.filter("same", kind)) for kind in kinds)).alias("alone"),
-        F.exists("slots", lambda p: p["here"] != p["there"]).alias("changed"),
-        F.explode_outer(F.filter("pairs", lambda p, k: _in_stretch(F.col("equal"), k))).alias("p"),
-    )
+    def compared(pair: Column, k: Column) -> Column:
+        here, there = _plain(pair["here"]), _plain(pair["there"])
+        alike = ~F.col("fixed") & (_template(pair["here"]) == _template(pair["there"]))
+        equal = F.coalesce((here == there) | alike, F.lit(False))
+        named = {"place": k + first - F.col("shift"), "value": _is_value(pair["there"]), "equal": equal, "kept": here == there}
+        return F.struct(here.alias("here"), there.alias("there"), *(c.alias(name) for name, c in named.items()))
+
+    def judged(pairs: Column, same: Column) -> Column:
+        kinds = [lambda p: ~p["value"], lambda p: p["value"] & p["kept"], lambda p: p["value"] & ~p["kept"]]
+        values = F.filter(same, kinds[1]), F.filter(same, kinds[2])
+        slots = F.array_distinct(F.transform(F.concat(*values), lambda p: F.struct(p["here"].alias("here"), p["there"].alias("there"))))
+        return F.struct(
+            _held(*(F.size(F.filter(same, kind)) for kind in kinds)).alias("alone"),
+            _let(slots, lambda s: F.size(s) == F.size(F.array_distinct(s["there"]))).alias("consistent"),
+            F.exists(same, kinds[2]).alias("changed"),
+            F.filter(pairs, lambda p, k: _in_stretch(pairs, k)).alias("stretches"),
+        )
+
+    verdict = _let(F.transform(beside, compared), lambda pairs: _let(F.filter(pairs, lambda p: p["equal"]), lambda same: judged(pairs, same)))
+    laid = laid.select("doc", "item", length.alias("length"), verdict.alias("v")).where("v.consistent")
+    laid = laid.select("doc", "item", "length", "v.alone", "v.changed", F.explode_outer("v.stretches").alias("p"))
     # An inserted word moves the rest of a passage, so stretches from several places count together, each word of the item once.
     words = laid.groupBy("doc", "item", "p.place").agg(
         F.first("length").alias("length"), F.max("alone").alias("alone"), F.max("changed").alias("changed"),
-        F.max("p.value").alias("value"), F.max(F.col("p.here") == F.col("p.there")).alias("kept"),
+        F.max("p.value").alias("value"), F.max("p.kept").alias("kept"),
     )
     together = _held(F.count_if(~F.col("value")), F.count_if(F.col("value") & F.col("kept")), F.count_if(F.col("value") & ~F.col("kept")))
     leaks = words.groupBy("doc", "item").agg(
