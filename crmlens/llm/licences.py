@@ -2,7 +2,8 @@
 
 Texts are cut into sentences, and a sentence that a licence is known for gets that
 sentence's identifier. A licence rule is an ordered list of identifiers, matched
-against a document's identifiers in the order in which they occur.
+against a document's identifiers in the order in which they occur. Lines that name a
+licence by its SPDX identifier count as they are.
 """
 
 from __future__ import annotations
@@ -35,14 +36,21 @@ SENTENCES = {
     "bsd-endorse": "may be used to endorse or promote products derived from this software without specific prior written permission",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
     "gpl3-line": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation",
-    "gpl-3-or-later": "either version 3 of the license or at your option any later version",
-    "gpl-2-or-later": "either version 2 of the license or at your option any later version",
+    "gpl3-short-line": "licensed under the gnu general public license version 3",
     "mpl-line": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-line": "licensed under cc by 4 0",
-    "cc-by-sa-line": "licensed under cc by sa 4 0",
-    "cc-by-nc-line": "licensed under cc by nc 4 0",
+    "mpl-1-line": "subject to the mozilla public license version 1 1",
+    "epl-line": "made available under the terms of the eclipse public license 2 0",
+    "epl-version-line": "made available under the terms of the eclipse public license v 2 0",
+    "isc-old-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted",
+    "boost-line": "distributed under the boost software license version 1 0",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license",
+    "zlib-warranty": "this software is provided as is without any express or implied warranty",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+    "alter it and redistribute it freely",
+    "unlicense-line": "this is free and unencumbered software released into the public domain",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "cc0-line": "licensed under cc0 1 0",
 }
 
 # What each licence's statement consists of, in order. Longer rules win over shorter ones.
@@ -55,18 +63,68 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-3-or-later"]),
-    ("GPL-2.0-or-later", ["gpl-free", "gpl-2-or-later"]),
     ("GPL-3.0-only", ["gpl3-line"]),
+    ("GPL-3.0-only", ["gpl3-short-line"]),
     ("MPL-2.0", ["mpl-line"]),
-    ("CC-BY-4.0", ["cc-by-line"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-line"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-line"]),
+    ("MPL-1.1", ["mpl-1-line"]),
+    ("EPL-2.0", ["epl-line"]),
+    ("EPL-2.0", ["epl-version-line"]),
+    ("ISC", ["isc-old-grant"]),
+    ("BSL-1.0", ["boost-line"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-warranty", "zlib-grant"]),
+    ("Unlicense", ["unlicense-line"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-line"]),
 ]
 
+# The GNU licences differ in name and version only, and the Creative Commons ones in their terms.
+GNU = {
+    "GPL-1.0": ("general", "1"),
+    "GPL-2.0": ("general", "2"),
+    "GPL-3.0": ("general", "3"),
+    "LGPL-2.0": ("library general", "2"),
+    "LGPL-2.1": ("lesser general", "2 1"),
+    "LGPL-3.0": ("lesser general", "3"),
+    "AGPL-3.0": ("affero general", "3"),
+}
+COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution sharealike",
+    "by-nc": "attribution noncommercial",
+    "by-nd": "attribution noderivatives",
+    "by-nc-sa": "attribution noncommercial sharealike",
+    "by-nc-nd": "attribution noncommercial noderivatives",
+}
+
+
+def _add(licence: str, name: str, sentence: str) -> None:
+    SENTENCES[name] = sentence
+    RULES.append((licence, [name]))
+
+
+for _licence, (_kind, _version) in GNU.items():
+    _name, _gnu = _licence.lower(), f"gnu {_kind} public license"
+    _published = f"under the terms of the {_gnu} as published by the free software foundation"
+    _add(f"{_licence}-or-later", f"{_name}-later", f"{_published} either version {_version} of the license or at your option any later version")
+    _add(f"{_licence}-or-later", f"{_name}-later-short", f"{_published} either version {_version} or at your option any later version")
+    _add(f"{_licence}-only", f"{_name}-only", f"{_published} version {_version}")
+    _add(f"{_licence}-only", f"{_name}-only-first", f"under the terms of the {_gnu} version {_version} as published by the free software foundation")
+    for _start in ("licensed", "this work is licensed"):
+        _add(f"{_licence}-or-later", f"{_name}-later-{_start[:4]}", f"{_start} under the {_gnu} version {_version} or later")
+    if _licence != "GPL-3.0":
+        _add(f"{_licence}-only", f"{_name}-line", f"licensed under the {_gnu} version {_version}")
+for _terms, _words in COMMONS.items():
+    _add(f"CC-{_terms.upper()}-4.0", f"cc-{_terms}-line", f"licensed under cc {_terms.replace('-', ' ')} 4 0")
+    _add(f"CC-{_terms.upper()}-4.0", f"cc-{_terms}-notice", f"licensed under a creative commons {_words} 4 0 international license")
+
 # Every known sentence has one of these, so texts and sentences without them are passed over.
-_TRIGGER = re.compile(r"licen|permi|redistrib|warrant", re.IGNORECASE)
-_SENTENCE = re.compile(r"(?:[^.!?:;\n]|[.!?:;](?!\s|$)|\n(?!\s*\n))+")
+_TRIGGER = re.compile(r"licen|permi|redistrib|warrant|unencumber|waived", re.IGNORECASE)
+# Notices run on after a colon, a semicolon and the "v." of a version.
+_SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|(?<=\b[vV])\.|\n(?!\s*\n))+")
+# A line that names its licence by identifier, or several joined to an expression.
+_NAME = r"\(*[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?\)*"
+_IDENTIFIER = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -113,6 +171,12 @@ def matched_rules(sentences: list[tuple[str, int, int]]) -> list[tuple[str, int,
     return sorted(found, key=lambda f: f[1:3])
 
 
+def statements(text: str) -> list[tuple[str, int, int, list[str]]]:
+    """All licence statements of a text: those made of known sentences, and identifier lines under the licence they name."""
+    named = [(m[1], *m.span(), ["identifier-line"]) for m in _IDENTIFIER.finditer(text)]
+    return sorted(matched_rules(sentence_ids(text)) + named, key=lambda f: f[1:3])
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, licence, start, end, sentences)``: one row per licence statement in a text.
 
@@ -123,7 +187,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows += [(doc_id, *found) for found in matched_rules(sentence_ids(text.as_py() or ""))]
+                rows += [(doc_id, *found) for found in statements(text.as_py() or "")]
             ids, names, starts, ends, sentences = zip(*rows, strict=True) if rows else ((),) * 5
             kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.string())]
             arrays = [pa.array(c, k) for c, k in zip((ids, names, starts, ends, sentences), kinds, strict=True)]
