@@ -23,15 +23,48 @@ from pyspark.sql.types import StructType
 _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# How long each country's account numbers are.
+_ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+# Phone numbers as written inside a country: after a 0, or with an area code of three digits.
+_TRUNK = (
+    r"0[1-9](?:(?:[ .-]\d{2}){4}|\d[ ]\d{3}[ ]\d{2}[ ]\d{2}|\d{0,3}[ /-]\d{3,4}[ -]\d{3,4}|\d{1,3}[ /-]\d{5,8}|\d{8,9})(?!\d)"
+)
+_AREA = r"(?:1[ .-])?[2-9]\d{2}(?:-[2-9]\d{2}-|[.][2-9]\d{2}[.]|[ ][2-9]\d{2}[ -])\d{4}(?!\d|[.-]\d)"
+
 _NUMBERS = re.compile(
-    r"""
-      (?P<iban>(?<![^\W_])[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![^\W_]))
-    | (?P<address>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d))
-    | (?P<date>(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d))
-    | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-    | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\6\d{4}\6\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))
-    | (?P<phone>(?<!\w)(?:\+\d{1,3}[ ]?)?\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)
-        | (?<!\w)\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?![\d.]))
+    rf"""
+      (?P<iban>(?<![^\W_])[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[A-Z0-9]{{1,3}})?(?![^\W_]))
+    | (?P<address>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d]|\.\d))
+    | (?P<date>(?<!\d)(?:\d{{4}}[./-]\d{{1,2}}[./-]\d{{1,2}}|\d{{1,2}}[./-]\d{{1,2}}[./-]\d{{4}})(?!\d))
+    | (?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))
+    | (?P<card>(?<!\d)(?:\d{{13,19}}|\d{{4}}([ -])\d{{4}}\6\d{{4}}\6\d{{4}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})(?!\d))
+    | (?P<phone>(?<!\w)(?:\+\d{{1,3}}[ ]?)?\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d)
+        | (?<!\w)\+\d{{1,3}}(?:[ -]?\d{{2,4}}){{2,5}}(?![\d.])
+        | (?<![\w+])(?<!\d[.-])(?:{_TRUNK}|{_AREA}))
     """,
     re.VERBOSE,
 )
@@ -89,6 +122,14 @@ def _refill(shape: str, characters: str) -> str:
     return "".join(next(following) if c.isalnum() else c for c in shape)
 
 
+def _account(text: str) -> str:
+    """``text`` up to the length of its country's account numbers, as a short word or number may follow."""
+    length = _ACCOUNT_LENGTHS.get(text[:2], len(text))
+    ends = [m.end() for m in re.finditer(r"[^ ]", text)]
+    end = ends[min(length, len(ends)) - 1]
+    return text[:end] if text[end : end + 1] in ("", " ") else text
+
+
 class Pseudonymiser:
     def __init__(self, key: bytes, reverse: bool = False):
         permutation = FeistelPermutation(key)
@@ -142,7 +183,7 @@ class Pseudonymiser:
     def date(self, text: str) -> str | None:
         a, b, c = map(int, re.split(r"\D", text))
         # Year first, else the day first; the month first only where nothing else is possible.
-        places = ("ymd",) if text[4] == "-" else ("dmy", "mdy")
+        places = ("ymd",) if re.match(r"\d{4}", text) else ("dmy", "mdy")
         for order in places:
             parts = dict(zip(order, (a, b, c), strict=True))
             try:
@@ -154,14 +195,14 @@ class Pseudonymiser:
         return None
 
     def _other_date(self, text: str, day: int, order: str) -> str:
+        widths = dict(zip(order, map(len, re.split(r"\D", text)), strict=True))
         while True:
             day = _FIRST_DAY + self._move(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date")
             new = date.fromordinal(day)
-            # A date that reads month first must still do so, or it could not be reversed.
-            if order != "mdy" or new.day > 12:
-                break
-        values = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
-        return _refill(text, "".join(values[x] for x in order))
+            values = {x: f"{v:0{widths[x]}d}" for x, v in (("y", new.year), ("m", new.month), ("d", new.day))}
+            # A day or month of one digit stays one, and a date that reads month first must still do so, or it could not be reversed.
+            if all(len(values[x]) == widths[x] for x in order) and (order != "mdy" or new.day > 12):
+                return _refill(text, "".join(values[x] for x in order))
 
     def social(self, text: str) -> str:
         return self._characters(text, "social")
@@ -170,9 +211,18 @@ class Pseudonymiser:
         digits = re.sub(r"\D", "", text)
         if not 7 <= len(digits) <= 15:
             return None
+        if text[0] not in "+(":
+            return self._national(text)
         country = re.match(r"\+\d{1,3}(?=\D)|\+\d|", text)[0]
         return country + self._characters(text[len(country) :], "phone")
 
+    def _national(self, text: str) -> str:
+        first, shape = ("0", _TRUNK) if text[0] == "0" else (text[:2] if text[0] == "1" else "", _AREA)
+        while True:  # walk on until it reads as a number of the same kind
+            text = first + self._characters(text[len(first) :], "phone")
+            if re.fullmatch(shape, text):
+                return text
+
     def mail(self, text: str) -> str:
         name, ending = text.rsplit(".", 1)
         return f"{self._characters(name, 'mail')}.{ending}"
@@ -186,11 +236,14 @@ class Pseudonymiser:
             found.append((*match.span(1), "secret", self._characters(match[1], "secret")))
         for match in _MAIL.finditer(text) if "@" in text else ():
             found.append((*match.span(), "mail", self.mail(match[0])))
-        for match in _NUMBERS.finditer(text):
+        match = _NUMBERS.search(text)
+        while match:
             kind = match.lastgroup if match.lastgroup else "card"
-            new = getattr(self, kind)(match[0])
+            value = _account(match[0]) if kind == "iban" else match[0]
+            new, end = getattr(self, kind)(value), match.start() + len(value)
             if new is not None:
-                found.append((*match.span(), kind, new))
+                found.append((match.start(), end, kind, new))
+            match = _NUMBERS.search(text, end)
         out, at, spans = [], 0, []
         for start, end, kind, new in sorted(found, key=lambda f: (f[0], -f[1])):
             if start >= at:

@@ -42,3 +42,35 @@ def test_odd_rows(spark):
     assert texts["a"] is None and texts["b"] == "" and texts["c"] == texts[None] != TEXT and CARD not in texts["d"]
     assert pseudonymise(got, KEY, reverse=True).exceptAll(docs).count() == 0
     assert pseudonymise(docs.limit(0), KEY, found_col="spans").count() == 0
+
+
+def _replaced(value: str, after: str = "") -> list[tuple[str, str]]:
+    text = f"Noted: {value}{after} and so on"
+    new, found = Pseudonymiser(KEY).text(text)
+    assert Pseudonymiser(KEY, reverse=True).text(new) == (text, found) and len(new) == len(text)
+    assert all(new[s:e] != text[s:e] for _, s, e in found)
+    return [(kind, text[s:e]) for kind, s, e in found]
+
+
+def test_national_phone_numbers():
+    for phone in (
+        "555-867-5309", "555.867.5309", "555 867 5309", "1-555-867-5309", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+        "020 7946 0958", "07911 123456", "030/12345678", "0412 345 678", "044 668 18 00",
+    ):
+        assert _replaced(phone) == [("phone", phone)]
+    assert _replaced("1609459200") == _replaced("0.123456789") == _replaced("12 345") == []
+
+
+def test_account_numbers_before_short_words_and_numbers():
+    for country, account in (("ES", "21000418450200051332"), ("AT", "1904300234573201"), ("BE", "539007547034"), ("PL", "109010140000071219812874")):
+        plain = country + iban_check(country, account) + account
+        spaced = " ".join(plain[k : k + 4] for k in range(0, len(plain), 4))
+        for value in (plain, spaced):
+            assert _replaced(value, " EUR") == _replaced(value, " 2021") == _replaced(value) == [("iban", value)]
+        assert _replaced(spaced, f" {CARD}") == [("iban", spaced), ("card", CARD)]
+
+
+def test_dates_of_all_orders_and_widths():
+    for day in ("3/7/2021", "2024/01/05", "2024.1.5", "7/31/2021", "31-12-1999", "5.11.2020"):
+        assert _replaced(day) == [("date", day)]
+    assert _replaced("45/45/2021") == []
