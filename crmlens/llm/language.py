@@ -154,10 +154,10 @@ def fit_language_model(texts: list[str], labels: list[str], rejected: float = 0.
     return model
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 4000) -> LanguageModel:
-    """Fit a model on about ``rows`` of the labelled rows; null texts and labels teach nothing."""
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 4000, id_col: str = "doc_id") -> LanguageModel:
+    """Fit a model on about ``rows`` of the labelled rows; null texts and labels teach nothing. The id only helps to choose rows."""
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sample = about(known, rows, F.col(text_col)).select(text_col, lang_col).toPandas()
+    sample = about(known, rows, F.col(text_col), F.col(id_col)).select(text_col, lang_col).toPandas()
     return fit_language_model(sample[text_col].tolist(), sample[lang_col].tolist())
 
 

@@ -11,10 +11,11 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
-def about(df: DataFrame, rows: int, key: Column) -> DataFrame:
+def about(df: DataFrame, rows: int, *key: Column) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all, if there are no more.
 
+    Rows of one key are taken together, so it should tell copies apart.
     The choice is the same on every run and needs one count, but no shuffle.
     """
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)

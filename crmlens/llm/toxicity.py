@@ -154,10 +154,10 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> Tox
     return model
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", rows: int = 6000) -> ToxicityModel:
-    """Fit a model on about ``rows`` of the labelled rows; null texts and labels teach nothing."""
+def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", rows: int = 6000, id_col: str = "doc_id") -> ToxicityModel:
+    """Fit a model on about ``rows`` of the labelled rows; null texts and labels teach nothing. The id only helps to choose rows."""
     known = labelled.where(F.col(text_col).isNotNull() & F.col(toxic_col).isNotNull())
-    sample = about(known, rows, F.col(text_col)).select(text_col, F.col(toxic_col).cast("int").alias("toxic")).toPandas()
+    sample = about(known, rows, F.col(text_col), F.col(id_col)).select(text_col, F.col(toxic_col).cast("int").alias("toxic")).toPandas()
     return fit_toxicity_model(sample[text_col].tolist(), sample["toxic"].tolist())
 
 

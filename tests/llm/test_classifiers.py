@@ -1,7 +1,9 @@
 """Classifiers are taught and tested on sentences made up here from small word lists."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from crmlens.llm import language, toxicity
 from crmlens.llm.language import fit_language_model, predict_languages
 from crmlens.llm.toxicity import _marginals, chain_odds, fit_toxicity_model, score_toxicity, without_toxic
 
@@ -71,3 +73,12 @@ def test_marginals_equal_summing_over_all_taggings():
             mass[k, tags[k]] += total
     assert np.allclose(_marginals(padded[None, :8], links)[0][0, :6], np.log(mass[:, 1] / mass[:, 0]))
     assert chain_odds(rng.normal(size=200), links).shape == (200,)
+
+
+def test_copies_are_sampled_like_other_rows(spark, monkeypatch):
+    text = F.when(F.col("id") % 3 == 0, "a copied text").otherwise(F.concat(F.lit("text "), F.col("id").cast("string")))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit(0).alias("toxic"))
+    monkeypatch.setattr(language, "fit_language_model", lambda texts, labels: texts)
+    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda texts, labels: texts)
+    for texts in (language.learn_languages(docs, rows=600), toxicity.learn_toxicity(docs, rows=600)):
+        assert 450 < len(texts) < 750 and 130 < texts.count("a copied text") < 270
