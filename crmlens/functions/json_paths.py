@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -72,5 +72,5 @@ def json_paths(record: Column) -> Column:
     """Array of ``struct(path, kind)`` for a column of JSON record texts."""
     from crmlens.session import ship_code
 
-    ship_code()
+    ship_code(SparkSession.active())
     return _paths_udf(record)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+_shipped: set[str] = set()  # applications that have the package's code
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
@@ -50,15 +54,19 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_code() -> None:
-    """Let executors run the package's task code without having it installed.
+def ship_code(spark: SparkSession) -> None:
+    """Let executors import this package without having it installed.
 
-    The few steps that run Python inside tasks (workbook codec, JSON path
-    walker, paged source) are pickled with their module's code by value, so
-    the workers need not import ``crmlens``. Installing the package on the
-    executors, or ``addPyFile`` of a zip, works as well.
+    Some steps run Python inside tasks. Their workers get the package as a zip,
+    which Spark sends to each executor once per application. A package that was
+    itself given as a zip (``--py-files``) is there already.
     """
-    import crmlens
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(crmlens)
+    source, application = Path(__file__).parent, spark.sparkContext.applicationId
+    if application in _shipped or not source.is_dir():
+        return
+    archive = f"{tempfile.mkdtemp(prefix='crmlens-code-')}/crmlens.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for file in sorted(source.rglob("*.py")):
+            out.write(file, file.relative_to(source.parent))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(application)

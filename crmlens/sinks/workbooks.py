@@ -42,7 +42,7 @@ def encode_workbooks(
     A group's rows are sorted by the columns ``order`` and numbered on through
     its workbooks, each of at most ``max_rows`` rows. A null group is a group.
     """
-    ship_code()
+    ship_code(df.sparkSession)
     columns = [c for c in df.columns if c != group_col]
     placed = with_global_position(df, [F.col(group_col), *map(F.col, order)], "_at")
     starts = placed.groupBy(F.col(group_col).alias("_group")).agg(F.min("_at").alias("_start"))
@@ -70,7 +70,7 @@ def write_files(workbooks: DataFrame, folder: str) -> None:
     place, so a task lost mid-write leaves no partial workbook and its retry
     simply writes the file again.
     """
-    ship_code()
+    ship_code(workbooks.sparkSession)
 
     def write(rows) -> None:
         store, target = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder.removeprefix("file:")))

@@ -29,7 +29,7 @@ def read_sheet(spark: SparkSession, path: str, sheet: str = ROSTER_SHEET, schema
     name. Adds ``workbook`` (the file) and ``position`` (0-based data row).
     Workbooks without the sheet contribute nothing.
     """
-    ship_code()
+    ship_code(spark)
     target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = [f.name for f in target.fields]
     raw_schema = StructType(
