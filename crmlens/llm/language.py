@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.samples import about
 from crmlens.llm.words import WordRecords
+from crmlens.session import ship_code
 
 BUCKETS = 1 << 15
 SIZE = 16
@@ -168,6 +169,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     with score 0. ``accepted`` is false where the score is below what the model's own languages reach.
     Repeated rows are repeated; other columns play no part.
     """
+    ship_code(docs.sparkSession)
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.session import ship_code
+
 # Sentences that licences are known for, as words in lower case.
 SENTENCES = {
     "apache-line": "licensed under the apache license version 2 0",
@@ -182,7 +184,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Null and empty texts have none. Repeated rows are scanned each; other columns play no part.
     """
-
+    ship_code(docs.sparkSession)
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

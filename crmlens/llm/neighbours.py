@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlens.session import fresh_dir
+from crmlens.session import fresh_dir, ship_code
 
 SHARD_ROWS = 50_000
 QUERY_ROWS = 1024  # queries that visit a shard together
@@ -151,6 +151,7 @@ def nearest_neighbours(
     length and never with rows of its own id. With fewer than ``k`` candidates all are returned. Of
     repeated query rows one counts; repeated candidates are found as often as they occur.
     """
+    ship_code(vectors.sparkSession)
     spark = vectors.sparkSession
     path = fresh_dir(spark, "vantage-trees")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.llm.words import cached_encoder
-from crmlens.session import fresh_dir
+from crmlens.session import fresh_dir, ship_code
 
 # Tokens that a task packs at once; with their ids in memory, four bytes each.
 POOL_TOKENS = 6_000_000
@@ -140,6 +140,7 @@ def pack_documents(
     often as they occur, and other columns are left out. The pieces are kept in the shared folder, so
     that reading the result twice gives one packing.
     """
+    ship_code(docs.sparkSession)
     spark = docs.sparkSession
     folder = fresh_dir(spark, "packing")
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from crmlens.session import ship_code
+
 _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -265,6 +267,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", found_col:
     tokens or keys. Texts keep their length; null and empty texts stay so. With ``found_col``, a column
     of that name lists kind, start and end of each replaced value. ``reverse`` restores the originals.
     """
+    ship_code(docs.sparkSession)
     place = docs.columns.index(text_col)
     schema = StructType(list(docs.schema.fields))
     if found_col:

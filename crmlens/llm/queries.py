@@ -8,7 +8,9 @@ environment variable ``TOKENIZER_DIR`` unless a path is given.
 from __future__ import annotations
 
 import os
+import string
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from crmlens.llm import (
     contamination,
     language,
     licences,
+    manifest,
     neighbours,
     packing,
     pseudonyms,
     similar_documents,
+    similar_vectors,
     token_counts,
     token_shards,
     toxicity,
+    whitening,
 )
 from crmlens.llm.samples import fold
 from crmlens.session import fresh_dir
@@ -98,3 +103,46 @@ def licence_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with the component that 85 % equal runs of four words put them in."""
     return similar_documents.similar_documents(read_table(spark, sf_dir, "documents"), similar_documents.Similarity(4, 85))
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A manifest of all documents by language, tried out: in a third of them the text loses its capitals, and the proofs must tell."""
+    docs = read_table(spark, sf_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(fold("doc_id", 3) == 0, manifest.row_digest(*values, lowered))
+    leaf = manifest.row_digest(*values, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.coalesce(changed, leaf).alias("found"))
+    proved = manifest.merkle_manifest(leaves, "doc_id", "lang", "leaf")
+    root = manifest.folded(F.col("found"), F.col("proof"))
+    checked = proved.withColumn("folded_root", root)
+    siblings = F.sha2(F.array_join("proof", "").cast("binary"), 256)
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return checked.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"), "folded_root", verified)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str, components: int = 8) -> DataFrame:
+    """All vectors on their leading principal components, one row for each, as whole numbers of 1/1024 from a common zero."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(1024 * c).cast("long") + 100_000)
+    steps = vectors.where(whitening.finite(F.col("embedding"))).select("vec_id", steps.alias("steps"))
+    model = whitening.fit_whitening(steps, components, "steps")
+    if model is None:
+        model = whitening.Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+    whitened = whitening.whiten(steps, model, "steps")
+    error = whitening.covariance_error(whitened, model)
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>")
+    gaps = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count).cast("long"), x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    placed = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors with their near copies of the same label: how many, the group they form, and whether the vector stays for it."""
+    found = similar_vectors.similar_vectors(read_table(spark, sf_dir, "embeddings"), 0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

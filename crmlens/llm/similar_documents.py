@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlens.llm.shingles import mix, shingle_set
-from crmlens.session import fresh_dir, shared_dir
+from crmlens.session import fresh_dir, shared_dir, ship_code
 
 _SKETCH_WORDS = 8
 
@@ -113,6 +113,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     repeat an id are one document with several texts. Rows without an id are returned without a
     component and link nothing. Other columns play no part.
     """
+    ship_code(docs.sparkSession)
     spark = docs.sparkSession
     folder = fresh_dir(spark, "similar-documents")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.llm.words import WordRecords, byte_characters, space_units
+from crmlens.session import ship_code
 
 # How byte-level byte-pair tokenizers cut text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -179,7 +180,7 @@ def token_budgets(docs: DataFrame, tokenizer: str, limit: int, id_col: str = "do
     input row: repeated rows are repeated, null and empty texts have no bytes and no tokens, and
     other columns play no part.
     """
-
+    ship_code(docs.sparkSession)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(tokenizer)
         for batch in batches:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.token_codec import decode_ids, encode_ids
 from crmlens.llm.words import cached_encoder
+from crmlens.session import ship_code
 
 # Ids after which a block is closed. Larger blocks are coded a little better and take more memory.
 BLOCK_IDS = 400_000
@@ -38,7 +39,7 @@ def write_token_shards(
     A null or empty text is ``end_id`` alone. Repeated rows are all written, a null id comes first,
     and other columns are left out. ``path`` must be a new folder; a lost task is written again.
     """
-
+    ship_code(docs.sparkSession)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, part = cached_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         first, waiting, held = 0, [], 0
@@ -74,7 +75,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned 32-bit
     integers. A damaged block fails the read.
     """
-
+    ship_code(spark)
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):

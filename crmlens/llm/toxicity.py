@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.samples import about
 from crmlens.llm.words import WordRecords
+from crmlens.session import ship_code
 
 BUCKETS = 1 << 18
 CHAIN = 64
@@ -183,6 +184,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     probability. Null and empty texts score as texts without an offence do, and have no spans.
     Repeated rows are repeated; other columns play no part.
     """
+    ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
 
@@ -205,6 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, all columns as they were."""
+    ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 
