@@ -28,11 +28,10 @@ def tridiagonalise(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def count_below(diagonal: np.ndarray, beside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many eigenvalues of the tridiagonal matrix lie below each of ``bounds``: the negative pivots of a Sturm sequence."""
     floor = _EPS * max(np.abs(diagonal).max(initial=0), np.abs(beside).max(initial=0), np.finfo(np.float64).tiny)
-    pivot = diagonal[0] - bounds
-    below = (pivot < 0).astype(np.int64)
-    for d, b in zip(diagonal[1:], beside, strict=True):
-        pivot = np.where(np.abs(pivot) < floor, -floor, pivot)
+    pivot, below = np.ones(len(bounds)), np.zeros(len(bounds), np.int64)
+    for d, b in zip(diagonal, np.append(0, beside), strict=True):
         pivot = d - bounds - b * b / pivot
+        pivot = np.where(np.abs(pivot) < floor, -floor, pivot)
         below += pivot < 0
     return below
 

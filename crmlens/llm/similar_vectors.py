@@ -5,7 +5,8 @@ blocks of components. A cosine is a squared distance, and that is a sum over the
 blocks. So two similar vectors must, in at least one block, lie within the block's
 share of the squared distance allowed. Each block is joined on its own: space is cut into
 cells along the block's first components, and a vector also visits the neighbouring
-cells within reach. All pairs that pass in some block are then compared in full.
+cells within reach. At first only the block's own components travel, to find the vectors that
+have any partner there; the pairs of those are then compared in full.
 
 A pair counts only in the first block that it passes in, so pairs are never listed to
 find repeated ones: tasks return how many links each vector has, and for its group no
@@ -15,11 +16,12 @@ each two parts are compared in a task of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crmlens.llm.neighbours import usable
@@ -78,36 +80,19 @@ def _forest(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return label
 
 
-class _Comparison:
-    """Compares the vectors of one cell, or of two parts of it, in one block."""
-
-    def __init__(self, threshold: float, size: int):
-        self.threshold, self.borders = threshold, block_borders(size)
-        widths = np.diff(self.borders)
-        self.budgets = (2 - 2 * threshold + _SPARE) * widths / size
-
-    def links(self, block: int, home: np.ndarray, part: np.ndarray, turned: np.ndarray, exact: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows that are linked and pass in ``block`` before all others. At least one of two must be at ``home`` in the cell."""
-        within = turned[:, self.borders[block] : self.borders[block + 1]].astype(np.float64)
-        lengths = np.einsum("ij,ij->i", within, within)
-        whole = part.min() == part.max()
-        for at in range(0, len(turned), 256):
-            strip = slice(at, at + 256)
-            apart = lengths[strip, None] + lengths - 2 * within[strip] @ within.T
-            near = (apart <= self.budgets[block] + _SPARE) & (home[strip, None] | home)
-            near &= np.arange(len(turned)) > np.arange(at, min(at + 256, len(turned)))[:, None]
-            if not whole:
-                near &= part[strip, None] != part
-            left, right = np.nonzero(near)
-            for start in range(0, len(left), _PAIRS):
-                a, b = left[start : start + _PAIRS] + at, right[start : start + _PAIRS]
-                # Every task must find the same first block, so distances are summed in one and the same way.
-                parts = np.add.reduceat((turned[a].astype(np.float64) - turned[b]) ** 2, self.borders[:-1], axis=1)
-                first = np.argmax(parts <= self.budgets, axis=1) == block
-                first &= parts[:, block] <= self.budgets[block]
-                a, b = a[first], b[first]
-                linked = np.einsum("ij,ij->i", exact[a], exact[b]) >= self.threshold
-                yield a[linked], b[linked]
+def _near(points: np.ndarray, home: np.ndarray, part: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows within a squared distance of ``budget``: of different parts, if there are two, and at least one at ``home`` in the cell."""
+    points = points.astype(np.float64)
+    lengths, order, whole = np.einsum("ij,ij->i", points, points), np.arange(len(points)), part.min() == part.max()
+    for at in range(0, len(points), 256):
+        strip = slice(at, at + 256)
+        apart = lengths[strip, None] + lengths - 2 * points[strip] @ points.T
+        near = (apart <= budget + _SPARE) & (home[strip, None] | home) & (order > order[strip, None])
+        if not whole:
+            near &= part[strip, None] != part
+        left, right = np.nonzero(near)
+        for start in range(0, len(left), _PAIRS):
+            yield left[start : start + _PAIRS] + at, right[start : start + _PAIRS]
 
 
 def similar_vectors(
@@ -116,9 +101,9 @@ def similar_vectors(
     """``(id, n_links, component_id)`` per row: how many others are linked with it, and the smallest id reachable by links.
 
     Two rows are linked if their vectors' cosine is at least ``threshold``, which must be above 0, and
-    ``within_col`` is equal and not null. Vectors that are null, empty, zero or not finite throughout, and rows without an
-    id, have no links; only vectors of one length are compared. Rows that repeat an id are one vector each
-    and are linked like others. Other columns play no part.
+    ``within_col`` is equal and not null. Vectors that are null, empty, zero or not finite throughout, and
+    rows without an id, have no links; only vectors of one length are compared. Rows that repeat both id and
+    vector are linked with each other; of different vectors under one id, one counts. Other columns play no part.
     """
     spark = rows.sparkSession
     ship_code(spark)
@@ -138,13 +123,13 @@ def similar_vectors(
     classes = keep(counted.agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies")), "classes")
     several = classes.where("copies > 1")
     heads = taken.where("vector is not null").withColumns({"first": prints[0], "second": prints[1]})
-    heads = heads.join(several, ["first", "second"], "left").where("head is null or head = id").dropDuplicates(["id", "first", "second"])
+    heads = heads.join(several, ["first", "second"], "left").where("head is null or head = id").dropDuplicates(["id"])
     heads = keep(heads.select("id", "vector", "within", F.coalesce("copies", F.lit(1)).alias("copies")), "heads")
 
     most = heads.groupBy("within", F.size("vector").alias("size")).count().groupBy("size").agg(F.max("count").alias("rows")).collect()
     found = None
     for size, largest in most:  # one for each length of vectors
-        part = _linked(heads.where(F.size("vector") == size), size, largest, threshold)
+        part = _linked(heads.where(F.size("vector") == size), size, largest, threshold, keep)
         found = part if found is None else found.unionByName(part)
     if found is None:
         return members.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
@@ -157,35 +142,62 @@ def similar_vectors(
     return out.select(F.col("id").alias(id_col), n_links.cast("long").alias("n_links"), F.coalesce("component", "head").alias("component_id"))
 
 
-def _linked(heads: DataFrame, size: int, largest: int, threshold: float) -> DataFrame:
+def _in_cells(entries: DataFrame) -> GroupedData:
+    """The entries of each cell together, those of a large cell by two parts at a time."""
+    cell = ["within", "block", "cell"]
+    parts = entries.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).cast("int").alias("parts"))
+    split = entries.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    each = F.sequence(F.lit(0), F.col("parts") - 1)
+    two = F.transform(each, lambda k: F.struct(F.least(k, "part").alias("x"), F.greatest(k, "part").alias("y")))
+    return split.withColumn("two", F.explode(two)).groupBy(*cell, "two")
+
+
+def _linked(heads: DataFrame, size: int, largest: int, threshold: float, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``(id, links, root)``: parts of each vector's number of links, and for each part one vector that it reaches."""
-    borders, turn = block_borders(size), rotation(size)
-    reach = np.sqrt((2 - 2 * threshold + _SPARE) * np.diff(borders) / size)
+    borders, axes = block_borders(size), rotation(size)
+    budgets = (2 - 2 * threshold + _SPARE) * np.diff(borders) / size
     # About two of three vectors lie in the four cells around zero, so each component more makes cells four times smaller.
     sides = int(np.clip(np.ceil(np.log(max(1, largest) / CELL_ROWS) / np.log(4)), 1, BLOCK_SIZE))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matrix(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
             scaled = vectors / np.abs(vectors).max(1, keepdims=True)
             exact = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-            turned = (exact @ turn).astype(np.float32)
-            rest = batch.select(["id", "within", "copies"])
-            texts = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (turned, exact)]
-            for k in range(len(borders) - 1):
-                points = turned[:, borders[k] : borders[k + 1]][:, :sides].astype(np.float64)
-                chosen, cells, home = cells_within(points, reach[k], max(2 * reach[k], 2.0**-6))
-                at = pa.array(chosen)
-                columns = [*rest.take(at).columns, *(t.take(at) for t in texts), pa.array(np.full(len(chosen), k, np.int32)), pa.array(cells), pa.array(home)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "within", "copies", "turned", "exact", "block", "cell", "home"])
+            texts = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (exact, (exact @ axes).astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "within", "copies"]).columns, *texts], ["id", "within", "copies", "exact", "turned"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = matrix(batch["turned"], np.float32)
+            for k, (start, end) in enumerate(pairwise(borders)):
+                reach = np.sqrt(budgets[k])
+                rows, cells, home = cells_within(turned[:, start : min(end, start + sides)].astype(np.float64), reach, max(2 * reach, 2.0**-6))
+                points = pa.array([r.tobytes() for r in turned[:, start:end]], pa.binary())
+                columns = [*batch.select(["id", "within"]).columns, points]
+                values = [c.take(pa.array(rows)) for c in columns] + [pa.array(np.full(len(rows), k, np.int32)), pa.array(cells), pa.array(home)]
+                yield pa.RecordBatch.from_arrays(values, ["id", "within", "points", "block", "cell", "home"])
+
+    def partnered(key: tuple, table: pa.Table) -> pa.Table:
+        some, home = np.zeros(len(table), bool), table["home"].to_numpy()
+        for a, b in _near(matrix(table["points"], np.float32), home, table["part"].to_numpy(), budgets[key[1].as_py()]):
+            some[a] = some[b] = True
+        return table.select(["id", "within", "block", "cell", "home"]).filter(pa.array(some))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        turned = np.frombuffer(b"".join(table["turned"].to_pylist()), np.float32).reshape(-1, size)
-        exact = np.frombuffer(b"".join(table["exact"].to_pylist()), np.float64).reshape(-1, size)
-        home, part = table["home"].to_numpy(), table["part"].to_numpy()
+        ids, copies, block = table["id"].to_numpy(), table["copies"].to_numpy(), key[1].as_py()
+        turned, exact = matrix(table["turned"], np.float32), matrix(table["exact"], np.float64)
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in _Comparison(threshold, size).links(key[1].as_py(), home, part, turned, exact):
+        points = turned[:, borders[block] : borders[block + 1]]
+        for a, b in _near(points, table["home"].to_numpy(), table["part"].to_numpy(), budgets[block]):
+            # Every task must find the same first block, so distances are summed in one and the same way.
+            passed = np.add.reduceat((turned[a].astype(np.float64) - turned[b]) ** 2, borders[:-1], axis=1) <= budgets
+            linked = passed[:, block] & ~passed[:, :block].any(1)
+            linked[linked] = np.einsum("ij,ij->i", exact[a[linked]], exact[b[linked]]) >= threshold
+            a, b = a[linked], b[linked]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             moved = np.flatnonzero(root != np.arange(len(ids)))
@@ -194,11 +206,8 @@ def _linked(heads: DataFrame, size: int, largest: int, threshold: float) -> Data
         return pa.table({"id": ids[some], "links": links[some], "root": ids[root[some]]})
 
     within = heads.schema["within"].dataType.simpleString()
-    kinds = f"id long, within {within}, copies long, turned binary, exact binary, block int, cell long, home boolean"
-    entries = heads.select("id", "vector", "within", "copies").mapInArrow(place, kinds)
-    cell = ["within", "block", "cell"]
-    parts = entries.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(k, "part").alias("x"), F.greatest(k, "part").alias("y")))
-    split = entries.join(parts, cell).withColumn("part", own).withColumn("two", F.explode(others))
-    return split.groupBy(*cell, "two").applyInArrow(compare, "id long, links long, root long")
+    turned = keep(heads.select("id", "vector", "within", "copies").mapInArrow(turn, f"id long, within {within}, copies long, exact binary, turned binary"), f"turned-{size}")
+    entries = turned.select("id", "within", "turned").mapInArrow(place, f"id long, within {within}, points binary, block int, cell long, home boolean")
+    found = _in_cells(entries).applyInArrow(partnered, f"id long, within {within}, block int, cell long, home boolean")
+    likely = keep(found.distinct(), f"likely-{size}")
+    return _in_cells(likely.join(turned, ["id", "within"])).applyInArrow(compare, "id long, links long, root long")
