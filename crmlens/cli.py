@@ -15,7 +15,6 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from crmlens.functions.fiscal import DEFAULT_FISCAL_START_MONTH
 from crmlens.plans import adhoc, deal_table, jobs
@@ -69,12 +68,12 @@ def main(argv: list[str] | None = None) -> int:
         ).show(truncate=False)
     elif args.job == "query":
         records = adhoc.adhoc_query(spark, args.data, args.sql, dict(args.set) if args.set else None)
-        docs = records.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("doc"))
+        docs = adhoc.json_records(records)
         if args.target:
-            reports.write_json_documents(docs, args.target)
+            reports.write_json_documents(docs, args.target, "record")
         else:
             for row in docs.toLocalIterator():
-                print(row.doc)
+                print(row.record)
     return 0
 
 

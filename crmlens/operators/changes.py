@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmlens.operators.ordering import with_previous
+
 FEED_ONLY_COLUMNS = ("ReplayId", "IsDeleted", "ChangeType")
 
 
@@ -95,30 +97,35 @@ def stage_transitions(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
 
     Versions are the snapshot row and distinct feed events, ordered by time,
     then position (snapshot first). Consecutive versions whose stages differ
-    (null is a value) make a transition. The previous stage is found within a
-    deal-day, and for a day's first version from the last version of the
-    deal's previous active day.
+    (null is a value) make a transition.
     """
-    v = versions(snapshot, distinct_events(feed)).select(
-        "Id", "StageName", "SystemModstamp", version_rank().alias("_k"), F.to_date("SystemModstamp").alias("_day")
-    )
-    last_of_day = v.groupBy("Id", "_day").agg(F.max_by("StageName", "_k").alias("_last"))
-    prev_day = Window.partitionBy("Id").orderBy("_day")
-    carry = last_of_day.select("Id", "_day", F.lag("_last").over(prev_day).alias("_carry"),
-                               (F.row_number().over(prev_day) > 1).alias("_has_prev"))
-    in_day = Window.partitionBy("Id", "_day").orderBy("_k")
-    with_prev = v.join(carry, ["Id", "_day"]).select(
-        "Id",
-        F.col("StageName").alias("to_stage"),
-        F.when(F.row_number().over(in_day) == 1, F.col("_carry")).otherwise(F.lag("StageName").over(in_day)).alias("from_stage"),
-        ((F.row_number().over(in_day) > 1) | F.col("_has_prev")).alias("_has_from"),
-    )
-    moves = with_prev.where(F.col("_has_from") & ~F.col("from_stage").eqNullSafe(F.col("to_stage")))
-    return moves.groupBy("from_stage", "to_stage").agg(
+    v = versions(snapshot, distinct_events(feed)).select("Id", "StageName", version_rank().alias("_k"))
+    steps = with_previous(v, ["Id"], [F.col("_k")], ["StageName"])
+    moves = steps.where(F.col("previous").isNotNull() & ~F.col("previous.StageName").eqNullSafe(F.col("StageName")))
+    return moves.groupBy(F.col("previous.StageName").alias("from_stage"), F.col("StageName").alias("to_stage")).agg(
         F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("Id").alias("n_deals")
     )
 
 
+def newest_per_time(all_versions: DataFrame) -> DataFrame:
+    """Of a deal's versions with one and the same time, the last; the others never held."""
+    payload = F.struct(*[F.col(f"`{c}`") for c in all_versions.columns])
+    return all_versions.groupBy("Id", "SystemModstamp").agg(F.max_by(payload, version_rank()).alias("_w")).select("_w.*")
+
+
+def validity(all_versions: DataFrame) -> DataFrame:
+    """The history of every deal: each version with the time from which it held, and until when.
+
+    ``all_versions`` are rows of ``versions``, in any order, repeats and late ones included. The last version
+    of a deal is still valid (``valid_to`` null). A deletion ends the version before it and has no row.
+    """
+    later = with_previous(newest_per_time(all_versions), ["Id"], [F.col("SystemModstamp").desc()], ["SystemModstamp"])
+    kept = [c for c in all_versions.columns if c not in ("Id", "SystemModstamp", "ReplayId", "IsDeleted", "_src")]
+    return later.where(~F.col("IsDeleted")).select(
+        "Id", F.col("SystemModstamp").alias("valid_from"), F.col("previous.SystemModstamp").alias("valid_to"), *kept
+    )
+
+
 def winners_with_tombstones(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Newest version per deal, deleted winners kept as tombstones.
 

@@ -33,3 +33,16 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     out = indexed.join(F.broadcast(offsets), F.shiftright(F.col("_mid"), _ROW_BITS) == F.col("_pid"))
     position = (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).alias(name)
     return out.select(position, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[Column], columns: Sequence[str], name: str = "previous") -> DataFrame:
+    """``df`` with a struct of the ``columns`` of the row before it in its ``group``, in ``order``; null for a group's first row.
+
+    Rows are numbered through all groups and each is joined to its number less one, so a group of any
+    size is spread evenly over the tasks. Null group values are equal to each other.
+    """
+    placed = with_global_position(df, [*map(F.col, group), *order], "_at")
+    before = placed.select((F.col("_at") + 1).alias("_at"), F.struct(*group).alias("_group"), F.struct(*columns).alias(name))
+    same = F.col("_group").eqNullSafe(F.struct(*group))
+    joined = placed.join(before, "_at", "left").withColumn(name, F.when(same, F.col(name)))
+    return joined.select(*df.columns, name)

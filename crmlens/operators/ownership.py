@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlens.operators import filters
+from crmlens.operators.ordering import with_global_position, with_previous
 
 # Report teams: (roster team, owner column, name column), in report order.
 REPORT_TEAMS = (
@@ -34,8 +35,8 @@ REPORT_TEAMS = (
 PREFER_OLD = "old"
 PREFER_NEW = "new"
 
-# Chunk of a change with no time: after every real day.
-_LAST_CHUNK_DAY = "9999-12-31"
+# Changes per chunk of the timeline, as a power of two.
+TIMELINE_CHUNK_BITS = 16
 
 
 def owner_rows(lead_history: DataFrame, keep_null_lead: bool = False) -> DataFrame:
@@ -157,38 +158,34 @@ def ownership_timeline(
 ) -> DataFrame:
     """The team slots of each lead after every change, with the change's step.
 
-    ``rows`` must hold one row per change (deduplicated). A lead's changes are
-    cut into chunks by creation day; each chunk's last values and row count are
-    aggregated, a window over those chunk rows (at most one per day per lead)
-    gives each chunk its carried-in slots and step offset, and the fine-grained
-    window runs only within one lead-day. So a lead reassigned millions of
-    times is spread over as many tasks as it has active days.
+    ``rows`` must hold one row per change (deduplicated). All changes are numbered in replay order and cut
+    into chunks of equal length; each chunk's last values per lead are aggregated, a window over those
+    few rows gives each chunk its carried-in slots, and the fine-grained window runs only within a chunk.
+    So a lead reassigned millions of times is spread over as many tasks as its changes fill chunks.
     """
-    names = [t[0] for t in teams]
-    valued = (
-        team_values(rows, sales_member, names, prefer)
-        .withColumn("_chunk", F.coalesce(F.to_date("CreatedDate"), F.lit(_LAST_CHUNK_DAY).cast("date")))
-        .withColumn("_key", replay_key())
+    order = [F.col("LeadId"), F.col("CreatedDate").asc_nulls_last(), F.col("Id")]
+    placed = with_global_position(rows.select("LeadId", "CreatedDate", "Id", "NewValue", "OldValue"), order, "_at")
+    valued = team_values(placed, sales_member, [t[0] for t in teams], prefer).withColumn(
+        "_chunk", F.shiftright("_at", TIMELINE_CHUNK_BITS)
     )
     n = len(teams)
     per_chunk = valued.groupBy("LeadId", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max_by(F.col(f"_v{i}"), F.when(F.col(f"_v{i}").isNotNull(), F.col("_key"))).alias(f"_c{i}") for i in range(n)],
+        F.min("_at").alias("_first"),
+        *[F.max_by(F.col(f"_v{i}"), F.when(F.col(f"_v{i}").isNotNull(), F.col("_at"))).alias(f"_c{i}") for i in range(n)],
     )
-    before = Window.partitionBy("LeadId").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy("LeadId").orderBy("_chunk")
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         "LeadId",
         "_chunk",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.min("_first").over(chunks).alias("_first"),
         *[F.last(f"_c{i}", ignorenulls=True).over(before).alias(f"_in{i}") for i in range(n)],
     )
-    within = Window.partitionBy("LeadId", "_chunk").orderBy(F.col("CreatedDate").asc_nulls_last(), "Id")
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = valued.join(carry, ["LeadId", "_chunk"])
-    return out.select(
+    running = Window.partitionBy("LeadId", "_chunk").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return valued.join(carry, ["LeadId", "_chunk"]).select(
         "LeadId",
         "Id",
-        (F.col("_offset") + F.row_number().over(within)).alias("step"),
+        (F.col("_at") - F.col("_first") + 1).alias("step"),
         *[
             F.coalesce(F.last(f"_v{i}", ignorenulls=True).over(running), F.col(f"_in{i}")).alias(col)
             for i, (_, col, _) in enumerate(teams)
@@ -201,20 +198,94 @@ def owner_report_changes(
 ) -> DataFrame:
     """Leads whose owner in some team differs between two runs of the lead owner report.
 
-    One row per lead and changed team: ``LeadId``, ``team`` (the owner
-    column), ``before`` and ``after`` (null when the lead or the owner is
-    absent from that run). Leads new to or gone from the report count as changes
-    for each team they have an owner in.
+    One row per lead and changed ``Team``, with the owner's id and name in both runs; a lead
+    missing from a run has no owners there. Renamed owners are no change.
     """
-    cols = [t[1] for t in teams]
-    old = previous.select("LeadId", *[F.col(c).alias(f"_old_{c}") for c in cols])
-    new = current.select("LeadId", *[F.col(c).alias(f"_new_{c}") for c in cols])
-    both = old.join(new, "LeadId", "full")
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("team"), F.col(f"_old_{c}").alias("before"), F.col(f"_new_{c}").alias("after")) for c in cols]
+    both = previous.select(F.struct("*").alias("old"), "LeadId").join(current.select(F.struct("*").alias("new"), "LeadId"), "LeadId", "full")
+    per_team = F.array(
+        *[
+            F.struct(
+                F.lit(team).alias("Team"), F.col(f"old.{owner}").alias("old_owner"), F.col(f"new.{owner}").alias("new_owner"),
+                F.col(f"old.{name}").alias("old_name"), F.col(f"new.{name}").alias("new_name"),
+            )
+            for team, owner, name in teams
+        ]
+    )
+    return both.select("LeadId", F.inline(per_team)).where(~F.col("old_owner").eqNullSafe(F.col("new_owner")))
+
+
+def owner_field_mismatches(rows: DataFrame, report: DataFrame) -> DataFrame:
+    """Leads whose own owner fields, as of their last owner change, differ from the lead owner ``report``; its nulls don't count."""
+    fields = F.max_by(F.struct(F.col("Lead.SDROwner__c").alias("sdr"), F.col("Lead.SalesOwner__c").alias("sales")), replay_key())
+    own = rows.groupBy("LeadId").agg(fields.alias("crm"))
+    pairs = (("SDROwner__c", "crm.sdr"), ("SalesOwner__c", "crm.sales"))
+    differs = [F.col(ours).isNotNull() & ~F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in pairs]
+    return report.join(own, "LeadId").where(differs[0] | differs[1]).select(
+        "LeadId", "SDROwner__c", "SalesOwner__c", *[F.col(theirs).alias(f"crm_{ours}") for ours, theirs in pairs]
     )
-    return (
-        both.select("LeadId", F.inline(pairs))
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select("LeadId", "team", "before", "after")
+
+
+def first_handover(rows: DataFrame, sales_member: DataFrame, giving: str = "SDR Owner", taking: str = "Sales Owner") -> DataFrame:
+    """Per lead that reached the team ``giving``: who got it first and when, and who in ``taking`` was the first to get it afterwards.
+
+    ``wait_seconds`` lies between the two. Changes without a time don't count, repeated rows change nothing.
+    """
+    sets = roster_team_sets(sales_member).withColumnRenamed("Id", "NewValue")
+    reached = rows.where(F.col("CreatedDate").isNotNull()).join(sets, "NewValue").select(
+        "LeadId", "teams", F.struct(F.col("CreatedDate").alias("at"), "Id", F.col("NewValue").alias("owner")).alias("row")
     )
+    given = reached.where(F.array_contains("teams", giving)).groupBy("LeadId").agg(F.min("row").alias("given"))
+    taken = reached.where(F.array_contains("teams", taking)).join(given, "LeadId").where(F.col("row") > F.col("given"))
+    out = given.join(taken.groupBy("LeadId").agg(F.min("row").alias("taken")), "LeadId", "left")
+    wait = F.timestamp_diff("SECOND", F.col("given.at"), F.col("taken.at"))
+    return out.select(
+        "LeadId", F.col("given.owner").alias("sdr_owner"), F.col("given.at").alias("sdr_at"),
+        F.col("taken.owner").alias("sales_owner"), F.col("taken.at").alias("sales_at"), wait.alias("wait_seconds"),
+    )
+
+
+def conversion_owners(lead_history: DataFrame, sales_member: DataFrame) -> DataFrame:
+    """Per lead conversion, the SDR and the sales owner who held the lead then, with their roster names.
+
+    Conversions are replayed among the owner changes, each after those of the same time. The incoming
+    owner of a handover counts.
+    """
+    timed = filters.distinct_by_id(lead_history.where(F.col("LeadId").isNotNull() & F.col("CreatedDate").isNotNull()))
+
+    def placed(rows: DataFrame, converted: bool, *values: Column) -> DataFrame:
+        place = F.struct(F.lit(converted).alias("converted"), "Id", F.col("CreatedDate").alias("at"))
+        return rows.select("LeadId", "CreatedDate", place.alias("Id"), *values)
+
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("NewValue", "OldValue")]
+    conversions = placed(timed.where(F.col("Field") == "leadConverted"), True, *nothing)
+    replayed = placed(filters.owner_changes(timed), False, F.col("NewValue"), F.col("OldValue")).unionByName(conversions)
+    held = ownership_timeline(replayed, sales_member, REPORT_TEAMS[:2], PREFER_NEW).where("Id.converted")
+    names = roster_names(sales_member)
+    for _, owner, name in REPORT_TEAMS[:2]:
+        held = held.join(names.select(F.col("Id").alias(owner), F.col("Name").alias(name)), owner, "left")
+    return held.select(
+        "Id.Id", "LeadId", F.col("Id.at").alias("converted_at"), *[t[1] for t in REPORT_TEAMS[:2]], *[t[2] for t in REPORT_TEAMS[:2]]
+    )
+
+
+def time_per_owner(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """How long leads stay with each user or queue, from the owner changes ``rows`` (one per change).
+
+    A stay begins when a lead is handed to someone who doesn't have it yet, and ends when another gets it.
+    """
+    given = rows.where("LeadId is not null and CreatedDate is not null and NewValue is not null").select("LeadId", "CreatedDate", "Id", "NewValue")
+    steps = with_previous(given, ["LeadId"], [F.col("CreatedDate"), F.col("Id")], ["NewValue"])
+    starts = steps.where(F.col("previous").isNull() | (F.col("previous.NewValue") != F.col("NewValue"))).drop("previous")
+    stays = with_previous(starts, ["LeadId"], [F.col("CreatedDate").desc(), F.col("Id").desc()], ["CreatedDate"], "next")
+    seconds = F.timestamp_diff("SECOND", F.col("CreatedDate"), F.col("next.CreatedDate"))
+    # Each lead once per owner first, so that an owner of very many leads is counted in small parts.
+    per_lead = stays.groupBy("NewValue", "LeadId").agg(
+        F.count(seconds).alias("ended"), F.sum(seconds).alias("total"), F.max(seconds).alias("longest"),
+        F.count(F.when(F.col("next").isNull(), 1)).alias("running"),
+    )
+    totals = per_lead.groupBy(F.col("NewValue").alias("owner_id")).agg(
+        F.count(F.lit(1)).alias("n_leads"), F.sum("ended").alias("n_ended"), F.sum("total").alias("total_seconds"),
+        F.max("longest").alias("longest_seconds"), F.sum("running").alias("n_running"),
+    )
+    named = totals.join(users.select(F.col("Id").alias("owner_id"), F.col("Name").alias("name")), "owner_id", "left")
+    return named.select("owner_id", "name", "n_leads", "n_ended", "total_seconds", "longest_seconds", "n_running")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmlens import tables
 
@@ -43,3 +44,28 @@ def adhoc_query(
     """Run ``query`` over the CRM views and return its records."""
     register_views(spark, root)
     return spark.sql(query, args=dict(DEFAULT_ARGS if args is None and query == DEFAULT_QUERY else (args or {})))
+
+
+# How times and dates are written in JSON records: the CRM's wire form, whatever the session's time zone.
+WIRE_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSxx",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'",
+    "dateFormat": "yyyy-MM-dd",
+}
+OPEN_NEGOTIATIONS = """
+SELECT Id, Name, Account, CreatedDate, CloseDate, Amount FROM Opportunity
+WHERE StageName = 'Negotiation' AND CurrencyIsoCode = 'EUR'
+"""
+
+
+def json_records(records: DataFrame) -> DataFrame:
+    """Each row as one JSON text ``record``, parents nested and nulls written out; its ``Id`` stands beside it if it has one."""
+    own = [F.col("Id")] if "Id" in records.columns else []
+    return records.select(*own, F.to_json(F.struct("*"), WIRE_JSON).alias("record"))
+
+
+def adhoc_query_json(spark: SparkSession, root: str, query: str = OPEN_NEGOTIATIONS, args: Mapping[str, object] | None = None) -> DataFrame:
+    """The records of ``query`` over the CRM views as nested JSON, as the ``query`` command prints or writes them."""
+    return json_records(adhoc_query(spark, root, query, args))

@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from crmlens import tables
 from crmlens.operators import changes
-from crmlens.sinks.versioned import VersionedTable
+from crmlens.sinks import reports
+from crmlens.sinks.versioned import VersionedTable, if_present
 
 _PROGRESS = StructType([StructField("version", LongType()), StructField("last_replay_id", LongType())])
 
@@ -67,3 +68,25 @@ def run_change_merge(spark: SparkSession, root: str, target: str) -> DataFrame:
         tables.read_table(spark, root, tables.OPPORTUNITY_CHANGE),
         target,
     )
+
+
+HISTORY, VERSIONS = "history", "_versions"
+
+
+def add_to_history(spark: SparkSession, fresh: DataFrame, target: str) -> str:
+    """Take ``fresh`` versions (see ``changes.versions``) into the deal history at ``target``; returns the history's path.
+
+    All versions seen so far are kept beside it, deletions included, so a part of the feed may come late, again or
+    in pieces and the history is that of the whole feed.
+    """
+    known = if_present(lambda: reports.read_output(spark, target, VERSIONS))
+    with reports.ReportRun(spark, target) as run:
+        seen = run.write(changes.newest_per_time(fresh if known is None else known.unionByName(fresh)), VERSIONS)
+        run.write(changes.validity(seen), HISTORY)
+    return run.paths[HISTORY]
+
+
+def run_deal_history(spark: SparkSession, root: str, target: str) -> str:
+    """The history of all deals in the data folder, from their snapshot and the change feed."""
+    deals, feed = (tables.read_table(spark, root, t) for t in (tables.OPPORTUNITY, tables.OPPORTUNITY_CHANGE))
+    return add_to_history(spark, changes.versions(deals, feed), target)

@@ -15,6 +15,8 @@ from crmlens.plans import deal_table, extracts, jobs
 from crmlens.session import fresh_dir
 from crmlens.sinks import reports
 from crmlens.sources import pages as rp
+from crmlens.sources.saved_replies import file_replies
+from crmlens.sources.workbooks import sheet_rows
 
 
 def forecast_attribution(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -83,3 +85,63 @@ def lead_owners_from_pages(spark: SparkSession, root: str, target: str | None =
     """The lead owner report, from the history table landed below ``landing``."""
     target = target or fresh_dir(spark, "lead-owners-from-pages")
     return spark.read.parquet(jobs.run_lead_owners_from_pages(spark, root, f"{target}/landing", target))
+
+
+def _saved_slices(spark: SparkSession, root: str, folder: str, *marks: str) -> tuple[list[list[str]], dict]:
+    """Per mark, the first-page urls that hold it; and how to answer them from the kept replies."""
+    replies = tables.read_table(spark, root, tables.SAVED_REPLY)
+    urls = replies.where(F.col("url").contains(rp.FIRST_PAGE_MARK)).select("url")
+    found = [sorted(r.url for r in urls.where(F.col("url").contains(m)).collect()) for m in marks]
+    source = {"fetcher": "crmlens.sources.saved_replies:fetch", "fetch_arg": file_replies(replies, folder), "pause": 0.0}
+    return found, source
+
+
+# What the first url of each query's slices holds.
+OPPORTUNITY_SLICES, FORECAST_SLICES = "+FROM+Opportunity+", "+FROM+Forecast__c+"
+
+
+def live_won_opportunities(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The won-deal query read slice by slice as from the service, its kept replies standing in for it: the typed table.
+
+    Beside it lie the replies, the slices that broke off, and the records with off-format times.
+    """
+    target = target or fresh_dir(spark, "live-won-opportunities")
+    (urls,), source = _saved_slices(spark, root, f"{target}/_filed", OPPORTUNITY_SLICES)
+    return spark.read.parquet(jobs.run_live_landing(spark, rp.WON_OPPORTUNITIES, urls, target, **source)[rp.WON_OPPORTUNITIES])
+
+
+def live_first_pages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """A look at what the service holds: only the first page of each slice of the won-deal query, as typed records."""
+    target = target or fresh_dir(spark, "live-first-pages")
+    (urls,), source = _saved_slices(spark, root, f"{target}/_filed", OPPORTUNITY_SLICES)
+    return spark.read.parquet(jobs.run_live_landing(spark, rp.WON_OPPORTUNITIES, urls, target, max_pages=1, **source)[rp.WON_OPPORTUNITIES])
+
+
+def live_forecast_attribution(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole attribution job as against the service: both queries are asked, landed below ``landing``, and reported on."""
+    target = target or fresh_dir(spark, "live-attribution")
+    (won, forecast), source = _saved_slices(spark, root, f"{target}/_filed", OPPORTUNITY_SLICES, FORECAST_SLICES)
+    urls = {rp.WON_OPPORTUNITIES: won, rp.FORECASTS: forecast}
+    return spark.read.parquet(jobs.run_forecast_attribution_live(spark, urls, f"{target}/landing", target, **source)[jobs.FINAL_RAW])
+
+
+def deal_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """'history': every version of every deal with its time of validity. Later parts of the feed can be added to it."""
+    return spark.read.parquet(deal_table.run_deal_history(spark, root, target or fresh_dir(spark, "deal-history")))
+
+
+# The earlier of the two lead owner reports that are compared unless another time is given.
+EARLIER_RUN = "2026-07-01 00:00:00"
+
+
+def lead_owner_report_diff(spark: SparkSession, root: str, target: str | None = None, earlier: str = EARLIER_RUN) -> DataFrame:
+    """Leads whose SDR owner, sales owner or admin changed since ``earlier``; both reports are kept, each in its own folder."""
+    target = target or fresh_dir(spark, "lead-owner-runs")
+    jobs.run_lead_owners(spark, root, f"{target}/earlier", before=earlier)
+    jobs.run_lead_owners(spark, root, f"{target}/latest")
+    return jobs.lead_owner_changes_between_runs(spark, f"{target}/earlier", f"{target}/latest")
+
+
+def roster_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The staff in the 'Sales Members' sheets of all roster workbooks, and the workbooks that can't be read."""
+    return sheet_rows(tables.read_table(spark, root, tables.ROSTER_WORKBOOK))

@@ -180,3 +180,24 @@ def truncated_owner_ids(spark: SparkSession, root: str) -> DataFrame:
             "user_id", "full_id", "user_name", F.col("_r15").isNotNull().alias("on_roster"), "n_assignments", "n_leads"
         )
     )
+
+
+def lead_owner_field_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Leads whose SDR or sales owner field in the CRM differs from the owner that the change log gives."""
+    return ownership.owner_field_mismatches(ownership.owner_rows(_history(spark, root)), report_lead_owners(spark, root))
+
+
+def sdr_to_sales_handover(spark: SparkSession, root: str) -> DataFrame:
+    """For each lead that reached an SDR, when a sales owner took over and how long that took."""
+    return ownership.first_handover(ownership.owner_rows(_history(spark, root)), _roster(spark, root))
+
+
+def lead_conversion_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Who held each lead as SDR and as sales owner when it was converted, and so gets the credit."""
+    return ownership.conversion_owners(_history(spark, root), _roster(spark, root))
+
+
+def lead_time_per_owner(spark: SparkSession, root: str) -> DataFrame:
+    """How long leads stay with each user or queue before they move on."""
+    rows = filters.distinct_by_id(ownership.owner_rows(_history(spark, root)))
+    return ownership.time_per_owner(rows, tables.read_table(spark, root, tables.CRM_USER))

@@ -18,6 +18,8 @@ ACCOUNT = "account"
 CRM_USER = "crm_user"
 RECORD_TYPE = "record_type"
 API_PAGE = "api_page"
+SAVED_REPLY = "saved_reply"
+ROSTER_WORKBOOK = "roster_workbook"
 
 CRM_TABLES = (
     OPPORTUNITY,
@@ -29,6 +31,8 @@ CRM_TABLES = (
     CRM_USER,
     RECORD_TYPE,
     API_PAGE,
+    SAVED_REPLY,
+    ROSTER_WORKBOOK,
 )
 
 

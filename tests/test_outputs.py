@@ -3,12 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from crmlens.plans import attribution, changes, deal_table, extracts, jobs, outputs, ownership, pages
 from crmlens.sources import pages as rp
 
-import saved_pages
 from rows import assert_same, spark_rows
 
 LANDING = {"_replies", "_runs", "_errors", "_quarantine"}
@@ -45,24 +43,3 @@ def test_second_merge_goes_on_from_the_last_change(spark, sf0001, scratch):
     assert deal_table.last_applied(spark, f"{scratch}/deals", 0) is not None
     assert_same(spark_rows(outputs.merged_deals(spark, sf0001, f"{scratch}/deals")), first)
     assert [v for v in os.listdir(f"{scratch}/deals/deals") if v.startswith("v=")] == ["v=0"]
-
-
-def test_live_attribution_equals_the_landed_one(spark, sf0001, scratch):
-    """The service's replies are the saved pages of one complete run of each query."""
-    table = spark.read.parquet(f"{sf0001}/api_page.parquet")
-    runs = rp.run_status(table).where("complete").groupBy("query_name").agg(F.max_by("run_id", "last_fetch").alias("run_id"))
-    kept = table.join(runs, ["query_name", "run_id"], "left_semi").where("status = 200").select(table.columns)
-    os.makedirs(f"{scratch}/crm")
-    kept.write.parquet(f"{scratch}/crm/api_page.parquet")
-    spark.sparkContext.addPyFile(saved_pages.__file__)
-    urls = {}
-    for reply in kept.collect():
-        with open(f"{scratch}/{saved_pages.file_name(reply.url)}", "w", encoding="utf-8") as file:
-            file.write(reply.body)
-        if rp.FIRST_PAGE_MARK in reply.url:
-            urls[reply.query_name] = [reply.url]
-    jobs.run_forecast_attribution_live(
-        spark, urls, f"{scratch}/landing", f"{scratch}/live", fetcher="saved_pages:fetch", fetch_arg=scratch
-    )
-    want = pages.report_forecast_attribution_from_pages(spark, f"{scratch}/crm")
-    assert_same(spark_rows(spark.read.parquet(f"{scratch}/live/{jobs.FINAL_RAW}")), spark_rows(want))

@@ -128,12 +128,28 @@ def test_timeline_equals_plain_replay(spark, sf001):
 
 
 def test_owner_report_changes(spark):
-    cols = "LeadId string, SDROwner__c string, SalesOwner__c string, Admin string"
-    before = spark.createDataFrame([("L1", "U1", "U3", None), ("L2", "U1", None, None), ("L3", None, None, "U4")], cols)
-    after = spark.createDataFrame([("L1", "U2", "U3", None), ("L2", "U1", None, None), ("L4", "U5", None, None)], cols)
+    cols = ", ".join(f"{c} string" for c in ("LeadId", "SDROwner__c", "SalesOwner__c", "Admin", "SDR_Owner_Name", "Sales_Owner_Name", "Admin_Name"))
+    before = spark.createDataFrame([("L1", "U1", "U3", None, "Ann", "Cy", None), ("L2", "U1", *[None] * 5), ("L3", None, None, "U4", *[None] * 3)], cols)
+    after = spark.createDataFrame([("L1", "U2", "U3", None, "Bo", "Cyril", None), ("L2", "U1", *[None] * 5), ("L4", "U5", *[None] * 5)], cols)
     got = {tuple(r) for r in ownership.owner_report_changes(before, after).collect()}
     assert got == {
-        ("L1", "SDROwner__c", "U1", "U2"),
-        ("L3", "Admin", "U4", None),
-        ("L4", "SDROwner__c", None, "U5"),
+        ("L1", "SDR Owner", "U1", "U2", "Ann", "Bo"),
+        ("L3", "Admin", "U4", None, None, None),
+        ("L4", "SDR Owner", None, "U5", None, None),
     }
+    assert ownership.owner_report_changes(before, before).isEmpty()
+
+
+def test_timeline_chunks_carry_slots_on(spark, monkeypatch):
+    """One busy lead, cut into many chunks; changes without a time come last."""
+    monkeypatch.setattr(ownership, "TIMELINE_CHUNK_BITS", 2)
+    times = [None if k % 7 == 6 else dt.datetime(2026, 1, 1, k % 5) for k in range(40)]
+    rows = [(f"H{k:02}", "L1", t, f"U{k % 6}", f"U{(k + 1) % 6}") for k, t in enumerate(times)]
+    roster = spark.createDataFrame([(0, "U1", "A", "SDR Owner"), (1, "U4", "B", "Sales Owner")], "_ long, Id string, Name string, Team string")
+    table = spark.createDataFrame(rows, "Id string, LeadId string, CreatedDate timestamp_ntz, NewValue string, OldValue string")
+    slots, want = [None, None], []
+    for step, (row, _, _, new, old) in enumerate(sorted(rows, key=lambda r: (r[2] is None, r[2] or dt.datetime.min, r[0])), 1):
+        for value in (new, old):
+            slots = ["U1" if value == "U1" else slots[0], "U4" if value == "U4" else slots[1]]
+        want.append(("L1", row, step, *slots, None))
+    assert sorted(map(tuple, ownership.ownership_timeline(table, roster).collect()), key=lambda r: r[2]) == want

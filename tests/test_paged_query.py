@@ -1,42 +1,106 @@
 import datetime as dt
-import os
-
-import pyarrow.parquet as pq
-
-from crmlens.sources import pages, paged_query
-
-import saved_pages
-
-
-def test_reads_complete_chains_in_parallel(spark, sf001, scratch):
-    spark.sparkContext.addPyFile(saved_pages.__file__)
-    api_page = spark.read.parquet(f"{sf001}/api_page.parquet")
-    status = pages.run_status(api_page).where("complete").collect()
-    chosen = {}
-    for r in sorted(status, key=lambda r: r.run_id):
-        chosen.setdefault(r.query_name, r)
-    runs = {r.run_id for r in chosen.values()}
-    rows = sorted(pq.read_table(f"{sf001}/api_page.parquet").to_pylist(), key=lambda r: r["fetched_at"])
-    starts, written = set(), set()
-    for r in rows:
-        if r["run_id"] in runs and r["status"] == 200 and r["body"].startswith("{") and r["url"] not in written:
-            written.add(r["url"])
-            with open(os.path.join(scratch, saved_pages.file_name(r["url"])), "w", encoding="utf-8") as fh:
-                fh.write(r["body"])
-            if "/query/?q=" in r["url"]:
-                starts.add(r["url"])
-    starts = sorted(starts)
-    assert len(starts) == len(chosen) == 3
-    df = paged_query.read_paged_query(spark, starts, fetcher="saved_pages:fetch", fetch_arg=scratch)
-    assert df.rdd.getNumPartitions() == 3
-    assert df.count() == sum(r.records for r in chosen.values())
-    forecast_slice = starts.index(next(u for u in starts if "Forecast__c" in u))
-    typed = pages.typed_records(df.where(f"slice = {forecast_slice}").select("record"), pages.FORECASTS)
-    assert typed.columns[0] == "Id" and typed.count() > 0
-    first_only = paged_query.read_paged_query(
-        spark, starts, fetcher="saved_pages:fetch", fetch_arg=scratch, max_pages=1
-    )
-    assert {r.page for r in first_only.select("page").distinct().collect()} == {0}
+import json
+import re
+from decimal import Decimal
+
+from crmlens.plans import outputs
+from crmlens.plans.attribution import attribution_report
+from crmlens.sources import paged_query, pages, saved_replies
+
+from rows import assert_same, spark_rows
+
+
+def replies_of(rows):
+    """Kept replies as the source asks for them: url, status, fetched_at, body."""
+    return [(url, status, dt.datetime(2026, 1, 1, 0, n), body) for n, (url, status, body) in enumerate(rows)]
+
+
+def page(ids, following=None, amount="1.10"):
+    records = ", ".join(f'{{"Id": "{i}", "Amount": {amount}}}' for i in ids)
+    return f'{{"records": [{records}], "nextRecordsUrl": {json.dumps(following)}}}'
+
+
+def test_broken_slices_are_reported_and_the_others_go_on(spark, scratch):
+    rows = replies_of(
+        [
+            ("https://a.example/1", 200, page("ab", "/2")), ("https://a.example/2", 200, page("c", None, "99999999999.99")),
+            ("https://b.example/1", 200, page("d", "/2")), ("https://b.example/2", 500, "[]"),
+            ("https://c.example/1", 200, page("e", "/gone")), ("https://d.example/1", 200, "not json"),
+            ("https://e.example/1", 200, page("f", "/1")), ("https://f.example/1", 200, "[1]"), ("https://g.example/1", 200, page("")),
+        ]
+    )
+    table = spark.createDataFrame(rows, "url string, status int, fetched_at timestamp_ntz, body string")
+    filed = saved_replies.file_replies(table, f"{scratch}/filed")
+    starts = [f"https://{h}.example/1" for h in "abcdefg"]
+    source = {"fetcher": "crmlens.sources.saved_replies:fetch", "fetch_arg": filed, "pause": 0.0}
+    fetched = paged_query.read_paged_query(spark, starts, **source)
+    assert fetched.rdd.getNumPartitions() == 7
+    broken = {r.slice: (r.page, r.status) for r in paged_query.incomplete_slices(fetched).collect()}
+    assert broken == {1: (1, 500), 2: (1, 404), 3: (0, 200), 4: (1, None), 5: (0, 200)}
+    records = pages.latest_records(paged_query.complete_slices(fetched)).collect()
+    assert {r.record_id for r in records} == set("abc")
+    assert next(r.record for r in records if r.record_id == "c").endswith("99999999999.99}")
+    first_only = paged_query.read_paged_query(spark, starts, max_pages=1, **source)
+    assert {r.slice for r in paged_query.complete_slices(first_only).collect()} == {0, 1, 2, 4, 6}
+
+
+def expected_records(replies, mark):
+    """The newest copy of each record of the complete slices, walked url by url."""
+    known, newest = {r.url: r for r in replies}, {}
+    for start in (u for u in known if "/query/?q=" in u and mark in u):
+        url, chain = start, []
+        while url is not None:
+            reply = known.get(url)
+            body = json.loads(reply.body, parse_float=Decimal) if reply and reply.status == 200 else None
+            if not isinstance(body, dict) or not isinstance(body.get("records"), list):
+                chain = []
+                break
+            chain += [(reply.fetched_at, r) for r in body["records"]]
+            following = body.get("nextRecordsUrl")
+            url = following and start[: start.index("/", 8)] + following
+        for at, record in chain:
+            if record["Id"] not in newest or at >= newest[record["Id"]][0]:
+                newest[record["Id"]] = at, record
+    wire = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.000\+0000")
+    return {i: r for i, (_, r) in newest.items() if r["CreatedDate"] is None or wire.fullmatch(r["CreatedDate"])}
+
+
+def test_live_landing_gives_the_records_of_whole_slices(spark, sf001, scratch):
+    replies = spark.read.parquet(f"{sf001}/saved_reply.parquet").collect()
+    want = expected_records(replies, "+FROM+Opportunity+")
+    got = {r.Id: r for r in outputs.live_won_opportunities(spark, sf001, f"{scratch}/won").collect()}
+    assert set(got) == set(want) and want
+    for i, record in want.items():
+        assert got[i].Amount == record["Amount"] and got[i].Account_Name == (record["Account"] or {}).get("Name")
+        assert got[i].CreatedDate is None or got[i].CreatedDate.isoformat() == record["CreatedDate"][:19]
+    first = outputs.live_first_pages(spark, sf001, f"{scratch}/first")
+    starts = {r.url for r in replies if "/query/?q=" in r.url and "+FROM+Opportunity+" in r.url}
+    asked = spark.read.parquet(f"{scratch}/first/_replies_won_opportunities")
+    assert {r.url for r in asked.collect()} == starts and first.count() > 0
+
+
+def test_live_attribution_reports_on_the_landed_tables(spark, sf001, scratch):
+    got = outputs.live_forecast_attribution(spark, sf001, f"{scratch}/live")
+    won, forecast = (spark.read.parquet(f"{scratch}/live/landing/{q}") for q in (pages.WON_OPPORTUNITIES, pages.FORECASTS))
+    assert {r.Id for r in forecast.collect()} == set(expected_records(spark.read.parquet(f"{sf001}/saved_reply.parquet").collect(), "+FROM+Forecast__c+"))
+    assert_same(spark_rows(got), spark_rows(attribution_report(won, forecast)))
+    assert spark.read.parquet(f"{scratch}/live/landing/_incomplete_{pages.FORECASTS}").count() + spark.read.parquet(
+        f"{scratch}/live/landing/_incomplete_{pages.WON_OPPORTUNITIES}"
+    ).count() > 0
+
+
+def test_lost_connections_are_tried_again(monkeypatch):
+    tries = []
+
+    def fetch(url, _):
+        tries.append(url)
+        if len(tries) < 3:
+            raise ConnectionResetError("lost")
+        return paged_query.Reply(200, None, page("a"))
+
+    monkeypatch.setattr(paged_query, "_resolve", lambda _: fetch)
+    reader = paged_query.PagedQueryReader({"urls": '["https://a.example/1"]', "pause": "0"})
+    assert [row[-1] for row in reader.read(reader.partitions()[0])] == [None] and len(tries) == 3
 
 
 def test_slices_cover_every_value():

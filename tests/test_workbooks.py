@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crmlens.functions import xlsx
 from crmlens.plans import attribution, jobs
 from crmlens.sinks.workbooks import encode_workbooks, write_files
-from crmlens.sources.workbooks import read_sheet
+from crmlens.sources.workbooks import read_sheet, sheet_rows
 
 from rows import assert_same, spark_rows
 
@@ -55,12 +55,32 @@ def test_reader_handles_shared_strings_and_sparse_cells(spark, scratch):
     assert [(r._, r.Id, r.Name, r.Team, r.position) for r in rows] == [(7, None, "Ana", None, 1)]
 
 
+def test_damaged_workbooks_are_reported(spark, sf001):
+    """Made-up files beside real ones: cut short, empty, not a workbook, one that lacks a part, and one without the sheet."""
+    good = _shared_string_workbook()
+    lacking = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(lacking, "w") as new:
+        for name in old.namelist():
+            if "sharedStrings" not in name:
+                new.writestr(name, old.read(name))
+    files = {"good": good, "cut": good[: len(good) // 2], "empty": b"", "text": b"a,b", "lacking": lacking.getvalue(), "null": None,
+             "other": xlsx.encode_workbook({"Leavers": (["Id"], [["x"]])})}
+    rows = sheet_rows(spark.createDataFrame(list(files.items()), "file_name string, content binary")).collect()
+    assert {r.workbook for r in rows if r.error} == {"cut", "empty", "text", "lacking", "null"}
+    assert [(r.workbook, r.Name) for r in rows if not r.error] == [("good", "Ana")]
+    table = spark.read.parquet(f"{sf001}/roster_workbook.parquet")
+    found = sheet_rows(table)
+    assert found.where("error is not null").isEmpty()
+    holding = {r.file_name for r in table.collect() if "Sales Members" in xlsx.sheet_names(bytes(r.content))}
+    assert {r.workbook for r in found.collect()} == holding
+
+
 def test_region_workbooks_round_trip(spark, sf001, scratch):
     index = jobs.run_region_workbooks(spark, sf001, f"{scratch}/books").collect()
     report = attribution.report_forecast_attribution(spark, sf001)
     assert sum(r.n_rows for r in index) == report.count()
     schema = ", ".join(f"{c} string" for c in attribution.REPORT_COLUMNS)
-    back = read_sheet(spark, f"{scratch}/books", jobs.REGION_SHEET, schema).drop("workbook", "position")
+    back = read_sheet(spark, f"{scratch}/books", jobs.REGION_SHEET, schema).drop("workbook", "position", "error")
     as_text = report.select(*[F.col(c).cast("string").alias(c) for c in report.columns])
     got = spark_rows(back.select(*[F.regexp_replace(c, " ", "T").alias(c) if "Created" in c else F.col(c) for c in back.columns]))
     want = spark_rows(as_text.select(*[F.regexp_replace(c, " ", "T").alias(c) if "Created" in c else F.col(c) for c in as_text.columns]))
