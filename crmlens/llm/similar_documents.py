@@ -1,11 +1,12 @@
 """Documents linked by the Jaccard similarity of their word shingles, exactly.
 
 Texts with one and the same set form a class and are searched once. For the rest,
-a set's hashes are cut at fixed borders into more parts than two similar sets can
-differ in, so similar sets agree in a whole part. An index list holds the sets that
-share a part, ordered by size and by the number of hashes before that part. Both
-numbers bound how much two sets can still share, which lets a probe skip the
-blocks of a list where the bound is too low.
+each set's hashes are put in one common order, rare ones first. Two similar sets then
+share one of their first few hashes, so an index list per hash holds the sets that have
+it among those. Passages that many documents share come late in that order and feed no list.
+Where a hash stands in two sets bounds how much they can still share. Lists are cut
+into blocks by that position, and blocks that are too far apart to hold a link are
+never brought together.
 
 Most answers follow from others. First each set is compared with one likely
 partner: the head of most of its lists, which is the set that is in the most lists. Sets linked that way are one component,
@@ -27,6 +28,9 @@ from crmlens.llm.shingles import mix, shingle_set
 from crmlens.session import fresh_dir, shared_dir, ship_code
 
 _SKETCH_WORDS = 8
+# Counters of how often hashes occur; a hash is counted where its last bits say, together with others.
+_COUNTERS, _SLICES = 1 << 16, 64
+_MEASURED = ["doc", "n", "first", "second", "counts"]
 
 
 @dataclass(frozen=True)
@@ -37,12 +41,14 @@ class Similarity:
     share: int = 80
     of: int = 100
 
-    def borders(self, largest: int) -> list[int]:
-        """The smallest size of each size class; similar sets lie in one class or in neighbouring ones."""
-        out = [1]
-        while out[-1] <= largest:
-            out.append(out[-1] * self.of // self.share + 1)
-        return out
+    def prefix(self, size: int) -> int:
+        """How many of a set's first hashes are looked at: any similar set shares one of them."""
+        return size + self.share * size // -self.of + 1
+
+    def blocks(self, following: np.ndarray) -> np.ndarray:
+        """The block of each list entry, by the number of hashes from its own on. Links lie in one block or in neighbouring ones."""
+        share = self.share / self.of
+        return np.floor(np.log(following) / np.log(1.001 + (1 - share) / share**2)).astype(np.int64)
 
     def difference(self, a: int | Column, b: int | Column) -> int | Column:
         """How many hashes at most only one of two similar sets of these sizes has."""
@@ -50,34 +56,14 @@ class Similarity:
         return F.floor(room / F.lit(self.of + self.share)) if isinstance(room, Column) else room // (self.of + self.share)
 
 
-def part_keys(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set's parts, and the number of its hashes before each, for all partners it may have."""
-    keys, before = [], []
-    own = int(np.searchsorted(borders, hashes.size, "right")) - 1
-    for size_class in (own, own + 1):
-        if size_class > own and hashes.size * rule.of // rule.share < borders[size_class]:
-            continue
-        top = borders[size_class + 1] - 1
-        most = rule.difference(top, top)
-        if not most:
-            continue  # only equal sets are similar here
-        spare = 2 + most // 16  # parts that may be empty in both sets
-        parts = most + 1 + spare
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        content = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts)
-        place = part[starts]
-        # A partner agrees in all parts but as many as the two can differ in.
-        agreed = parts - rule.difference(hashes.size, min(top, hashes.size * rule.of // rule.share))
-        if parts - starts.size >= agreed:  # then an empty part may be all that the two agree in
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), place)
-            place, content = np.append(place, empty), np.append(content, np.zeros(empty.size, np.uint64))
-            starts = np.append(starts, np.searchsorted(part, empty))
-        keys.append(mix(content ^ mix(place * np.uint64(1024) + np.uint64(size_class))))
-        before.append(starts)
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(before)
+def first_hashes(hashes: np.ndarray, rule: Similarity, seen: np.ndarray) -> np.ndarray:
+    """The set's first hashes, those with the lowest counts in ``seen`` first."""
+    counts = seen[hashes & np.uint64(seen.size - 1)]
+    length = rule.prefix(hashes.size)
+    # Only those up to the count of the last one taken need to be sorted.
+    rare = counts <= np.partition(counts, length - 1)[length - 1]
+    hashes, counts = hashes[rare], counts[rare]
+    return hashes[np.lexsort((hashes, counts))][:length]
 
 
 def _sketch(hashes: np.ndarray) -> np.ndarray:
@@ -91,19 +77,27 @@ def _parities_apart(a: Column, b: Column) -> Column:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes of ``links`` (``a``, ``b``): the smallest node each one reaches."""
+    """``(node, component)`` for the nodes of ``links`` (``a``, ``b``): the smallest node each one reaches.
+
+    Every node points to a smaller one or to itself. In each round it takes over the smallest pointer two steps
+    ahead of it and its neighbours, and hands it on to the node that it pointed to, so that whole groups
+    join at once: long chains take few rounds.
+    """
     shared_dir(links.sparkSession)
     both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    before = None
     while True:
-        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node"))
-        least = labels.join(near.agg(F.min("component").alias("near")), "node")
-        least = least.select("node", F.least("component", "near").alias("next"), "component")
-        ahead = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
-        after = least.join(ahead, "next", "left").select("node", F.least("next", "jump").alias("next"), "component").checkpoint()
-        labels = after.select("node", F.col("next").alias("component"))
-        if after.where("next <> component").isEmpty():
+        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if total == before:  # pointers only ever get smaller
             return labels
+        before = total
+        ahead = labels.join(labels.select(F.col("node").alias("component"), F.col("component").alias("top")), "component")
+        near = both.join(ahead.select(F.col("node").alias("b"), "top"), "b").groupBy(F.col("a").alias("node")).agg(F.min("top").alias("near"))
+        own = F.struct("node", F.least("near", "top").alias("component"))
+        passed = F.struct(F.col("component").alias("node"), F.col("near").alias("component"))
+        offers = ahead.join(near, "node").select(F.inline(F.array(own, passed)))
+        labels = offers.groupBy("node").agg(F.min("component").alias("component")).checkpoint()
 
 
 def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,19 +117,39 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
             sets = [shingle_set(t.as_py(), rule.words) for t in batch.column(1)]
+            if sets:
+                seen += np.bincount((np.concatenate(sets) & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
             prints = [np.array([mix(s).sum(), mix(s ^ np.uint64(0xABCDEF)).sum()], np.uint64).view(np.int64) for s in sets]
             first, second = (pa.array([int(p[k]) for p in prints], pa.int64()) for k in (0, 1))
-            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), first, second]
-            yield pa.record_batch(columns, ["doc", "n", "first", "second"])
-
-    members = keep(texts.mapInArrow(measure, "doc long, n long, first long, second long"), "members")
+            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), first, second, pa.nulls(len(sets), pa.binary())]
+            yield pa.record_batch(columns, _MEASURED)
+        # How often hashes occur goes along with the rows, in slices that are added up apart.
+        slices = seen.reshape(_SLICES, -1)
+        none = pa.nulls(_SLICES, pa.int64())
+        yield pa.record_batch([none, pa.array(range(_SLICES), pa.int64()), none, none, pa.array([x.tobytes() for x in slices])], _MEASURED)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((_SLICES, _COUNTERS // _SLICES), np.int64)
+        for batch in batches:
+            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[at] += np.frombuffer(counts.as_py(), np.int64)
+        held = np.flatnonzero(total.any(1))
+        yield pa.record_batch([pa.array(held), pa.array([total[k].tobytes() for k in held], pa.binary())], ["n", "counts"])
+
+    measured = keep(texts.mapInArrow(measure, "doc long, n long, first long, second long, counts binary"), "members")
+    members = measured.where("counts is null").drop("counts")
+    sums = measured.where("counts is not null").select("n", "counts").repartition(_SLICES, "n").mapInArrow(add, "n long, counts binary")
+    seen = np.zeros((_SLICES, _COUNTERS // _SLICES), np.int64)
+    for row in sums.collect():  # as many counters as ever
+        seen[row.n] = np.frombuffer(row.counts, np.int64)
+    order = spark.sparkContext.broadcast(seen.ravel())
     filled = members.where("n > 0 and doc is not null")
     classes = filled.groupBy("n", "first", "second").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("copies"))
     several = classes.where("copies > 1").drop("copies")
     copies = keep(filled.join(several, ["n", "first", "second"]).where("doc <> head").select("doc", "head").distinct(), "copies")
-    borders = rule.borders((members.agg(F.max("n")).first()[0] or 1) * 2)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,17 +158,19 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
                 for doc, text in zip(batch.column(0)[at : at + 256].to_pylist(), batch.column(1)[at : at + 256], strict=True):
                     hashes = shingle_set(text.as_py(), rule.words)
                     if hashes.size:
-                        keys, before = part_keys(hashes, rule, borders)
-                        rows.append((keys.view(np.int64), np.full(keys.size, doc), np.full(keys.size, hashes.size), before))
+                        keys = first_hashes(hashes, rule, order.value)
+                        before = np.arange(keys.size)
+                        rows.append((keys.view(np.int64), np.full(keys.size, doc), np.full(keys.size, hashes.size), before, rule.blocks(hashes.size - before)))
                 if rows:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["key", "doc", "n", "before"])
+                    columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)]
+                    yield pa.record_batch(columns, ["key", "doc", "n", "before", "block"])
 
     single = texts.where("doc is not null").join(copies.select("doc").distinct(), "doc", "left_anti")
-    parts = single.mapInArrow(index, "key long, doc long, n long, before long")
+    parts = single.mapInArrow(index, "key long, doc long, n long, before long, block long")
     ordered = Window.partitionBy("key").orderBy("n", "before", "doc")
     entries = parts.select("*", F.lag("doc").over(ordered).alias("previous"), F.lead("doc").over(ordered).alias("following"))
     entries = entries.where("previous is not null or following is not null")
-    lists = keep(entries.select("key", "doc", "n", "before"), "lists")
+    lists = keep(entries.select("key", "doc", "n", "before", "block"), "lists")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,13 +194,15 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are similar. Sketches rule out most others before whole sets are moved."""
 
-        def side(column: str, *values: str) -> DataFrame:
-            return sets.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
+        def side(paired: DataFrame, column: str, *values: str) -> DataFrame:
+            """``values`` of the sets that ``paired`` names in ``column``; only those are moved."""
+            named = sets.join(paired.select(F.col(column).alias("doc")).distinct(), "doc", "left_semi")
+            return named.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
 
-        narrow = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b")
+        narrow = pairs.join(side(pairs, "a", "n", "sketch"), "a").join(side(pairs, "b", "n", "sketch"), "b")
         apart = _parities_apart(F.col("a_sketch"), F.col("b_sketch"))
-        likely = narrow.where(apart <= rule.difference(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct()
-        whole = likely.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b").select("a", "b", "a_hashes", "b_hashes")
+        likely = keep(narrow.where(apart <= rule.difference(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct(), f"likely-{name}")
+        whole = likely.join(side(likely, "a", "hashes"), "a").join(side(likely, "b", "hashes"), "b").select("a", "b", "a_hashes", "b_hashes")
         return keep(whole.mapInArrow(similar, "a long, b long"), name)
 
     # What others were copied from shares more parts than any copy does, so it is in the most lists.
@@ -200,9 +218,11 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     mixed = counts.agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("several")).where("several > 1")
     open_lists = keep(placed.join(mixed.drop("several"), "key").join(sets.select("doc", "sketch"), "doc"), "open")
     # In each list, everything outside its main component against everything of other components.
-    left, right = open_lists.where("component <> main").alias("x"), open_lists.alias("y")
+    near_blocks = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("block") + step))
+    left = open_lists.where("component <> main").withColumn("block", near_blocks).alias("x")
+    right = open_lists.alias("y")
     apart = F.abs(F.col("x.before") - F.col("y.before")) + F.abs((F.col("x.n") - F.col("x.before")) - (F.col("y.n") - F.col("y.before")))
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.component") != F.col("y.component"))
     allowed = rule.difference(F.col("x.n"), F.col("y.n"))
     near &= (apart <= allowed) & (_parities_apart(F.col("x.sketch"), F.col("y.sketch")) <= allowed)
     pairs = left.join(right, near).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from crmlens.llm.shingles import shingle_set
-from crmlens.llm.similar_documents import Similarity, components, one_of_each, similar_documents
+from crmlens.llm.similar_documents import Similarity, components, first_hashes, one_of_each, similar_documents
 
 
 def plain_set(text, size):
@@ -69,6 +69,22 @@ def test_shingle_sets():
     assert np.array_equal(shingle_set("A b C d", 4), shingle_set(" a\nB c D ", 4))
 
 
-def test_components_of_a_chain(spark):
-    chain = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
+@pytest.mark.parametrize("smallest", [0, 399, 200])
+def test_components_of_a_chain_take_few_rounds(spark, monkeypatch, smallest):
+    """Links of a chain of 400 in random order of ids, the smallest id anywhere."""
+    ids = np.random.default_rng(smallest).permutation(np.arange(1, 400)).tolist()
+    ids.insert(smallest, 0)
+    chain = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "a long, b long")
+    kept, checkpoint = [], type(chain).checkpoint
+    monkeypatch.setattr(type(chain), "checkpoint", lambda self, *a: kept.append(1) or checkpoint(self, *a))
     assert {r.component for r in components(chain).collect()} == {0}
+    assert len(kept) < 20
+
+
+def test_common_passages_feed_no_lists():
+    """Pages of one template: 300 common words and 80 of their own."""
+    rule, template = Similarity(4, 85), " ".join(f"t{k}" for k in range(300))
+    sets = [shingle_set(f"{template} " + " ".join(f"p{page}w{k}" for k in range(80)), 4) for page in range(200)]
+    seen = np.bincount((np.concatenate(sets) & np.uint64((1 << 16) - 1)).astype(np.int64), minlength=1 << 16)
+    first = np.concatenate([first_hashes(s, rule, seen) for s in sets])
+    assert np.unique(first).size > 0.99 * first.size
