@@ -23,6 +23,8 @@ WINDOW = 8
 STRETCH = 4
 # More windows than this are joined by a shuffle instead of a broadcast.
 BROADCAST_WINDOWS = 1_000_000
+# Items of fewer words, such as a name, stand in any text and are no sign of the benchmark.
+LEAST_WORDS = 3
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 UNITS = (
@@ -107,13 +109,13 @@ def contaminated(
     ``changed`` tells that numbers, names or units were replaced. One row per document and item, and
     none for clean documents. Items mostly made of numbers, names and units are found word for word
     only, as with new values they can't be told from chance; those shorter than a window also only
-    as a whole. Null texts and rows without an id are passed over. Repeated rows count once, and
+    as a whole, and those of fewer than three words not at all. Null texts and rows without an id are passed over. Repeated rows count once, and
     other columns play no part.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("words"))
     size, literal = F.size("words"), F.size(F.filter("words", lambda w: ~_is_value(w)))
-    items = items.where(size > 0).withColumn("fixed", (size < WINDOW) | (literal * 2 < size))
+    items = items.where(size >= LEAST_WORDS).withColumn("fixed", (size < WINDOW) | (literal * 2 < size))
     asked = _windows(items.where(~F.col("fixed")), "item", "words")
     # Values alone would meet every table of numbers.
     asked = asked.where(F.exists(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~_is_value(w)))
@@ -131,21 +133,21 @@ def contaminated(
         met = met.union(_literal_windows(texts, lengths))
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
-    met = met.join(asked, "window")
+    met = met.join(asked, "window").join(items.select("item", size.alias("length")), "item")
     # Written once, as both joins below need the places; they are few beside the texts.
     path = fresh_dir(docs.sparkSession, "benchmark-places")
-    places = met.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    places = met.select("doc", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places.write.parquet(path)
     places = docs.sparkSession.read.schema(places.schema).parquet(path)
 
     # Lay each item over the document where they met, and compare word by word.
     hit = texts.join(places.select("doc").distinct(), "doc", "left_semi").select("doc", _words(F.col("text")).alias("words"))
-    laid = hit.join(places, "doc").join(items.withColumnRenamed("words", "question"), "item")
-    first = F.greatest(F.lit(1), F.col("shift") + 1)
-    length = F.size("question")
-    beside = F.arrays_zip(
-        F.slice("words", first, length).alias("here"), F.slice("question", first - F.col("shift"), length).alias("there")
-    )
+    first, length = F.greatest(F.lit(1), F.col("shift") + 1), F.col("length")
+    # Only the words beside the item go on from here, not the whole text for each place.
+    beside = hit.join(places, "doc").select("doc", "item", "length", "shift", F.slice("words", first, length).alias("here"))
+    laid = beside.join(items.withColumnRenamed("words", "question"), "item")
+    beside = F.arrays_zip("here", F.slice("question", first - F.col("shift"), length).alias("there"))
+
     def compared(pair: Column, k: Column) -> Column:
         here, there = _plain(pair["here"]), _plain(pair["there"])
         alike = ~F.col("fixed") & (_template(pair["here"]) == _template(pair["there"]))
@@ -165,7 +167,7 @@ def contaminated(
         )
 
     verdict = _let(F.transform(beside, compared), lambda pairs: _let(F.filter(pairs, lambda p: p["equal"]), lambda same: judged(pairs, same)))
-    laid = laid.select("doc", "item", length.alias("length"), verdict.alias("v")).where("v.consistent")
+    laid = laid.select("doc", "item", "length", verdict.alias("v")).where("v.consistent")
     laid = laid.select("doc", "item", "length", "v.alone", "v.changed", F.explode_outer("v.stretches").alias("p"))
     # An inserted word moves the rest of a passage, so stretches from several places count together, each word of the item once.
     words = laid.groupBy("doc", "item", "p.place").agg(

@@ -29,7 +29,6 @@ BUCKETS = 1 << 15
 SIZE = 16
 WINDOW = 48  # n-grams per training example
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class _GramBuckets(dict):
@@ -47,7 +46,7 @@ _BUCKET = _GramBuckets()
 
 def _letters(word: str) -> str:
     inner = word.strip(punctuation).lower()
-    return inner if inner.isalpha() else "".join(_LETTER.findall(inner))
+    return inner if inner.isalpha() else "".join(c for c in inner if c.isalpha())
 
 
 def ngram_buckets(word: str) -> list[int]:

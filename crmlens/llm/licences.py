@@ -9,7 +9,9 @@ licence by its SPDX identifier count as they are.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,9 +119,30 @@ for _licence, (_kind, _version) in GNU.items():
     if _licence != "GPL-3.0":
         _add(f"{_licence}-only", f"{_name}-line", f"licensed under the {_gnu} version {_version}")
 for _terms, _words in COMMONS.items():
-    _add(f"CC-{_terms.upper()}-4.0", f"cc-{_terms}-line", f"licensed under cc {_terms.replace('-', ' ')} 4 0")
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _cited = f"licensed under cc {_terms.replace('-', ' ')} {_version.replace('.', ' ')}"
+        _add(f"CC-{_terms.upper()}-{_version}", f"cc-{_terms}-{_version}-line", _cited)
     _add(f"CC-{_terms.upper()}-4.0", f"cc-{_terms}-notice", f"licensed under a creative commons {_words} 4 0 international license")
 
+# The ways in which everyday texts cite a licence by its name.
+CITED = {
+    "MIT": ("mit license",),
+    "Apache-2.0": ("apache license 2 0", "apache license version 2 0", "apache 2 0 license"),
+    "BSD-2-Clause": ("bsd 2 clause license", "2 clause bsd license"),
+    "BSD-3-Clause": ("bsd 3 clause license", "3 clause bsd license"),
+    "ISC": ("isc license",),
+    "MPL-2.0": ("mozilla public license 2 0", "mozilla public license version 2 0"),
+    "BSL-1.0": ("boost software license 1 0",),
+}
+for _licence, _names in CITED.items():
+    for _number, _cited in enumerate(_names):
+        for _start in ("licensed", "released", "distributed", "available"):
+            for _article in ("the ", ""):
+                if f"{_start} under {_article}{_cited}" not in SENTENCES.values():
+                    _add(_licence, f"{_licence.lower()}-{_start}-{_number}{_article.strip()}", f"{_start} under {_article}{_cited}")
+# Sentences and lines that consist of a licence's name alone, such as a heading.
+TITLES = {name: licence for licence, names in CITED.items() for cited in names for name in (cited, f"the {cited}")}
+
 # Every known sentence has one of these, so texts and sentences without them are passed over.
 _TRIGGER = re.compile(r"licen|permi|redistrib|warrant|unencumber|waived", re.IGNORECASE)
 # Notices run on after a colon, a semicolon and the "v." of a version.
@@ -128,6 +151,14 @@ _SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|(?<=\b[vV])\.|\n(?!\s*\n))+")
 _NAME = r"\(*[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?\)*"
 _IDENTIFIER = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
 _WORD = re.compile(r"[^\W_]+")
+_TITLE = re.compile(r"(?im)^[^\w\n]{0,9}\w[^\n]{0,60}licen[sc]e[^\w\n]{0,9}$|^[^\w\n]{0,9}\w[^\n]{0,60}licen[sc]e[ ,v.]{1,3}(?:version )?\d\.\d[^\w\n]{0,9}$")
+
+
+_NAMES = {sentence: name for name, sentence in SENTENCES.items()}
+_KNOWN = re.compile(f"(?<= )(?:{'|'.join(sorted(_NAMES, key=len, reverse=True))})(?= )")
+_BY_START: dict[str, list[tuple[str, list[str]]]] = {}
+for _licence, _rule in sorted(RULES, key=lambda r: -len(r[1])):
+    _BY_START.setdefault(_rule[0], []).append((_licence, _rule))
 
 
 def sentence_ids(text: str) -> list[tuple[str, int, int]]:
@@ -141,42 +172,60 @@ def sentence_ids(text: str) -> list[tuple[str, int, int]]:
             continue
         words = list(_WORD.finditer(match[0]))
         plain = " " + " ".join(w[0].lower() for w in words) + " "
-        at = 0
-        while True:
-            hits = [(plain.find(f" {s} ", at), -len(s), k) for k, s in SENTENCES.items()]
-            hits = [h for h in hits if h[0] >= 0]
-            if not hits:
-                break
-            place, size, name = min(hits)
-            first = plain.count(" ", 0, place + 1) - 1
-            last = first + SENTENCES[name].count(" ")
-            found.append((name, match.start() + words[first].start(), match.start() + words[last].end()))
-            at = place - size
+        starts = list(accumulate((len(w[0]) + 1 for w in words), initial=1))  # of each word in ``plain``
+        for known in _KNOWN.finditer(plain):
+            first, last = bisect_left(starts, known.start()), bisect_left(starts, known.end()) - 1
+            found.append((_NAMES[known[0]], match.start() + words[first].start(), match.start() + words[last].end()))
     return found
 
 
 def matched_rules(sentences: list[tuple[str, int, int]]) -> list[tuple[str, int, int, list[str]]]:
-    """Licence, start, end and identifiers of each statement. No sentence serves two statements."""
-    free, found = list(range(len(sentences))), []
-    for licence, rule in sorted(RULES, key=lambda r: -len(r[1])):
-        while True:
-            taken: list[int] = []
-            for k in free:
-                if sentences[k][0] == rule[len(taken)]:
-                    taken.append(k)
-                    if len(taken) == len(rule):
-                        break
-            if len(taken) < len(rule):
+    """Licence, start, end and identifiers of each statement. No sentence serves two statements.
+
+    A statement's sentences lie between its first one and the next of that kind, where another statement begins.
+    """
+    found, used, places = [], set(), {}
+    for k, (name, _, _) in enumerate(sentences):
+        places.setdefault(name, []).append(k)
+    for start, (name, _, _) in enumerate(sentences):
+        if start in used:
+            continue
+        same = places[name]
+        after = bisect_right(same, start)
+        end = same[after] if after < len(same) else len(sentences)
+        for licence, rule in _BY_START.get(name, ()):
+            taken = [start]
+            for part in rule[1:]:
+                own = places.get(part, [])
+                at = bisect_right(own, taken[-1])
+                while at < len(own) and own[at] in used:
+                    at += 1
+                if at == len(own) or own[at] >= end:
+                    break
+                taken.append(own[at])
+            if len(taken) == len(rule):
+                found.append((licence, sentences[start][1], sentences[taken[-1]][2], rule))
+                used.update(taken)
                 break
-            found.append((licence, sentences[taken[0]][1], sentences[taken[-1]][2], rule))
-            free = [k for k in free if k not in taken]
     return sorted(found, key=lambda f: f[1:3])
 
 
+def _titles(text: str) -> Iterator[tuple[str, int, int, list[str]]]:
+    """Lines that are a licence's name and nothing else."""
+    for line in _TITLE.finditer(text):
+        licence = TITLES.get(" ".join(w.lower() for w in _WORD.findall(line[0])))
+        if licence:
+            yield licence, *line.span(), ["title"]
+
+
 def statements(text: str) -> list[tuple[str, int, int, list[str]]]:
-    """All licence statements of a text: those made of known sentences, and identifier lines under the licence they name."""
+    """All licence statements of a text: those made of known sentences, identifier lines and headings.
+
+    A heading right above a statement of the same licence belongs to it.
+    """
     named = [(m[1], *m.span(), ["identifier-line"]) for m in _IDENTIFIER.finditer(text)]
-    return sorted(matched_rules(sentence_ids(text)) + named, key=lambda f: f[1:3])
+    found = sorted([*matched_rules(sentence_ids(text)), *named, *_titles(text)], key=lambda f: f[1:3])
+    return [f for f, following in zip_longest(found, found[1:]) if f[3] != ["title"] or not following or following[0] != f[0]]
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,6 +234,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Null and empty texts have none. Repeated rows are scanned each; other columns play no part.
     """
     ship_code(docs.sparkSession)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

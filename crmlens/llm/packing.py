@@ -2,14 +2,16 @@
 
 Every task packs what it has read with best-fit decreasing. A lower bound from
 dual feasible functions tells whether fewer sequences were possible for those
-pieces. Then the pieces of sequences with gaps are dealt out anew, over ever
-fewer tasks, and packed again, until the count meets the bound of all pieces or
-one task has seen all that is left. Full sequences never move.
+pieces. If so, the pieces of its sequences with gaps are dealt out anew, over ever
+fewer tasks, and packed again; a task that met its bound gives only its emptiest
+ones. This ends when the count meets the bound of all pieces, when a round saves no
+sequence, or when one task has seen all that is left. Full sequences never move.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +28,8 @@ from crmlens.session import fresh_dir, ship_code
 POOL_TOKENS = 6_000_000
 # A gap up to this part of a sequence isn't worth moving its pieces.
 SLACK = 0.01
-MAX_ROUNDS = 6
+# The part of its room that a task gives up for exchange though its own pieces can't do with fewer sequences.
+CERTIFIED_ROOM = 0.95
 
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 
@@ -79,9 +82,12 @@ def _pack(pieces: list[tuple], capacity: int, first_sequence: int) -> pa.RecordB
     sequence, offset = best_fit_decreasing(sizes, capacity)
     filled = np.bincount(sequence, sizes).astype(np.int64)
     gaps = capacity - filled
-    # With as few sequences as these pieces need and less than one gap's worth of room, nothing can be gained.
-    certain = filled.size == sequences_needed(np.bincount(sizes, minlength=capacity + 1))
-    loose = (gaps > capacity * SLACK) & ~(certain & (gaps.sum() <= capacity * SLACK))
+    loose = gaps > capacity * SLACK
+    if filled.size == sequences_needed(np.bincount(sizes, minlength=capacity + 1)):
+        # These pieces need so many sequences, so only what other tasks have left can save any. The emptiest hold most of the room for that.
+        emptiest = np.argsort(-gaps, kind="stable")
+        given = np.cumsum(gaps[emptiest]) - gaps[emptiest]
+        loose[emptiest[given >= CERTIFIED_ROOM * gaps.sum()]] = False
     ids, piece, start, length, data = zip(*pieces, strict=True)
     columns = [
         pa.array(ids, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
@@ -158,13 +164,15 @@ def pack_documents(
     # At most one row per length up to the capacity.
     lengths = placed.groupBy("length").count().collect()
     needed = sequences_needed(np.bincount([r[0] for r in lengths], [r[1] for r in lengths], capacity + 1).astype(np.int64))
-    for round_number in range(1, MAX_ROUNDS):
+    before = None
+    for round_number in itertools.count(1):
         loose = placed.where("open")
         tokens = loose.agg(F.sum("length")).first()[0]
         # Every sequence has one piece at offset 0.
         used = closed.unionByName(loose).where("offset = 0").count()
-        if not tokens or used <= needed or tasks == 1:
+        if not tokens or used <= needed or tasks == 1 or used == before:
             break
+        before = used
         fewer = -(-tokens // POOL_TOKENS)
         tasks = fewer if tasks is None else min(fewer, -(-tasks // 2))
         columns = loose.select("doc_id", "piece", "start", "length", "ids")

@@ -70,8 +70,15 @@ _NUMBERS = re.compile(
     """,
     re.VERBOSE,
 )
-_MAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
-_SECRET = re.compile(r"(?i)\b(?:password|passwd|token|secret|api[_-]?key)\b[\"']?\s*[:=]\s*[\"']?([\w+/.-]{6,})")
+_HOST = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+# What is assigned to a password or key, up to its closing quote or the next blank.
+_SECRET = re.compile(
+    r"""(?ix) \b(?:password|passwd|token|secret|api[_-]?key)\b ["']? \s* (?P<sign>[:=]) \s*
+    (?: (?P<quote>["']) (?P<quoted>[^\s"']{6,}) | (?P<plain>[^\s"',;]{6,}) )"""
+)
+_CLOSING = ".,;:!?)]}>"
+# A word as texts have it: a secret after a colon looks different.
+_ORDINARY = re.compile(r"[^\W\d_]?[^\W\d_A-Z]*(?:[-/'’][^\W\d_]?[^\W\d_A-Z]*)*")
 _DIGIT = re.compile(r"\d")
 
 
@@ -132,6 +139,34 @@ def _account(text: str) -> str:
     return text[:end] if text[end : end + 1] in ("", " ") else text
 
 
+def _mails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each mail address, looked for around every ``@``."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        host = _HOST.match(text, at) if start < at else None
+        end = host.end() if host else at + 1
+        if host:
+            yield start, end
+        at = text.find("@", end)
+
+
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value that is assigned to a password, token or key. Ordinary words after a colon are none."""
+    for match in _SECRET.finditer(text):
+        kind = "quoted" if match["quoted"] else "plain"
+        value = match[kind] if kind == "quoted" else match[kind].rstrip(_CLOSING)
+        if len(value) >= 6 and (kind == "quoted" or match["sign"] == "=" or not _ORDINARY.fullmatch(value)):
+            yield match.start(kind), match.start(kind) + len(value)
+
+
+def _look(day: date) -> tuple[bool, int]:
+    """What of a date shows in how it may be written: digits of the month and the day, and whether the day could be a month."""
+    return day.month > 9, (day.day > 9) + (day.day > 12)
+
+
 class Pseudonymiser:
     def __init__(self, key: bytes, reverse: bool = False):
         permutation = FeistelPermutation(key)
@@ -197,14 +232,16 @@ class Pseudonymiser:
         return None
 
     def _other_date(self, text: str, day: int, order: str) -> str:
-        widths = dict(zip(order, map(len, re.split(r"\D", text)), strict=True))
+        """The date's one pseudonym, written like ``text``. Dates that can be written alike are exchanged among themselves."""
+        look = _look(date.fromordinal(day))
         while True:
             day = _FIRST_DAY + self._move(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date")
             new = date.fromordinal(day)
-            values = {x: f"{v:0{widths[x]}d}" for x, v in (("y", new.year), ("m", new.month), ("d", new.day))}
-            # A day or month of one digit stays one, and a date that reads month first must still do so, or it could not be reversed.
-            if all(len(values[x]) == widths[x] for x in order) and (order != "mdy" or new.day > 12):
-                return _refill(text, "".join(values[x] for x in order))
+            if _look(new) == look:
+                break
+        widths = map(len, re.split(r"\D", text))
+        values = {"y": new.year, "m": new.month, "d": new.day}
+        return _refill(text, "".join(f"{values[x]:0{width}d}" for x, width in zip(order, widths, strict=True)))
 
     def social(self, text: str) -> str:
         return self._characters(text, "social")
@@ -234,10 +271,10 @@ class Pseudonymiser:
         if not text or not ("@" in text or _DIGIT.search(text) or _SECRET.search(text)):
             return text, []
         found: list[tuple[int, int, str, str]] = []
-        for match in _SECRET.finditer(text):
-            found.append((*match.span(1), "secret", self._characters(match[1], "secret")))
-        for match in _MAIL.finditer(text) if "@" in text else ():
-            found.append((*match.span(), "mail", self.mail(match[0])))
+        for start, end in _secrets(text):
+            found.append((start, end, "secret", self._characters(text[start:end], "secret")))
+        for start, end in _mails(text):
+            found.append((start, end, "mail", self.mail(text[start:end])))
         match = _NUMBERS.search(text)
         while match:
             kind = match.lastgroup if match.lastgroup else "card"

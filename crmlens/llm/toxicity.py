@@ -91,8 +91,19 @@ def _offences(seen: np.ndarray, share: float) -> np.ndarray:
     return (toxic * np.log(1 / share) - 4 * clean > needed) & (toxic > 20 * clean)
 
 
-def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
-    """Train on labelled texts. Without texts of both labels, every score is the share of toxic ones."""
+def pair_shares(emission: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The probability of each pair of tags at neighbouring words: rows of ``emission``, left word, left tag, right tag."""
+    odds, forward = _marginals(emission, links)
+    backward = odds - forward + emission
+    joint = np.zeros((*forward[:, 1:].shape, 2, 2)) + links
+    joint[..., 1, :] += forward[:, :-1, None]
+    joint[..., :, 1] += backward[:, 1:, None]
+    joint = np.exp(joint - joint.max((-1, -2), keepdims=True))
+    return joint / joint.sum((-1, -2), keepdims=True)
+
+
+def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5, most_chains: int = 12_000) -> ToxicityModel:
+    """Train on labelled texts, the field itself on at most ``most_chains`` of their chains, drawn at random. Without texts of both labels, every score is the share of toxic ones."""
     rng, label, model = np.random.default_rng(seed), np.array(toxic, float), ToxicityModel()
     if not label.size or label.min() == label.max():
         model.slope, model.shift = 0.0, 0.0 if not label.size else 4.0 * (2 * label[0] - 1)
@@ -127,26 +138,24 @@ def fit_toxicity_model(texts: list[str], toxic: list[int], seed: int = 5) -> Tox
         tags.append(tag[taken])
     chain, tag = np.concatenate(chains), np.concatenate(tags)
     if len(chain):
-        order = rng.permutation(len(chain))[:12_000]
+        order = rng.permutation(len(chain))[:most_chains]
         chain, tag = chain[order], tag[order]
         model.weights[0] = -3.0
         pace = np.full(BUCKETS, 1e-3)
         for _ in range(6):
             for batch in np.array_split(rng.permutation(len(chain)), max(min(12, len(chain)), len(chain) // 128)):
                 used = features[chain[batch]]
-                odds, _ = _marginals(model.weights[used].sum(-1), model.links)
+                emission = model.weights[used].sum(-1)
+                odds, _ = _marginals(emission, model.links)
                 shares = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
                 error = shares - tag[batch]
                 slope = np.bincount(used.ravel(), np.repeat(error.ravel(), FEATURES), BUCKETS) / len(batch)
                 slope += 1e-4 * model.weights * (slope != 0)
                 pace += slope**2
                 model.weights -= (0.3 * slope / np.sqrt(pace)).astype(np.float32)
-                for a in (0, 1):
-                    for b in (0, 1):
-                        # Neighbouring marginals stand in for the pair's own; links stay small.
-                        left, right = (shares if a else 1 - shares)[:, :-1], (shares if b else 1 - shares)[:, 1:]
-                        was = (tag[batch][:, :-1] == a) & (tag[batch][:, 1:] == b)
-                        model.links[a, b] -= 0.02 * float((left * right - was).sum()) / len(batch)
+                tagged = tag[batch].astype(int)
+                was = np.bincount((tagged[:, :-1] * 2 + tagged[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+                model.links -= 0.02 * (pair_shares(emission, model.links).sum((0, 1)) - was) / len(batch)
     highest = np.array([chain_odds(model.weights[features[d]].sum(1), model.links).max(initial=-30.0) for d in documents])
     for _ in range(2000):  # logistic calibration; the weights of both labels are balanced
         error = (model.score(highest) - label) * np.where(label > 0, 0.5 / label.mean(), 0.5 / (1 - label.mean()))

@@ -1,11 +1,13 @@
 """Classifiers are taught and tested on sentences made up here from small word lists."""
 
+import itertools
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from crmlens.llm import language, toxicity
-from crmlens.llm.language import fit_language_model, predict_languages
-from crmlens.llm.toxicity import _marginals, chain_odds, fit_toxicity_model, score_toxicity, without_toxic
+from crmlens.llm.language import fit_language_model, ngram_buckets, predict_languages
+from crmlens.llm.toxicity import _marginals, chain_odds, fit_toxicity_model, pair_shares, score_toxicity, without_toxic
 
 ENGLISH = "the house is near the river and we walk there with our friends every morning before work".split()
 GERMAN = "das haus steht nahe am fluss und wir gehen dort jeden morgen mit unseren freunden vor der arbeit".split()
@@ -82,3 +84,18 @@ def test_copies_are_sampled_like_other_rows(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda texts, labels: texts)
     for texts in (language.learn_languages(docs, rows=600), toxicity.learn_toxicity(docs, rows=600)):
         assert 450 < len(texts) < 750 and 130 < texts.count("a copied text") < 270
+
+
+def test_pair_shares_equal_summing_over_all_taggings():
+    rng = np.random.default_rng(8)
+    emission, links = rng.normal(size=(1, 5)), rng.normal(size=(2, 2))
+    joint = np.zeros((4, 2, 2))
+    for tags in itertools.product((0, 1), repeat=5):
+        weight = np.exp(emission[0] @ tags + sum(links[a, b] for a, b in itertools.pairwise(tags)))
+        for at, (a, b) in enumerate(itertools.pairwise(tags)):
+            joint[at, a, b] += weight
+    assert np.allclose(pair_shares(emission, links)[0], joint / joint.sum((1, 2), keepdims=True))
+
+
+def test_numbers_and_fractions_are_no_letters():
+    assert [ngram_buckets(w) for w in ("12", "½", "3²", "①", "_")] == [[]] * 5

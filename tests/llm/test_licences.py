@@ -1,3 +1,5 @@
+import time
+
 from crmlens.llm.licences import _TRIGGER, COMMONS, GNU, RULES, SENTENCES, scan_licences, statements
 
 MIT = (
@@ -85,10 +87,40 @@ for terms, words in COMMONS.items():
     ]
 
 
+def test_everyday_statements():
+    for licence, text in (
+        ("MIT", "This project is licensed under the MIT License"), ("Apache-2.0", "Licensed under the Apache License 2.0"),
+        ("CC-BY-3.0", "Licensed under CC BY 3.0"), ("MIT", "Words.\nMIT License\nWords."), ("Apache-2.0", "# Apache License, Version 2.0"),
+        ("MIT", f"MIT License\n\n{MIT}"),
+    ):
+        assert [f[0] for f in statements(text)] == [licence], text
+    assert statements("He holds a driving license\nThe MIT license office is closed") == []
+
+
+def test_statements_one_after_the_other():
+    """A two-clause text before a three-clause one: each keeps its own sentences."""
+    three = next(n for licence, n in NOTICES if licence == "BSD-3-Clause")
+    found = statements(f"{BSD}Some words.\n\n{three}")
+    assert [(f[0], f[1] < len(BSD), f[2] <= len(BSD)) for f in found] == [("BSD-2-Clause", True, True), ("BSD-3-Clause", False, False)]
+
+
+def test_many_statements_without_full_stops_take_linear_time():
+    def seconds(count):
+        text = "licensed under the apache license version 2 0 and " * count
+        start = time.process_time()
+        assert len(statements(text)) == count
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.02)
+
+
 def test_every_rule_finds_its_notice():
     met = []
     for licence, notice in NOTICES:
         found = statements(f"Some words. {notice}\n\nOther words.")
         assert [f[0] for f in found] == [licence], notice
         met.append((licence, found[0][3]))
-    assert all(rule in met for rule in RULES)
+    for licence, rule in RULES:
+        if (licence, rule) not in met:  # one-line statements: the sentence itself
+            assert [f[0] for f in statements(". ".join(SENTENCES[s] for s in rule))] == [licence], rule

@@ -4,6 +4,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from crmlens.llm import packing as packing_module
 from crmlens.llm.packing import best_fit_decreasing, pack_documents, sequences_needed
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -64,3 +65,15 @@ def test_sequences_stay_near_the_bound(spark):
     rows, used = packing(docs.repartition(16), 256)
     bound = sequences_needed(np.bincount([r["length"] for r in rows], minlength=257))
     assert used <= bound * 1.005 + 1
+
+
+def test_certified_tasks_keep_their_fuller_sequences():
+    """Three pieces of 98 and one of 40 need four sequences. The other pieces need three and get four, so all go on."""
+
+    def given(sizes):
+        placed = packing_module._pack([(k, 0, 0, n, b"") for k, n in enumerate(sizes)], 100, 0)
+        return placed.column(7).to_pylist()
+
+    certified = given([98, 98, 98, 40])
+    assert certified[3] and not all(certified)
+    assert all(given([22, 48, 40, 69, 29, 67, 24]))

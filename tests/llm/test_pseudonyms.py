@@ -1,6 +1,7 @@
 """All private values here are made up for the tests."""
 
 import re
+import time
 
 from crmlens.llm.pseudonyms import FeistelPermutation, Pseudonymiser, iban_check, luhn_digit, pseudonymise
 
@@ -74,3 +75,29 @@ def test_dates_of_all_orders_and_widths():
     for day in ("3/7/2021", "2024/01/05", "2024.1.5", "7/31/2021", "31-12-1999", "5.11.2020"):
         assert _replaced(day) == [("date", day)]
     assert _replaced("45/45/2021") == []
+
+
+def test_secrets_are_replaced_whole_and_words_are_left_alone():
+    for secret in ("P@ssw0rd!123", "hunter2!xyz99", "sk-Ab12_cd/34+ef=="):
+        for text in (f"password: {secret}", f"password={secret}, and", f'"api_key": "{secret}"', f"The token: {secret}."):
+            new, found = Pseudonymiser(KEY).text(text)
+            assert [(k, text[s:e]) for k, s, e in found] == [("secret", secret)], text
+            assert Pseudonymiser(KEY, reverse=True).text(new)[0] == text
+    for text in ("The secret: Patience is all", "Secret: well-known things", "a token: nothing else"):
+        assert Pseudonymiser(KEY).text(text) == (text, [])
+
+
+def test_a_date_has_one_pseudonym_however_written():
+    def other(text):
+        return [int(n) for n in re.findall(r"\d+", Pseudonymiser(KEY).text(text)[0])]
+
+    for day, month in ((3, 7), (11, 12), (25, 1), (9, 10)):
+        year, m, d = other(f"2021-{month:02}-{day:02}")
+        assert [d, m, year] == other(f"{day}/{month}/2021") == other(f"{day:02}.{month:02}.2021")
+
+
+def test_long_runs_beside_a_mail_address_take_linear_time():
+    start = time.process_time()
+    text = "a" * 300_000 + " ann@example.com " + "b." * 100_000
+    assert [k for k, _, _ in Pseudonymiser(KEY).text(text)[1]] == ["mail"]
+    assert time.process_time() - start < 5
