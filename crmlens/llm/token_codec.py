@@ -34,53 +34,62 @@ class _Mixture:
     def __init__(self, lanes: int, vocabulary: int):
         self._previous = np.zeros(lanes, np.int64)
         self._older = np.zeros(lanes, np.int64)
-        self._after = [np.full(vocabulary, -1, np.int64), np.full(_SLOTS, -1, np.int64)]
-        self._trust = [np.zeros(vocabulary, np.int64), np.zeros(_SLOTS, np.int64)]
+        # What last followed an id or a pair, times four, plus how far that is trusted.
+        self._after = np.full(vocabulary, -4, np.int32), np.full(_SLOTS, -4, np.int32)
         # By trust in both guesses: how often the pair's guess was right, the single id's, and tries.
         self._right = np.tile(np.array([[0.5], [0.5], [4.0]]), (1, 16))
         self._seen = np.zeros(vocabulary, np.int64)
         self._step = 0
         self._count()
 
+    def find(self, frequency: np.ndarray) -> np.ndarray:
+        """The ids whose part of the cumulative frequencies holds each value."""
+        if self._holders is None:
+            self._holders = np.repeat(np.arange(self._seen.size, dtype=np.int32), np.diff(self.cumulative))
+        return self._holders.take(frequency, mode="clip")
+
     def _count(self) -> None:
         room = (1 << _FREQUENCY_BITS) - self._seen.size
         frequency = 1 + self._seen * room // max(1, int(self._seen.sum()))
         self.cumulative = np.concatenate([[0], np.cumsum(frequency)])
         self.cumulative[-1] = 1 << _FREQUENCY_BITS  # what rounding left over goes to the last id
+        self._holders: np.ndarray | None = None
 
     def predict(self) -> None:
         """Sets each lane's two guesses and the width that each has in the coder's interval."""
         self._places = self._previous, (self._older * 0x9E3779B1 + self._previous * 0x85EBCA6B >> 7) & (_SLOTS - 1)
-        self.single, self.pair = self._after[0][self._places[0]], self._after[1][self._places[1]]
-        self._trusted = self._trust[0][self._places[0]], self._trust[1][self._places[1]]
+        single, pair = self._after[0].take(self._places[0]), self._after[1].take(self._places[1])
+        self.single, self.pair, self._trusted = single >> 2, pair >> 2, (single & 3, pair & 3)
         self._case = self._trusted[1] * 4 + self._trusted[0]
         shares = (self._right[:2] / self._right[2] * (_TOTAL * 31 // 32)).astype(np.int64)
-        self.pair_width = np.where(self.pair >= 0, shares[0][self._case], 0)
-        self.single_width = np.where((self.single >= 0) & (self.single != self.pair), shares[1][self._case], 0)
+        self.pair_width = shares[0].take(self._case) * (self.pair >= 0)
+        self.single_width = shares[1].take(self._case) * ((self.single >= 0) & (self.single != self.pair))
 
     def learn(self, ids: np.ndarray) -> None:
         by_pair, by_single = ids == self.pair, ids == self.single
         for k, right in ((0, by_single), (1, by_pair)):
-            self._trust[k][self._places[k]] = np.minimum(self._trusted[k] + 1, 3) * right
-            self._after[k][self._places[k]] = ids
-        outcome = np.where(by_pair, 0, np.where(by_single, 16, 32))
+            self._after[k][self._places[k]] = (ids << 2) | np.minimum(self._trusted[k] + 1, 3) * right
+        outcome = np.where(by_pair, 0, 32 - 16 * by_single)
         counts = np.bincount(self._case + outcome, minlength=48).reshape(3, 16)
         self._right[:2] += counts[:2]
         self._right[2] += counts.sum(0)
         np.add.at(self._seen, ids, 1)
-        self._older, self._previous = self._previous, ids
+        self._older, self._previous = self._previous, ids.astype(np.int64)
         self._step += 1
         if self._step % 16 == 0 or self._step & (self._step - 1) == 0:
             self._count()
 
 
-def _shifting(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Lanes whose top 16 bits are settled. An interval that is too narrow is cut so that they are."""
-    settled = (low ^ (low + width)) < _TOP
-    narrow = ~settled & (width < _BOTTOM)
+def _shifting(low: np.ndarray, width: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """Those of ``lanes`` whose top 16 bits are settled. An interval that is too narrow is cut so that they are."""
+    whole = lanes.size == low.size
+    own_low, own_width = (low, width) if whole else (low.take(lanes), width.take(lanes))
+    settled = (own_low ^ (own_low + own_width)) < _TOP
+    narrow = ~settled & (own_width < _BOTTOM)
     if narrow.any():
-        width[narrow] = (~low[narrow] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-    return settled | narrow
+        width[lanes[narrow]] = (~own_low[narrow] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
+        settled |= narrow
+    return lanes[settled]
 
 
 def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -91,7 +100,7 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     columns = np.zeros(lanes * steps, np.int64)
     columns[: ids.size] = ids
     columns = np.ascontiguousarray(columns.reshape(lanes, steps).T)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
+    low, width, every = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.arange(lanes)
     owners, words = [], []
     model = _Mixture(lanes, vocabulary)
     for column in columns:
@@ -105,9 +114,10 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
         start = np.where(by_pair, 0, np.where(by_single, model.pair_width, start))
         end = np.where(by_pair, model.pair_width, np.where(by_single, guessed, end))
         unit = width >> np.uint64(_TOTAL_BITS)
-        low += start.astype(np.uint64) * unit
-        width = (end - start).astype(np.uint64) * unit
-        while (moving := np.flatnonzero(_shifting(low, width))).size:
+        low += start.view(np.uint64) * unit
+        width = (end - start).view(np.uint64) * unit
+        moving = every
+        while (moving := _shifting(low, width, moving)).size:
             owners.append(moving)
             words.append((low[moving] >> np.uint64(48)).astype("<u2"))
             low[moving] <<= np.uint64(16)
@@ -129,14 +139,15 @@ def decode_ids(block: bytes) -> np.ndarray:
     if mark != _MARK or len(block) != _HEADER.size + 4 * lanes + 2 * n_words:
         raise ValueError("not a whole block of token ids")
     sizes = np.frombuffer(block, "<u4", lanes, _HEADER.size).astype(np.int64)
-    words = np.append(np.frombuffer(block, "<u2", n_words, _HEADER.size + 4 * lanes), np.zeros(1, "<u2")).astype(np.uint64)
     if int(sizes.sum()) != n_words:
         raise ValueError("damaged block of token ids")
-    ends = np.cumsum(sizes)
-    at = ends - sizes
+    # A lane is read on for up to four words past its end, which are zeros.
+    at = np.cumsum(sizes + 4) - sizes - 4
+    words = np.zeros(n_words + 4 * lanes, np.uint64)
+    words[np.arange(n_words) + np.repeat(4 * np.arange(lanes), sizes)] = np.frombuffer(block, "<u2", n_words, _HEADER.size + 4 * lanes)
 
     def read(lane: np.ndarray) -> np.ndarray:
-        word = np.where(at[lane] < ends[lane], words[np.minimum(at[lane], n_words)], np.uint64(0))
+        word = words.take(at.take(lane), mode="clip")
         at[lane] += 1
         return word
 
@@ -153,19 +164,20 @@ def decode_ids(block: bytes) -> np.ndarray:
         guessed = model.pair_width + model.single_width
         rest = _TOTAL - guessed
         unit = width >> np.uint64(_TOTAL_BITS)
-        place = np.minimum((code - low) // unit, np.uint64(_TOTAL - 1)).astype(np.int64)
+        place = np.minimum((code - low) // unit, np.uint64(_TOTAL - 1)).view(np.int64)
         by_pair = place < model.pair_width
         ids, start, end = np.where(by_pair, model.pair, model.single), np.where(by_pair, 0, model.pair_width), np.where(by_pair, model.pair_width, guessed)
         other = np.flatnonzero(place >= guessed)
         guess, left = guessed[other], rest[other]
         frequency = (((place[other] - guess + 1) << _FREQUENCY_BITS) - 1) // left
-        found = np.minimum(np.searchsorted(model.cumulative, frequency, "right") - 1, vocabulary - 1)
+        found = model.find(frequency)
         ids[other] = found
         start[other] = guess + (model.cumulative[found] * left >> _FREQUENCY_BITS)
         end[other] = guess + (model.cumulative[found + 1] * left >> _FREQUENCY_BITS)
-        low += start.astype(np.uint64) * unit
-        width = (end - start).astype(np.uint64) * unit
-        while (moving := np.flatnonzero(_shifting(low, width))).size:
+        low += start.view(np.uint64) * unit
+        width = (end - start).view(np.uint64) * unit
+        moving = every
+        while (moving := _shifting(low, width, moving)).size:
             code[moving] = code[moving] << np.uint64(16) | read(moving)
             low[moving] <<= np.uint64(16)
             width[moving] <<= np.uint64(16)
