@@ -1,7 +1,10 @@
-"""Bounded samples of labelled rows for fitting models."""
+"""Bounded samples of labelled rows for fitting models, and bounded parts of what tasks read."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +22,10 @@ def about(df: DataFrame, rows: int, *key: Column) -> DataFrame:
     """
     share = min(1.0, rows / max(1, df.count()))
     return df.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, for steps that take many times the memory of their input."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmlens.llm.samples import in_parts
 from crmlens.llm.shingles import mix, shingle_set
 from crmlens.session import fresh_dir, shared_dir, ship_code
 
@@ -118,7 +119,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_COUNTERS, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(t.as_py(), rule.words) for t in batch.column(1)]
             if sets:
                 seen += np.bincount((np.concatenate(sets) & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
@@ -173,7 +174,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     lists = keep(entries.select("key", "doc", "n", "before", "block"), "lists")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(t.as_py(), rule.words) for t in batch.column(1)]
             sketch = pa.array([_sketch(s).tolist() for s in sets], pa.list_(pa.int64()))
             columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), sketch, pa.array([s.tobytes() for s in sets], pa.binary())]
@@ -183,7 +184,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     sets = keep(listed.mapInArrow(sets_of, "doc long, n long, sketch array<long>, hashes binary"), "sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.llm.samples import about
+from crmlens.llm.samples import about, in_parts
 from crmlens.llm.words import WordRecords
 from crmlens.session import ship_code
 
@@ -200,7 +200,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         words = WordRecords(model.word_record, 500_000)
-        for batch in batches:
+        for batch in in_parts(batches):
             scores, each = _scored(batch.column(1), words, model)
             spans = []
             for text, odds in zip(batch.column(1), each, strict=True):
@@ -223,7 +223,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         words = WordRecords(model.word_record, 500_000)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(_scored(batch.column(place), words, model)[0] < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
