@@ -177,20 +177,11 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
         for batch in in_parts(batches):
             sets = [shingle_set(t.as_py(), rule.words) for t in batch.column(1)]
             sketch = pa.array([_sketch(s).tolist() for s in sets], pa.list_(pa.int64()))
-            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), sketch, pa.array([s.tobytes() for s in sets], pa.binary())]
+            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), sketch, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
             yield pa.record_batch(columns, ["doc", "n", "sketch", "hashes"])
 
     listed = texts.join(lists.select("doc").distinct(), "doc", "left_semi")
-    sets = keep(listed.mapInArrow(sets_of, "doc long, n long, sketch array<long>, hashes binary"), "sets")
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = np.intersect1d(x, y, assume_unique=True).size
-                linked.append(rule.of * both >= rule.share * (x.size + y.size - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    sets = keep(listed.mapInArrow(sets_of, "doc long, n long, sketch array<long>, hashes array<long>"), "sets")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are similar. Sketches rule out most others before whole sets are moved."""
@@ -203,8 +194,9 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
         narrow = pairs.join(side(pairs, "a", "n", "sketch"), "a").join(side(pairs, "b", "n", "sketch"), "b")
         apart = _parities_apart(F.col("a_sketch"), F.col("b_sketch"))
         likely = keep(narrow.where(apart <= rule.difference(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct(), f"likely-{name}")
-        whole = likely.join(side(likely, "a", "hashes"), "a").join(side(likely, "b", "hashes"), "b").select("a", "b", "a_hashes", "b_hashes")
-        return keep(whole.mapInArrow(similar, "a long, b long"), name)
+        whole = likely.join(side(likely, "a", "hashes"), "a").join(side(likely, "b", "hashes"), "b")
+        both, sizes = F.size(F.array_intersect("a_hashes", "b_hashes")), F.size("a_hashes") + F.size("b_hashes")
+        return keep(whole.where((rule.of + rule.share) * both >= rule.share * sizes).select("a", "b"), name)
 
     # What others were copied from shares more parts than any copy does, so it is in the most lists.
     lists_of = lists.groupBy("doc").agg(F.count(F.lit(1)).alias("lists"))
