@@ -31,6 +31,8 @@ from crmlens.session import fresh_dir, shared_dir, ship_code
 _SKETCH_WORDS = 8
 # Counters of how often hashes occur; a hash is counted where its last bits say, together with others.
 _COUNTERS, _SLICES = 1 << 16, 64
+# Ids sent to all tasks at most, eight bytes each.
+_BROADCAST_IDS = 1_000_000
 _MEASURED = ["doc", "n", "first", "second", "counts"]
 
 
@@ -186,15 +188,18 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are similar. Sketches rule out most others before whole sets are moved."""
 
-        def side(paired: DataFrame, column: str, *values: str) -> DataFrame:
-            """``values`` of the sets that ``paired`` names in ``column``; only those are moved."""
-            named = sets.join(paired.select(F.col(column).alias("doc")).distinct(), "doc", "left_semi")
-            return named.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
+        def side(among: DataFrame, column: str, *values: str) -> DataFrame:
+            return among.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
 
-        narrow = pairs.join(side(pairs, "a", "n", "sketch"), "a").join(side(pairs, "b", "n", "sketch"), "b")
+        def only(paired: DataFrame, column: str) -> DataFrame:
+            """The sets that ``paired`` names in ``column``, so that others need not be moved; all, if it names very many."""
+            named = paired.select(F.col(column).alias("doc")).distinct()
+            return sets.join(F.broadcast(named), "doc", "left_semi") if named.count() <= _BROADCAST_IDS else sets
+
+        narrow = pairs.join(side(sets, "a", "n", "sketch"), "a").join(side(sets, "b", "n", "sketch"), "b")
         apart = _parities_apart(F.col("a_sketch"), F.col("b_sketch"))
         likely = keep(narrow.where(apart <= rule.difference(F.col("a_n"), F.col("b_n"))).select("a", "b").distinct(), f"likely-{name}")
-        whole = likely.join(side(likely, "a", "hashes"), "a").join(side(likely, "b", "hashes"), "b")
+        whole = likely.join(side(only(likely, "a"), "a", "hashes"), "a").join(side(only(likely, "b"), "b", "hashes"), "b")
         both, sizes = F.size(F.array_intersect("a_hashes", "b_hashes")), F.size("a_hashes") + F.size("b_hashes")
         return keep(whole.where((rule.of + rule.share) * both >= rule.share * sizes).select("a", "b"), name)
 
