@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,8 +24,23 @@ def about(df: DataFrame, rows: int, *key: Column) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
 
+def small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Hand rows to Python tasks in batches of about ``size`` bytes, unless the session has its own limit.
+
+    Texts and their shingle sets are large, and Spark's default of 64 MB is held several times over for each core.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows, fewer at a time, for steps that take many times the memory of their input."""
+    """The same rows, fewer at a time, for steps that take many times the memory of their input.
+
+    At the end, freed memory goes back to the system, as the worker may sit idle beside later stages.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()

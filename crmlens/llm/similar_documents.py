@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlens.llm.samples import in_parts
+from crmlens.llm.samples import in_parts, small_batches
 from crmlens.llm.shingles import mix, shingle_set
 from crmlens.session import fresh_dir, shared_dir, ship_code
 
@@ -125,6 +125,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     ship_code(spark)
+    small_batches(spark)
     folder = fresh_dir(spark, "similar-documents")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
@@ -148,16 +149,15 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     borders = rule.borders((members.agg(F.max("n")).first()[0] or 1) * 2)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = []
-                for doc, text in zip(batch.column(0)[at : at + 256].to_pylist(), batch.column(1)[at : at + 256], strict=True):
-                    hashes = shingle_set(text.as_py(), rule.words)
-                    if hashes.size:
-                        keys, before = part_keys(hashes, rule, borders)
-                        rows.append((keys.view(np.int64), np.full(keys.size, doc), np.full(keys.size, hashes.size), before))
-                if rows:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["key", "doc", "n", "before"])
+        for batch in in_parts(batches, 256):
+            rows = []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                hashes = shingle_set(text.as_py(), rule.words)
+                if hashes.size:
+                    keys, before = part_keys(hashes, rule, borders)
+                    rows.append((keys.view(np.int64), np.full(keys.size, doc), np.full(keys.size, hashes.size), before))
+            if rows:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["key", "doc", "n", "before"])
 
     single = texts.where("doc is not null").join(copies.select("doc").distinct(), "doc", "left_anti")
     parts = single.mapInArrow(index, "key long, doc long, n long, before long")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.llm.samples import about, in_parts
+from crmlens.llm.samples import about, in_parts, small_batches
 from crmlens.llm.words import WordRecords
 from crmlens.session import ship_code
 
@@ -194,6 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Repeated rows are repeated; other columns play no part.
     """
     ship_code(docs.sparkSession)
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
 
@@ -217,6 +218,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, all columns as they were."""
     ship_code(docs.sparkSession)
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 
