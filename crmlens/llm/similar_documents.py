@@ -5,6 +5,8 @@ a set's hashes are cut at fixed borders into more parts than two similar sets ca
 differ in, so similar sets agree in a whole part. An index list holds the sets that
 share a part, with their size and the number of hashes before that part. Both
 numbers bound how much two sets can still share, and rule out most pairs of a list.
+Similar sets agree in more than one part, the more the larger they are. So a set in
+too few lists has no partner, and a pair that meets in too few is not compared.
 
 Most answers follow from others. First each set is compared with one likely
 partner: the head of most of its lists, which is the set that is in the most lists. Sets linked that way are one component,
@@ -14,6 +16,7 @@ different components are compared after that, and no list is paired in full.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +27,14 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.samples import in_parts, small_batches
 from crmlens.llm.shingles import mix, shingle_set
-from crmlens.session import fresh_dir, shared_dir, ship_code
+from crmlens.session import fresh_dir, shared_dir, ship_code, shuffles_removed
 
 _SKETCH_WORDS = 8
 # Ids sent to all tasks at most, eight bytes each.
 _BROADCAST_IDS = 1_000_000
+# Keys are gathered in so many passes over the texts, since those of one pass lie on disk at once.
+_INDEX_PASSES = 2
+_LARGEST_SET = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -52,9 +58,12 @@ class Similarity:
         return F.floor(room / F.lit(self.of + self.share)) if isinstance(room, Column) else room // (self.of + self.share)
 
 
-def part_keys(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set's parts, and the number of its hashes before each, for all partners it may have."""
-    keys, before = [], []
+def _cuts(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
+    """The ways a set is cut, one for each size class that partners may lie in.
+
+    Each is the class, the number of parts, the part of each hash, where the filled parts start, and in how many
+    parts, empty ones included, a partner agrees at least.
+    """
     own = int(np.searchsorted(borders, hashes.size, "right")) - 1
     for size_class in (own, own + 1):
         if size_class > own and hashes.size * rule.of // rule.share < borders[size_class]:
@@ -67,10 +76,21 @@ def part_keys(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> tuple
         parts = most + 1 + spare
         part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+        # A partner agrees in all parts but as many as the two can differ in.
+        yield size_class, parts, part, starts, parts - rule.difference(hashes.size, min(top, hashes.size * rule.of // rule.share))
+
+
+def fewest_shared(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> int:
+    """How many keys of ``part_keys`` a set has in common with any other that is similar, at least."""
+    return max(1, min((agreed - (parts - starts.size) for _, parts, _, starts, agreed in _cuts(hashes, rule, borders)), default=1))
+
+
+def part_keys(hashes: np.ndarray, rule: Similarity, borders: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's parts, and the number of its hashes before each, for all partners it may have."""
+    keys, before = [], []
+    for size_class, parts, part, starts, agreed in _cuts(hashes, rule, borders):
         content = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts)
         place = part[starts]
-        # A partner agrees in all parts but as many as the two can differ in.
-        agreed = parts - rule.difference(hashes.size, min(top, hashes.size * rule.of // rule.share))
         if parts - starts.size >= agreed:  # then an empty part may be all that the two agree in
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), place)
             place, content = np.append(place, empty), np.append(content, np.zeros(empty.size, np.uint64))
@@ -129,42 +149,58 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     folder = fresh_dir(spark, "similar-documents")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
+    borders = rule.borders(_LARGEST_SET)
+
     def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with shuffles_removed(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    def among(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        """``rows`` joined with ``doc`` of ``ids``. The rows are large and stay where they are, unless the ids are very many."""
+        ids = ids.select("doc").distinct()
+        return rows.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc", how)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             sets = [shingle_set(t.as_py(), rule.words) for t in batch.column(1)]
             prints = [np.array([mix(s).sum(), mix(s ^ np.uint64(0xABCDEF)).sum()], np.uint64).view(np.int64) for s in sets]
             first, second = (pa.array([int(p[k]) for p in prints], pa.int64()) for k in (0, 1))
-            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), first, second]
-            yield pa.record_batch(columns, ["doc", "n", "first", "second"])
+            fewest = pa.array([fewest_shared(s, rule, borders) if s.size else 1 for s in sets], pa.int64())
+            columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), first, second, fewest]
+            yield pa.record_batch(columns, ["doc", "n", "first", "second", "fewest"])
 
-    members = keep(texts.mapInArrow(measure, "doc long, n long, first long, second long"), "members")
+    members = keep(texts.mapInArrow(measure, "doc long, n long, first long, second long, fewest long"), "members")
     filled = members.where("n > 0 and doc is not null")
     classes = filled.groupBy("n", "first", "second").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("copies"))
     several = classes.where("copies > 1").drop("copies")
     copies = keep(filled.join(several, ["n", "first", "second"]).where("doc <> head").select("doc", "head").distinct(), "copies")
-    borders = rule.borders((members.agg(F.max("n")).first()[0] or 1) * 2)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 256):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 hashes = shingle_set(text.as_py(), rule.words)
                 if hashes.size:
                     keys, before = part_keys(hashes, rule, borders)
+                    due = keys % np.uint64(_INDEX_PASSES) == turn
+                    keys, before = keys[due], before[due]
                     rows.append((keys.view(np.int64), np.full(keys.size, doc), np.full(keys.size, hashes.size), before))
             if rows:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["key", "doc", "n", "before"])
 
-    single = texts.where("doc is not null").join(copies.select("doc").distinct(), "doc", "left_anti")
-    parts = single.mapInArrow(index, "key long, doc long, n long, before long")
+    single = among(texts.where("doc is not null"), copies, "left_anti")
     ordered = Window.partitionBy("key").orderBy("n", "before", "doc")
-    entries = parts.select("*", F.lag("doc").over(ordered).alias("previous"), F.lead("doc").over(ordered).alias("following"))
-    entries = entries.where("previous is not null or following is not null")
-    lists = keep(entries.select("key", "doc", "n", "before"), "lists")
+    for turn in range(_INDEX_PASSES):
+        parts = single.mapInArrow(functools.partial(index, turn=turn), "key long, doc long, n long, before long")
+        entries = parts.select("*", F.lag("doc").over(ordered).alias("previous"), F.lead("doc").over(ordered).alias("following"))
+        entries = entries.where("previous is not null or following is not null")
+        keep(entries.select("key", "doc", "n", "before"), f"shared/turn={turn}")
+    shared = spark.read.parquet(f"{folder}/shared").drop("turn")
+    fewest = members.groupBy("doc").agg(F.min("fewest").alias("fewest"))
+    met = shared.groupBy("doc").count().join(fewest, "doc").where("count >= fewest")
+    hopeful = keep(met.select("doc", "fewest"), "hopeful")
+    lists = keep(among(shared, hopeful, "left_semi"), "lists")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
@@ -173,8 +209,7 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
             columns = [batch.column(0), pa.array([s.size for s in sets], pa.int64()), sketch, pa.array([s.tobytes() for s in sets], pa.binary())]
             yield pa.record_batch(columns, ["doc", "n", "sketch", "hashes"])
 
-    listed = texts.join(lists.select("doc").distinct(), "doc", "left_semi")
-    sets = keep(listed.mapInArrow(sets_of, "doc long, n long, sketch array<long>, hashes binary"), "sets")
+    sets = keep(among(texts, hopeful, "left_semi").mapInArrow(sets_of, "doc long, n long, sketch array<long>, hashes binary"), "sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
@@ -192,9 +227,8 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
             return among.select(F.col("doc").alias(column), *(F.col(v).alias(f"{column}_{v}") for v in values))
 
         def only(paired: DataFrame, column: str) -> DataFrame:
-            """The sets that ``paired`` names in ``column``, so that others need not be moved; all, if it names very many."""
-            named = paired.select(F.col(column).alias("doc")).distinct()
-            return sets.join(F.broadcast(named), "doc", "left_semi") if named.count() <= _BROADCAST_IDS else sets
+            """The sets that ``paired`` names in ``column``, so that others need not be moved."""
+            return among(sets, paired.select(F.col(column).alias("doc")), "left_semi")
 
         narrow = pairs.join(side(sets, "a", "n", "sketch"), "a").join(side(sets, "b", "n", "sketch"), "b")
         apart = _parities_apart(F.col("a_sketch"), F.col("b_sketch"))
@@ -213,15 +247,17 @@ def similar_documents(docs: DataFrame, rule: Similarity, id_col: str = "doc_id",
     placed = placed.withColumn("component", F.coalesce("component", "doc"))
     counts = placed.groupBy("key", "component").count().groupBy("key")
     mixed = counts.agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("several")).where("several > 1")
-    open_lists = keep(placed.join(mixed.drop("several"), "key").join(sets.select("doc", "sketch"), "doc"), "open")
+    open_lists = keep(placed.join(mixed.drop("several"), "key").join(sets.select("doc", "sketch"), "doc").join(hopeful, "doc"), "open")
     # In each list, everything outside its main component against everything of other components.
     left, right = open_lists.where("component <> main").alias("x"), open_lists.alias("y")
     apart = F.abs(F.col("x.before") - F.col("y.before")) + F.abs((F.col("x.n") - F.col("x.before")) - (F.col("y.n") - F.col("y.before")))
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+    near &= (F.col("y.component") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))  # each pair once in a list
     allowed = rule.difference(F.col("x.n"), F.col("y.n"))
     near &= (apart <= allowed) & (_parities_apart(F.col("x.sketch"), F.col("y.sketch")) <= allowed)
-    pairs = left.join(right, near).select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
-    second = compared(pairs, "second")
+    pairs = left.join(right, near).groupBy(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+    together = pairs.agg(F.count(F.lit(1)).alias("lists"), F.min(F.greatest("x.fewest", "y.fewest")).alias("fewest"))
+    second = compared(together.where("lists >= fewest").select("a", "b"), "second")
 
     links = first.union(second).union(copies.select(F.col("doc").alias("a"), F.col("head").alias("b")))
     groups = components(links).withColumnRenamed("node", "doc")

@@ -1,10 +1,12 @@
 import re
+import time
 
 import numpy as np
 import pytest
 
 from crmlens.llm.shingles import shingle_set
-from crmlens.llm.similar_documents import Similarity, components, one_of_each, similar_documents
+from crmlens.llm.similar_documents import Similarity, components, fewest_shared, one_of_each, part_keys, similar_documents
+from crmlens.session import shuffles_removed
 
 
 def plain_set(text, size):
@@ -79,3 +81,36 @@ def test_components_of_a_chain_take_few_rounds(spark, monkeypatch, smallest):
     monkeypatch.setattr(type(chain), "checkpoint", lambda self, *a: kept.append(1) or checkpoint(self, *a))
     assert {r.component for r in components(chain).collect()} == {0}
     assert len(kept) < 20
+
+
+def test_similar_sets_share_as_many_keys_as_foretold():
+    rng, most = np.random.default_rng(11), 0
+    for rule in (Similarity(4, 85), Similarity()):
+        borders = rule.borders(1 << 40)
+        for size in [*range(1, 60), *rng.integers(60, 4000, 60).tolist()]:
+            hashes = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            gone = int(rng.integers(0, size * (rule.of - rule.share) // rule.of + 1))
+            added = max(0, (rule.of * (size - gone)) // rule.share - size)
+            other = np.unique(np.concatenate([rng.permutation(hashes)[gone:], rng.integers(0, 2**64, added, np.uint64)]))
+            both = np.intersect1d(hashes, other).size
+            assert rule.of * both >= rule.share * (size + other.size - both)
+            if gone or added:
+                shared = np.intersect1d(part_keys(hashes, rule, borders)[0], part_keys(other, rule, borders)[0]).size
+                fewest = max(fewest_shared(s, rule, borders) for s in (hashes, other))
+                assert shared >= fewest
+                most = max(most, fewest)
+    assert most > 20
+
+
+def test_shuffled_files_leave_the_disk_with_their_query(spark, scratch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, folder = spark.conf.get(setting), f"{scratch}/kept"
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = disk.getAllFiles().size()
+    with shuffles_removed(spark):
+        spark.range(5000).repartition(7, "id").write.parquet(folder)
+    ends = time.monotonic() + 20
+    while disk.getAllFiles().size() > held and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= held and spark.read.parquet(folder).count() == 5000
+    assert spark.conf.get(setting) == before
