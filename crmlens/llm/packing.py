@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlens.llm.samples import small_batches
 from crmlens.llm.words import cached_encoder
 from crmlens.session import fresh_dir, ship_code
 
@@ -31,6 +31,9 @@ SLACK = 0.01
 # The part of its room that a task gives up for exchange though its own pieces can't do with fewer sequences.
 CERTIFIED_ROOM = 0.95
 
+# Rows handed on at once.
+_ROWS = 500
+
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 
 
@@ -77,7 +80,7 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
 
 
 def _pack(pieces: list[tuple], capacity: int, first_sequence: int) -> pa.RecordBatch:
-    """``pieces`` of (doc_id, piece, start, length, ids) as placed rows; ``open`` marks those to deal out again."""
+    """Places of ``pieces`` of (doc_id, piece, start, length, ids), with their numbers for their ids; ``open`` marks those to deal out again."""
     sizes = np.array([p[3] for p in pieces], np.int64)
     sequence, offset = best_fit_decreasing(sizes, capacity)
     filled = np.bincount(sequence, sizes).astype(np.int64)
@@ -88,14 +91,23 @@ def _pack(pieces: list[tuple], capacity: int, first_sequence: int) -> pa.RecordB
         emptiest = np.argsort(-gaps, kind="stable")
         given = np.cumsum(gaps[emptiest]) - gaps[emptiest]
         loose[emptiest[given >= CERTIFIED_ROOM * gaps.sum()]] = False
-    ids, piece, start, length, data = zip(*pieces, strict=True)
+    ids, piece, start, length, _ = zip(*pieces, strict=True)
     columns = [
         pa.array(ids, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-        pa.array(data, pa.binary()), pa.array(sequence + first_sequence), pa.array(offset), pa.array(loose[sequence]),
+        pa.array(np.arange(len(pieces))), pa.array(sequence + first_sequence), pa.array(offset), pa.array(loose[sequence]),
     ]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "open"])
 
 
+def _rows(pieces: list[tuple], placed: pa.RecordBatch, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The placed rows of the ``chosen`` pieces, with their ids. These are large, so few rows are held at a time."""
+    for at in range(0, chosen.size, _ROWS):
+        some = chosen[at : at + _ROWS]
+        columns = placed.take(pa.array(some)).columns
+        columns[4] = pa.array([pieces[k][4] for k in some], pa.binary())
+        yield pa.record_batch(columns, placed.schema.names)
+
+
 def _packed(pieces: Iterator[tuple], capacity: int, round_number: int) -> Iterator[pa.RecordBatch]:
     """Pack a task's pieces pool by pool; pieces left with gaps join the next pool."""
     following = (round_number << 56) + (TaskContext.get().partitionId() << 32)
@@ -106,16 +118,18 @@ def _packed(pieces: Iterator[tuple], capacity: int, round_number: int) -> Iterat
         if held >= POOL_TOKENS:
             done = _pack(pool, capacity, following)
             following += len(pool)
-            again = np.flatnonzero(done.column(7).to_numpy(zero_copy_only=False))
-            pool = [pool[k] for k in again]
+            loose = done.column(7).to_numpy(zero_copy_only=False)
+            yield from _rows(pool, done, np.flatnonzero(~loose))
+            pool = [pool[k] for k in np.flatnonzero(loose)]
             held = sum(p[3] for p in pool)
-            yield done.filter(pc.invert(done.column(7)))
             if held >= POOL_TOKENS // 2:  # pieces that leave gaps whatever is done
-                yield _pack(pool, capacity, following)
+                yield from _rows(pool, _pack(pool, capacity, following), np.arange(len(pool)))
                 following += len(pool)
                 pool, held = [], 0
     if pool:
-        yield _pack(pool, capacity, following)
+        yield from _rows(pool, _pack(pool, capacity, following), np.arange(len(pool)))
+    pool = None
+    pa.default_memory_pool().release_unused()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[tuple]:
@@ -146,8 +160,9 @@ def pack_documents(
     often as they occur, and other columns are left out. The pieces are kept in the shared folder, so
     that reading the result twice gives one packing.
     """
-    ship_code(docs.sparkSession)
     spark = docs.sparkSession
+    ship_code(spark)
+    small_batches(spark)
     folder = fresh_dir(spark, "packing")
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

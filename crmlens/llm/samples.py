@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlens.llm.words import cached_encoder
+
 
 def fold(id_col: str, folds: int) -> Column:
     """A row's fold: the crc32 of its id, written as text, modulo ``folds``. A null id has fold -1."""
@@ -37,8 +39,10 @@ def small_batches(spark: SparkSession, size: str = "8m") -> None:
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows, fewer at a time, for steps that take many times the memory of their input.
 
-    At the end, freed memory goes back to the system, as the worker may sit idle beside later stages.
+    Token ids that the worker still keeps from an earlier step are dropped first. At the end, freed memory
+    goes back to the system, as the worker may sit idle beside later stages.
     """
+    cached_encoder.cache_clear()
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)

@@ -77,3 +77,12 @@ def test_certified_tasks_keep_their_fuller_sequences():
     certified = given([98, 98, 98, 40])
     assert certified[3] and not all(certified)
     assert all(given([22, 48, 40, 69, 29, 67, 24]))
+
+
+def test_large_pieces_are_handed_on_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing_module, "TaskContext", type("Task", (), {"get": lambda: type("Task", (), {"partitionId": lambda _: 3})()}))
+    pieces = [(k, 0, 0, 2048 - k % 7, bytes([k % 251]) * 8192) for k in range(3500)]
+    batches = list(packing_module._packed(iter(pieces), 2048, 0))
+    assert max(b.nbytes for b in batches) < 5_000_000
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], r["ids"]) for r in rows) == pieces
