@@ -89,6 +89,15 @@ def test_live_attribution_reports_on_the_landed_tables(spark, sf001, scratch):
     ).count() > 0
 
 
+def test_long_replies_are_filed_apart(spark, scratch):
+    rows = replies_of([(f"https://a.example/{k}", 200, f"{k}" + "x" * 1_000_000) for k in range(24)])
+    table = spark.createDataFrame(rows, "url string, status int, fetched_at timestamp_ntz, body string")
+    filed = saved_replies.file_replies(table, f"{scratch}/long")
+    assert int(filed.split()[0]) >= 6
+    assert all(saved_replies.fetch(url, filed) == (status, at, body) for url, status, at, body in rows)
+    assert saved_replies.fetch("https://a.example/none", filed).status == 404
+
+
 def test_lost_connections_are_tried_again(monkeypatch):
     tries = []
 
