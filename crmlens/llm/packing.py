@@ -31,6 +31,8 @@ SLACK = 0.01
 # The part of its room that a task gives up for exchange though its own pieces can't do with fewer sequences.
 CERTIFIED_ROOM = 0.95
 
+# Words whose ids a task keeps. Pieces take much memory beside them, so these are fewer than where texts are only encoded.
+_WORDS = 300_000
 # Rows handed on at once.
 _ROWS = 500
 
@@ -133,7 +135,7 @@ def _packed(pieces: Iterator[tuple], capacity: int, round_number: int) -> Iterat
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[tuple]:
-    encoder, end = cached_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = cached_encoder(tokenizer, _WORDS), np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = encoder.encode(text.as_py()) + end

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlens.llm.words import cached_encoder
+from crmlens.llm.words import drop_encoders
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -42,7 +42,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
     Token ids that the worker still keeps from an earlier step are dropped first. At the end, freed memory
     goes back to the system, as the worker may sit idle beside later stages.
     """
-    cached_encoder.cache_clear()
+    drop_encoders()
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)

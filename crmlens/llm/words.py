@@ -8,6 +8,7 @@ document's records are then one ``bytes.join``, ready for numpy.
 from __future__ import annotations
 
 import functools
+import gc
 import re
 from array import array
 from collections.abc import Callable, Iterable
@@ -69,7 +70,7 @@ class CachedEncoder:
     are treated as the library treats them by default, and none are added.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words: int = CACHE_WORDS):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._folds_case = self._encode("Ab") == self._encode("ab")
@@ -77,8 +78,8 @@ class CachedEncoder:
         # Plain words can go straight to the byte-pair model, if that gives what the library gives.
         self._lead = next((x for x in (self._bytes[32], "") if all(map(self._agrees, ("tion", "été", "Straße"), (x,) * 3))), None)
         self._bare = all(self._merge(w, "") == self._encode(w) for w in ("tion", "été", "Straße"))
-        self._first = WordRecords(self._encode_first)
-        self._led = WordRecords(self._encode_led)
+        self._first = WordRecords(self._encode_first, words)
+        self._led = WordRecords(self._encode_led, words)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -124,6 +125,13 @@ class CachedEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def cached_encoder(path: str) -> CachedEncoder:
-    """One encoder per file and Python worker, so that its cache outlives a task."""
-    return CachedEncoder(path)
+def cached_encoder(path: str, words: int = CACHE_WORDS) -> CachedEncoder:
+    """One encoder per file and Python worker, so that its cache outlives a task. It keeps up to ``words`` words of each kind."""
+    return CachedEncoder(path, words)
+
+
+def drop_encoders() -> None:
+    """Give back the memory of all encoders that this worker keeps."""
+    if cached_encoder.cache_info().currsize:
+        cached_encoder.cache_clear()
+        gc.collect()  # an encoder and its caches refer to each other

@@ -1,11 +1,14 @@
 import itertools
 import os
+import weakref
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from crmlens.llm import packing as packing_module
 from crmlens.llm.packing import best_fit_decreasing, pack_documents, sequences_needed
+from crmlens.llm.words import cached_encoder, drop_encoders
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -86,3 +89,20 @@ def test_large_pieces_are_handed_on_few_at_a_time(monkeypatch):
     assert max(b.nbytes for b in batches) < 5_000_000
     rows = [r for b in batches for r in b.to_pylist()]
     assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], r["ids"]) for r in rows) == pieces
+
+
+def test_a_packing_task_keeps_few_words(monkeypatch):
+    monkeypatch.setattr(packing_module, "_WORDS", 50)
+    texts = [" ".join(f"w{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10 % 10]}{n}" for k in range(100)) for n in "xyz"]
+    batch = pa.record_batch([pa.array([1, 2, 3]), pa.array(texts)], ["doc_id", "text"])
+    library = Tokenizer.from_file(PATH)
+    for piece, text in zip(packing_module._cut(iter([batch]), PATH, 0, 2048), texts, strict=True):
+        assert np.frombuffer(piece[4], "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
+    encoder = cached_encoder(PATH, 50)
+    assert 0 < len(encoder._led) <= 50 and len(encoder._first) <= 50
+
+
+def test_dropped_encoders_leave_memory_at_once():
+    kept = weakref.ref(cached_encoder(PATH))
+    drop_encoders()
+    assert kept() is None
