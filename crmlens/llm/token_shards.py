@@ -55,8 +55,8 @@ def write_token_shards(
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                waiting.append((doc_id, encoder.encode(text.as_py()) + end))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                waiting.append((doc_id, ids + end))
                 held += len(waiting[-1][1]) // 4
                 if held >= block_ids:
                     yield block()

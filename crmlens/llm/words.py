@@ -11,19 +11,25 @@ import functools
 import gc
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words kept per cache; past it the cache starts afresh, which bounds a worker's memory.
 CACHE_WORDS = 1_200_000
 # Longer words are rare and large, so they are worked out each time.
 CACHE_WORD_CHARS = 64
+# Texts whose words are looked up together, in bytes. More share more words and take more memory.
+GROUP_BYTES = 1 << 24
 
 _SPACE_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_BEFORE_MARKS = rf"(?s)^.*[^{re.escape(punctuation)}]"
 
 
 def byte_characters() -> list[str]:
@@ -78,6 +84,8 @@ class CachedEncoder:
         # Plain words can go straight to the byte-pair model, if that gives what the library gives.
         self._lead = next((x for x in (self._bytes[32], "") if all(map(self._agrees, ("tion", "été", "Straße"), (x,) * 3))), None)
         self._bare = all(self._merge(w, "") == self._encode(w) for w in ("tion", "été", "Straße"))
+        # White space that leaves no ids only parts words, so they can be encoded without it.
+        self._spaceless = self._bare and self._lead == "" and not any(map(self._encode, " \t\n\v\f\r"))
         self._first = WordRecords(self._encode_first, words)
         self._led = WordRecords(self._encode_led, words)
 
@@ -123,6 +131,32 @@ class CachedEncoder:
         units = space_units(text)
         return self._first[units[0]] + self._led.join(units[1:])
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """What ``encode`` gives for each text. Where white space only parts words, each distinct word is looked up once."""
+        if not self._spaceless:
+            yield from (self.encode(text.as_py()) for text in texts)
+            return
+        group = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)) // GROUP_BYTES
+        for start, end in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(texts)]):
+            yield from self._encode_group(texts.slice(start, end - start))
+
+    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        # The marks behind a plain word are encoded apart, so that it is the same word with and without them.
+        letters = pc.ascii_rtrim(coded.dictionary, characters=punctuation)
+        plain = pc.utf8_is_alpha(letters)
+        marks = pc.if_else(plain, pc.replace_substring_regex(coded.dictionary, _BEFORE_MARKS, ""), "")
+        letters = pc.if_else(plain, pc.ascii_lower(letters) if self._folds_case else letters, coded.dictionary)
+        nothing = pa.scalar(b"", pa.large_binary())
+        records = pc.binary_join_element_wise(self._records(letters), self._records(marks), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, records.take(coded.indices)), nothing).to_pylist()
+
+    def _records(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        found = [self._first[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.large_binary()).take(coded.indices)
+
 
 @functools.lru_cache(maxsize=2)
 def cached_encoder(path: str, words: int = CACHE_WORDS) -> CachedEncoder:

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -34,6 +35,24 @@ def test_cached_ids_equal_the_library(text):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.none() | TEXTS, max_size=5))
+def test_ids_of_many_texts_equal_the_library(texts):
+    for encoder, library in ENCODERS:
+        want = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))] == want
+
+
+def test_a_word_is_merged_once_in_all_its_forms(monkeypatch):
+    encoder, merged = CachedEncoder(WORDS), []
+    merge = encoder._merge
+    monkeypatch.setattr("crmlens.llm.words.GROUP_BYTES", 24)
+    monkeypatch.setattr(encoder, "_merge", lambda word, lead: merged.append(word) or merge(word, lead))
+    texts = ["Harbour harbour, HARBOUR.\nharbour!", None, "", "harbour\n\n harbour;\tHarbour"]
+    assert list(encoder.encode_all(pa.array(texts))) == [CachedEncoder(WORDS).encode(text) for text in texts]
+    assert merged == ["harbour"]
+
+
 def test_budgets_over_odd_rows(spark):
     rows = [(1, "the cat sat on the mat"), (2, None), (3, ""), (None, "a"), (1, "the cat sat on the mat"), (4, "x " * 30_000)]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n_tokens int")

@@ -30,6 +30,11 @@ def test_repetition_is_coded_well_and_damage_is_found():
         decode_ids(block[:-2])
 
 
+def test_guesses_that_agree_are_trusted_more():
+    ids = np.tile(np.random.default_rng(1).integers(0, 49_408, 2000), 100)
+    assert len(encode_ids(ids, 49_408)) < 0.068 * 2 * ids.size
+
+
 def test_shards_over_odd_rows(spark, scratch):
     texts = [(5, "The cat sat."), (3, None), (4, ""), (None, "a"), (5, "The cat sat."), (1, "word " * 40_000), (2, "é\n\n ü")]
     docs = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, ids string")
